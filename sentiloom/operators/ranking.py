@@ -93,3 +93,32 @@ def running_totals(
         tie_sum = F.sum(v).over(Window.partitionBy(*group_cols, "_bucket", order_col))
         out = out.withColumn(f"{v}{suffix}", F.col(f"_off_{v}") + through - tie_sum)
     return out.drop("_bucket", *[f"_off_{v}" for v in value_cols])
+
+
+def blocked_running_sum(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    block_size: int = 8192,
+    inclusive: bool = False,
+) -> DataFrame:
+    """Running sum of ``value_col`` per group along an integer ``order_col``.
+
+    Rows are cut into fixed blocks of ``block_size`` consecutive order values;
+    block totals give each block's offset, and the sum inside a block runs over
+    at most ``block_size`` rows, so a group of any size is spread over many tasks.
+    With ``inclusive=False`` the row's own value is left out.
+    """
+    blocked = df.withColumn("_block", F.floor(F.col(order_col) / block_size))
+    totals = blocked.groupBy(*group_cols, "_block").agg(F.sum(value_col).alias("_block_sum"))
+    before = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group_cols, "_block", F.coalesce(F.sum("_block_sum").over(before), F.lit(0)).alias("_off"))
+    frame_end = Window.currentRow if inclusive else -1
+    inside = (
+        Window.partitionBy(*group_cols, "_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
+    )
+    out = blocked.join(offsets, [*group_cols, "_block"])
+    out = out.withColumn(out_col, F.col("_off") + F.coalesce(F.sum(value_col).over(inside), F.lit(0)))
+    return out.drop("_block", "_off")

@@ -3,8 +3,6 @@ per-model fits used for error analysis and explanation."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sentiloom.operators import corpus, metrics, models
 from sentiloom.operators.features import VOCAB_SIZE
-from sentiloom.session import checkpoint_root
+from sentiloom.session import work_dir
 from sentiloom.sources import model_store
 from sentiloom.sources.tables import read_table
 
@@ -21,8 +19,7 @@ MODEL_NAMES = {s.model_id: s.model_name for s in models.DEFAULT_SPECS}
 
 def default_models_dir(spark: SparkSession, tables_dir: str, kind: str = "holdout") -> str:
     """Model folder for a set of tables, under the session's checkpoint folder."""
-    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/sentiloom/models/{kind}/{key}"
+    return work_dir(spark, f"models/{kind}", tables_dir)
 
 
 def model_specs(spark: SparkSession, tables_dir: str) -> list[models.ModelSpec]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def work_dir(spark: SparkSession, kind: str, tables_dir: str | None = None) -> str:
+    """A job's folder under the checkpoint folder, one per input folder."""
+    base = f"{checkpoint_root(spark)}/sentiloom/{kind}"
+    if tables_dir is None:
+        return base
+    return f"{base}/{hashlib.sha1(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably under the checkpoint folder and return it."""
     spark = df.sparkSession
