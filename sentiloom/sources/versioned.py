@@ -1,10 +1,10 @@
 """Publishing a table by versions instead of overwriting it in place.
 
-``publish`` writes a DataFrame to ``<root>/version=<v>/``; Spark's committer
-writes ``_SUCCESS`` only after every part file is in place.  ``latest`` finds
-the newest version that has ``_SUCCESS`` by listing with the ``binaryFile``
-source, so a reader never sees a half-written version and nothing earlier has
-to be deleted for a new version to replace it.
+``publish`` writes a DataFrame to ``<root>/data/version=<v>/`` and, only once
+that write has committed, appends a one-row marker to ``<root>/commits``.
+``latest`` returns the newest version that has a marker, so a reader never
+sees a half-written version, and a new version replaces the old ones for every
+reader without anything being deleted.
 """
 
 from __future__ import annotations
@@ -22,34 +22,33 @@ def new_version(tag: int | None = None) -> str:
 
 
 def version_path(root: str, version: str) -> str:
-    return f"{root.rstrip('/')}/version={version}"
+    return f"{root.rstrip('/')}/data/version={version}"
 
 
 def publish(writer: DataFrameWriter, fmt: str, root: str, version: str | None = None) -> str:
-    """Write with ``writer`` (options already set) as a new version; return its path."""
-    path = version_path(root, version or new_version())
-    writer.format(fmt).mode("errorifexists").save(path)
+    """Write with ``writer`` (options already set) as a new version; return its path.
+
+    Writing a version that already exists (a retried micro-batch) overwrites
+    only that version's own folder, before its marker is written.
+    """
+    version = version or new_version()
+    path = version_path(root, version)
+    writer.format(fmt).mode("overwrite").save(path)
+    spark = SparkSession.getActiveSession()
+    marker = spark.createDataFrame([(version,)], "v string")
+    marker.write.mode("append").parquet(f"{root.rstrip('/')}/commits")
     return path
 
 
 def latest(spark: SparkSession, root: str) -> str | None:
     """Path of the newest completely written version under ``root``, if any."""
     try:
-        done = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", "_SUCCESS")
-            .option("recursiveFileLookup", "true")
-            .load(root)
-            .select(F.regexp_extract("path", r"version=([0-9]+)/_SUCCESS$", 1).alias("v"))
-            .where(F.col("v") != "")
-            .agg(F.max("v"))
-            .first()
-        )
+        row = spark.read.schema("v string").parquet(f"{root.rstrip('/')}/commits").agg(F.max("v")).first()
     except AnalysisException:
         return None
-    if done is None or done[0] is None:
+    if row is None or row[0] is None:
         return None
-    return version_path(root, done[0])
+    return version_path(root, row[0])
 
 
 def read_latest(spark: SparkSession, root: str, fmt: str, schema, **options) -> DataFrame:
