@@ -25,8 +25,37 @@ from sentiloom.sources.tables import TWEET_STREAM, read_table, read_table_stream
 from sentiloom.streaming import running, scoring
 from sentiloom.streaming.runner import run_to_end, start
 
+from sentiloom.plans.corpus_jobs import BUCKET_SQL, TERMS_DUCKDB
+from sentiloom.plans.text_jobs import WORD_FREQUENCIES_SQL
+
 HOUR = "1 hour"
 
+# Final results of the streams equal batch results over the whole feed table
+# (DuckDB SQL over the tables as views).
+STREAM_LINES_TO_CSV_SQL = "SELECT line_id, posted_at, features_raw FROM tweet_stream"
+STREAM_RUNNING_WORD_COUNT_SQL = WORD_FREQUENCIES_SQL.format(table="tweet_stream")
+STREAM_RUNNING_TOP_WORDS_SQL = f"""
+SELECT row_number() OVER (ORDER BY n DESC, word)::INTEGER AS rank, word, n
+FROM ({STREAM_RUNNING_WORD_COUNT_SQL}) ORDER BY n DESC, word LIMIT 20
+"""
+STREAM_WINDOW_LINE_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, posted_at) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, posted_at) + INTERVAL 1 HOUR AS window_end, count(*)::BIGINT AS n_lines
+FROM tweet_stream WHERE posted_at IS NOT NULL GROUP BY 1, 2
+"""
+STREAM_DEDUP_REPLAYS_SQL = "SELECT DISTINCT line_id, posted_at, features_raw FROM tweet_stream"
+STREAM_UNKNOWN_TERM_SHARE_SQL = f"""
+WITH tr AS (SELECT {TERMS_DUCKDB} AS terms FROM tweet_corpus WHERE label IN (0, 1) AND {BUCKET_SQL} < 90),
+s AS (SELECT unnest(terms) AS term, count(*) AS n FROM tr GROUP BY term),
+v AS (SELECT term FROM s ORDER BY n DESC, term LIMIT 262144),
+f AS (SELECT unnest({TERMS_DUCKDB}) AS term FROM tweet_stream),
+u AS (SELECT term, term NOT IN (SELECT term FROM v) AS unknown FROM f)
+SELECT count(*)::BIGINT AS n_terms, count(*) FILTER (WHERE unknown)::BIGINT AS n_unknown,
+       (count(*) FILTER (WHERE unknown))::DOUBLE / nullif(count(*), 0) AS unknown_share,
+       count(DISTINCT term) FILTER (WHERE unknown)::BIGINT AS n_distinct_unknown
+FROM u
+"""
+
 SCORED_SCHEMA = T.StructType(
     [
         T.StructField("line_id", T.LongType()),

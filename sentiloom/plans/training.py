@@ -249,3 +249,13 @@ def fit_w2v_logreg(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_w2v_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model 4 fitted on the training rows, scored on the hold-out rows."""
     return fit_one_model(spark, tables_dir, 4)
+
+
+def predict_saved_model(
+    spark: SparkSession, tables_dir: str, model_id: int = 2, models_dir: str | None = None
+) -> DataFrame:
+    """Batch-score the feed table with one saved model: input columns plus prediction."""
+    check_model_id(model_id)
+    fitted, _ = ensure_models(spark, tables_dir, models_dir)
+    feed = read_table(spark, tables_dir, "tweet_stream")
+    return models.score_rows(fitted[model_id], feed, ["line_id", "posted_at", "features_raw"])
