@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from sentiloom.operators.ranking import running_totals
 
-POSITIVE = 1
-
-
 def _ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
@@ -106,7 +103,7 @@ def auc_exact(
 ) -> DataFrame:
     """Per group: n_pos, n_neg and auc, the share of (positive, negative) pairs
     ordered correctly by score, ties counting one half; null if a class is absent."""
-    hist = running_totals(score_histogram(df, group_cols, label, score), group_cols, "score", ["neg"])
+    hist = running_totals(score_histogram(df, group_cols, label, score), group_cols, "score", ["pos", "neg"])
     agg = hist.groupBy(*group_cols).agg(
         F.sum("pos").alias("n_pos"),
         F.sum("neg").alias("n_neg"),
@@ -140,7 +137,7 @@ def auc_binned(
         .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     )
     # At most n_bins rows per group remain.
-    with_below = running_totals(binned, group_cols, "_bin", ["neg"], n_buckets=8)
+    with_below = running_totals(binned, group_cols, "_bin", ["pos", "neg"], n_buckets=8)
     agg = with_below.groupBy(*group_cols).agg(
         F.sum("pos").alias("_p"),
         F.sum("neg").alias("_n"),

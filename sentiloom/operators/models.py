@@ -18,6 +18,7 @@ classifiers iterate over them and released afterwards.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -152,7 +153,10 @@ def training_frame(rows: DataFrame) -> DataFrame:
 def fit_featurizer(train: DataFrame, featurizer: str, embedding_tasks: int = 1) -> list[Transformer]:
     """Fit the term stage and one featurizer on training rows; returns fitted stages."""
     stage = terms_stage()
-    with_terms = stage.transform(train)
+    return [stage, *_fit_on_terms(stage.transform(train), featurizer, embedding_tasks)]
+
+
+def _fit_on_terms(with_terms: DataFrame, featurizer: str, embedding_tasks: int) -> list[Transformer]:
     if featurizer == "tfidf":
         estimators = tfidf_estimators()
     elif featurizer == "word2vec":
@@ -165,33 +169,48 @@ def fit_featurizer(train: DataFrame, featurizer: str, embedding_tasks: int = 1)
         model = est.fit(current)
         fitted.append(model)
         current = model.transform(current)
-    return [stage, *fitted]
+    return fitted
 
 
 def fit_models(
     train: DataFrame, specs: Iterable[ModelSpec], embedding_tasks: int | None = None
 ) -> dict[int, PipelineModel]:
-    """Fit every spec on ``train`` (usable training rows), sharing featurizers."""
+    """Fit every spec on ``train`` (usable training rows), sharing featurizers.
+
+    The training text is tokenized once and kept while the featurizers fit;
+    each featurizer is fitted once and its features are kept while the
+    classifiers that use it iterate.  Independent fits run as concurrent Spark
+    jobs, so the cluster works on all of them at once.
+    """
     specs = list(specs)
-    frame = training_frame(train)
-    fitted: dict[int, PipelineModel] = {}
-    by_featurizer: dict[str, list[ModelSpec]] = {}
-    for spec in specs:
-        by_featurizer.setdefault(spec.featurizer, []).append(spec)
-    for featurizer, group in by_featurizer.items():
+    spark = train.sparkSession
+    stage = terms_stage()
+    with_terms = stage.transform(training_frame(train)).persist(StorageLevel.MEMORY_AND_DISK)
+    kept: list[DataFrame] = [with_terms]
+    try:
+        featurizers = sorted({s.featurizer for s in specs})
         tasks = embedding_tasks
-        if featurizer == "word2vec" and tasks is None:
-            tasks = embedding_partitions(frame.count(), frame.sparkSession.sparkContext.defaultParallelism)
-        stages = fit_featurizer(frame, featurizer, tasks or 1)
-        features = PipelineModel(stages=stages).transform(frame).select("label", FEATURES_COL)
-        features = features.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for spec in group:
-                clf = classifier_for(spec).fit(features)
-                fitted[spec.model_id] = PipelineModel(stages=[*stages, clf])
-        finally:
-            features.unpersist()
-    return fitted
+        if "word2vec" in featurizers and tasks is None:
+            tasks = embedding_partitions(with_terms.count(), spark.sparkContext.defaultParallelism)
+
+        def featurize(featurizer: str) -> tuple[list[Transformer], DataFrame]:
+            stages = [stage, *_fit_on_terms(with_terms, featurizer, tasks or 1)]
+            features = PipelineModel(stages=stages[1:]).transform(with_terms).select("label", FEATURES_COL)
+            return stages, features.persist(StorageLevel.MEMORY_AND_DISK)
+
+        with ThreadPoolExecutor(max_workers=len(featurizers)) as pool:
+            by_featurizer = dict(zip(featurizers, pool.map(featurize, featurizers)))
+        kept += [features for _, features in by_featurizer.values()]
+
+        def fit_one(spec: ModelSpec) -> tuple[int, PipelineModel]:
+            stages, features = by_featurizer[spec.featurizer]
+            return spec.model_id, PipelineModel(stages=[*stages, classifier_for(spec).fit(features)])
+
+        with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
+            return dict(pool.map(fit_one, specs))
+    finally:
+        for df in kept:
+            df.unpersist()
 
 
 def fit_with_estimator(train: DataFrame, featurizer: str, estimator: Estimator) -> PipelineModel:

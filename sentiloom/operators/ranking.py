@@ -53,46 +53,45 @@ def running_totals(
     group_cols: Sequence[str],
     order_col: str,
     value_cols: Sequence[str],
-    n_buckets: int = 1024,
+    n_buckets: int = 256,
     accuracy: int = 10000,
     suffix: str = "_below",
 ) -> DataFrame:
-    """For each row add, per value column, the sum over rows of the same group
-    whose ``order_col`` is strictly smaller (``<col><suffix>``).
+    """One row per group and distinct ``order_col`` value with, per value
+    column, its sum at that value (``<col>``) and the sum over the group's
+    smaller values (``<col><suffix>``).
 
-    Rows with equal ``order_col`` always share a bucket, so ties never see each
-    other.  Each bucket holds about ``1 / n_buckets`` of a group's rows, so no
-    task holds a whole group.
+    Equal values always share a bucket, so ties never see each other.  Each
+    bucket holds about ``1 / n_buckets`` of a group's rows, so no task holds a
+    whole group.
     """
     fractions = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.groupBy(*group_cols).agg(
-        F.percentile_approx(order_col, fractions, accuracy).alias("_bounds")
-    )
+    bounds = df.groupBy(*group_cols).agg(F.percentile_approx(order_col, fractions, accuracy).alias("_bounds"))
     # The bounds table has one row per group of at most n_buckets values.
-    with_bucket = df.join(F.broadcast(bounds), list(group_cols)).withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order_col)))
-    ).drop("_bounds")
-    bucket_totals = with_bucket.groupBy(*group_cols, "_bucket").agg(
-        *[F.sum(v).alias(f"_bt_{v}") for v in value_cols]
+    with_bucket = df.join(F.broadcast(bounds), list(group_cols)).select(
+        *df.columns, F.size(F.filter("_bounds", lambda b: b < F.col(order_col))).alias("_bucket")
+    )
+    # Sum per (group, bucket, value) first, so ties collapse to one row.
+    per_value = with_bucket.groupBy(*group_cols, "_bucket", order_col).agg(
+        *[F.sum(v).alias(f"_tie_{v}") for v in value_cols]
     )
-    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bucket_totals = per_value.groupBy(*group_cols, "_bucket").agg(*[F.sum(f"_tie_{v}").alias(f"_bt_{v}") for v in value_cols])
+    before_bucket = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = bucket_totals.select(
         *group_cols,
         "_bucket",
-        *[F.coalesce(F.sum(f"_bt_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
+        *[F.coalesce(F.sum(f"_bt_{v}").over(before_bucket), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
     )
-    inside = (
-        Window.partitionBy(*group_cols, "_bucket")
-        .orderBy(order_col)
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before_value = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return per_value.join(F.broadcast(offsets), [*group_cols, "_bucket"]).select(
+        *group_cols,
+        order_col,
+        *[F.col(f"_tie_{v}").alias(v) for v in value_cols],
+        *[
+            (F.col(f"_off_{v}") + F.coalesce(F.sum(f"_tie_{v}").over(before_value), F.lit(0))).alias(f"{v}{suffix}")
+            for v in value_cols
+        ],
     )
-    out = with_bucket.join(F.broadcast(offsets), [*group_cols, "_bucket"])
-    for v in value_cols:
-        # Range frame: the sum through the current value includes its ties; take them out.
-        through = F.sum(v).over(inside)
-        tie_sum = F.sum(v).over(Window.partitionBy(*group_cols, "_bucket", order_col))
-        out = out.withColumn(f"{v}{suffix}", F.col(f"_off_{v}") + through - tie_sum)
-    return out.drop("_bucket", *[f"_off_{v}" for v in value_cols])
 
 
 def blocked_running_sum(

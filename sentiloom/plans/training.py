@@ -3,6 +3,7 @@ per-model fits used for error analysis and explanation."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from sentiloom.operators.features import VOCAB_SIZE
 from sentiloom.session import work_dir
 from sentiloom.sources import model_store
 from sentiloom.sources.tables import read_table
+from sentiloom.streaming.scoring import predictions_long
 
 MODEL_NAMES = {s.model_id: s.model_name for s in models.DEFAULT_SPECS}
 
@@ -33,17 +35,9 @@ def check_model_id(model_id: int) -> int:
 
 
 def holdout_scores(fitted: dict[int, PipelineModel], test: DataFrame) -> DataFrame:
-    """(model_id, id, label, prediction, raw_score) for every model on the hold-out rows."""
-    parts = [
-        models.score_rows(model, test, ["id", "label"], {"raw_score": models.margin()}).withColumn(
-            "model_id", F.lit(model_id)
-        )
-        for model_id, model in sorted(fitted.items())
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """(model_id, id, label, prediction, raw_score) for every model on the hold-out rows,
+    scoring all models in one pass over the rows."""
+    return predictions_long(test, fitted, ["id", "label"], with_margin=True)
 
 
 def compare_models(
@@ -61,7 +55,8 @@ def compare_models(
     names = {s.model_id: s.model_name for s in specs}
     version = model_store.save_models(spark, models_dir, fitted, names)
 
-    quality = metrics.quality_report(holdout_scores(fitted, test))
+    scores = holdout_scores(fitted, test).persist(StorageLevel.MEMORY_AND_DISK)
+    quality = metrics.quality_report(scores)
     sizes = split.agg(F.count_if(~F.col("is_test")).alias("n_train"), F.count_if("is_test").alias("n_test"))
     spec_df = spark.createDataFrame([(s.model_id, s.model_name) for s in specs], "model_id int, model_name string")
     report = (
@@ -82,7 +77,10 @@ def compare_models(
         )
     )
     report_path = f"{models_dir}/_reports/{version}"
-    report.write.parquet(report_path)
+    try:
+        report.write.parquet(report_path)
+    finally:
+        scores.unpersist()
     return spark.read.parquet(report_path)
 
 

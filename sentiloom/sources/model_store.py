@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
@@ -51,11 +52,10 @@ def save_models(
 ) -> str:
     """Write every model to a fresh version folder, then catalogue them together."""
     version = new_version()
-    rows = []
-    for model_id, model in sorted(models.items()):
-        path = model_path(models_dir, model_id, version)
-        model.write().save(path)
-        rows.append((model_id, names[model_id], version, path))
+    rows = [(m, names[m], version, model_path(models_dir, m, version)) for m in sorted(models)]
+    # Each save is a handful of small jobs; the models are written side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(rows))) as pool:
+        list(pool.map(lambda r: models[r[0]].write().save(r[3]), rows))
     catalog = spark.createDataFrame(rows, "model_id int, model_name string, version string, path string")
     catalog.withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(f"{models_dir}/_catalog")
     return version

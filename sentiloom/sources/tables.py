@@ -59,6 +59,9 @@ MODEL_SPECS = T.StructType(
     ]
 )
 
+# Small fixed catalogues that are never worth spreading out.
+CATALOG_TABLES = {"model_specs"}
+
 SCHEMAS = {
     "tweet_corpus": TWEET_CORPUS,
     "corpus_csv_lines": CORPUS_CSV_LINES,
@@ -72,9 +75,24 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread_out: bool = True) -> DataFrame:
+    """Batch read of one table with its declared schema (see :func:`spread`)."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread(df) if spread_out and name not in CATALOG_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-row work every core when the scan yields fewer splits than that.
+
+    A Parquet file written as one row group is read by one task.  When a scan
+    has fewer partitions than the default parallelism, rows are dealt out
+    round-robin first; a scan of many files already has enough partitions and
+    is left alone, so large inputs pay no extra shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
 
 
 def read_table_stream(

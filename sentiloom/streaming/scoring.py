@@ -15,33 +15,39 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentiloom.operators.models import INTERMEDIATE_COLS, PREDICTION_COL, with_placeholder_label
+from sentiloom.operators.models import INTERMEDIATE_COLS, PREDICTION_COL, margin, with_placeholder_label
 
 
-def predictions_wide(df: DataFrame, models: Mapping[int, PipelineModel]) -> DataFrame:
-    """Add ``prediction_<id>`` for every model; no intermediate column stays."""
+def predictions_wide(
+    df: DataFrame, models: Mapping[int, PipelineModel], with_margin: bool = False
+) -> DataFrame:
+    """Add ``prediction_<id>`` (and ``raw_score_<id>``, the margin) for every
+    model; no intermediate column stays."""
     current = df
     for model_id, model in sorted(models.items()):
-        current = (
-            model.transform(current)
-            .withColumnRenamed(PREDICTION_COL, f"prediction_{model_id}")
-            .drop(*INTERMEDIATE_COLS)
-        )
+        current = model.transform(current).withColumnRenamed(PREDICTION_COL, f"prediction_{model_id}")
+        if with_margin:
+            current = current.withColumn(f"raw_score_{model_id}", margin())
+        current = current.drop(*INTERMEDIATE_COLS)
     return current
 
 
-def predictions_long(df: DataFrame, models: Mapping[int, PipelineModel], keep: Sequence[str]) -> DataFrame:
-    """One row per input row and model: ``model_id``, ``keep`` columns, ``prediction``."""
-    wide = predictions_wide(df, models)
+def predictions_long(
+    df: DataFrame, models: Mapping[int, PipelineModel], keep: Sequence[str], with_margin: bool = False
+) -> DataFrame:
+    """One row per input row and model: ``model_id``, ``keep`` columns,
+    ``prediction`` (and ``raw_score``)."""
+    wide = predictions_wide(df, models, with_margin)
+    fields = [PREDICTION_COL] + (["raw_score"] if with_margin else [])
     per_model = F.explode(
         F.array(
             *[
-                F.struct(F.lit(m).cast("int").alias("model_id"), F.col(f"prediction_{m}").alias(PREDICTION_COL))
+                F.struct(F.lit(m).cast("int").alias("model_id"), *[F.col(f"{c}_{m}").alias(c) for c in fields])
                 for m in sorted(models)
             ]
         )
     )
-    return wide.select(*keep, per_model.alias("_p")).select("_p.model_id", *keep, f"_p.{PREDICTION_COL}")
+    return wide.select(*keep, per_model.alias("_p")).select("_p.model_id", *keep, *[f"_p.{c}" for c in fields])
 
 
 def scored_feed(stream: DataFrame, models: Mapping[int, PipelineModel]) -> DataFrame:
