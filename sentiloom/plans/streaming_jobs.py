@@ -23,6 +23,7 @@ from sentiloom.sources import model_store, versioned
 from sentiloom.sources.csv_io import WRITE_OPTIONS, csv_reader, csv_writer
 from sentiloom.sources.tables import TWEET_STREAM, read_table, read_table_stream
 from sentiloom.streaming import running, scoring
+from sentiloom.streaming.sources import line_stream
 from sentiloom.streaming.runner import run_to_end, start
 
 from sentiloom.plans.corpus_jobs import BUCKET_SQL, TERMS_DUCKDB
@@ -418,10 +419,7 @@ def score_text_files(
     file is read once and files added after a stop are read on restart.
     """
     models = model_store.load_models(spark, models_dir, sorted(training.MODEL_NAMES))
-    reader = spark.readStream.format("text")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.load(input_dir).select(F.col("value").alias("features_raw"))
+    lines = line_stream(spark, input_dir, max_files_per_trigger=max_files_per_trigger)
     scored = scoring.predictions_long(lines, models, ["features_raw"])
     writer = scored.writeStream.outputMode("append").format("parquet")
     run_to_end(start(writer, f"{out_dir}/checkpoint", available_now, path=f"{out_dir}/output"))

@@ -40,3 +40,26 @@ def test_csv_reads_back_exactly(spark, scratch):
     csv_writer(df.repartition(1), header=True).csv(f"{scratch}/out")
     back = csv_reader(spark, TWEET_CORPUS, header=True).csv(f"{scratch}/out").collect()
     assert sorted(tuple(r) for r in back) == sorted(rows, key=lambda r: r[0])
+
+
+def test_labelled_csv_files_bind_columns_by_position(spark, scratch):
+    from sentiloom.sources.csv_io import read_labelled_csv
+
+    folder = f"{scratch}/delivery"
+    import os
+
+    os.makedirs(folder)
+    # Made-up file for the test; the header names differ from the columns on purpose.
+    with open(f"{folder}/a.csv", "w") as f:
+        f.write('A,B,C\n1,1,"x, y"\n2,0,"say ""no"", ok"\n3,0,\n4,1,"two\nlines"\n')
+    rows = sorted(tuple(r) for r in read_labelled_csv(spark, folder).collect())
+    assert rows == [(1, 1, "x, y"), (2, 0, 'say "no", ok'), (3, 0, None), (4, 1, "two\nlines")]
+    inferred = read_labelled_csv(spark, folder, infer_types=True)
+    assert inferred.columns == ["id", "label", "features_raw"]
+
+
+def test_socket_source_is_only_planned(spark):
+    from sentiloom.streaming.sources import line_stream
+
+    df = line_stream(spark, fmt="socket", host="localhost", port=9)
+    assert df.isStreaming and df.columns == ["features_raw"]
