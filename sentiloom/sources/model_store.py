@@ -90,15 +90,19 @@ def load_models(spark: SparkSession, models_dir: str, model_ids: Iterable[int])
     """Load the newest saved version of each model; raise :class:`ModelsMissing` otherwise."""
     ids = list(model_ids)
     paths = latest_paths(spark, models_dir, ids)
-    out: dict[int, PipelineModel] = {}
-    for model_id in ids:
-        path = paths.get(model_id)
-        if path is None:
-            raise ModelsMissing(f"model {model_id} has no saved version under {models_dir}")
+    missing = [m for m in ids if m not in paths]
+    if missing:
+        raise ModelsMissing(f"models {missing} have no saved version under {models_dir}")
+
+    def load(model_id: int) -> None:
+        path = paths[model_id]
         if path not in _loaded:
             try:
                 _loaded[path] = PipelineModel.load(path)
             except Exception as err:  # any read failure means the save is not usable
                 raise ModelsMissing(f"model {model_id} at {path} does not load: {err}") from err
-        out[model_id] = _loaded[path]
-    return out
+
+    # Each load reads several small files through Spark; the models load side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(ids))) as pool:
+        list(pool.map(load, ids))
+    return {m: _loaded[paths[m]] for m in ids}

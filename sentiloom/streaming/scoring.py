@@ -12,24 +12,60 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentiloom.operators.models import INTERMEDIATE_COLS, PREDICTION_COL, margin, with_placeholder_label
+from sentiloom.operators.models import (
+    COUNTS_COL,
+    FEATURES_COL,
+    INTERMEDIATE_COLS,
+    PREDICTION_COL,
+    PROB_COL,
+    RAW_COL,
+    margin,
+    with_placeholder_label,
+)
 
 
 def predictions_wide(
     df: DataFrame, models: Mapping[int, PipelineModel], with_margin: bool = False
 ) -> DataFrame:
     """Add ``prediction_<id>`` (and ``raw_score_<id>``, the margin) for every
-    model; no intermediate column stays."""
-    current = df
-    for model_id, model in sorted(models.items()):
-        current = model.transform(current).withColumnRenamed(PREDICTION_COL, f"prediction_{model_id}")
+    model; no intermediate column stays.
+
+    Work shared between models is done once per row: the term stage when every
+    model starts with the same one, and any featurizer stages that are the same
+    fitted stages (models fitted together share them, and keep sharing them
+    after a save and load).  Other models are applied whole.
+    """
+    items = sorted(models.items())
+    first = [m.stages[0] for _, m in items]
+    share_terms = all(isinstance(s, SQLTransformer) for s in first) and len(
+        {s.getStatement() for s in first}
+    ) == 1
+    current = first[0].transform(df) if share_terms and items else df
+    feature_cols: dict[tuple[str, ...], str] = {}
+    extra: list[str] = []
+    for model_id, model in items:
+        stages = model.stages[1:] if share_terms else model.stages
+        clf = stages[-1]
+        if share_terms and stages and clf.hasParam("featuresCol"):
+            key = tuple(st.uid for st in stages[:-1])
+            if key not in feature_cols:
+                name = f"_features_{len(feature_cols)}"
+                featurized = PipelineModel(stages=list(stages[:-1])).transform(current)
+                current = featurized.withColumnRenamed(FEATURES_COL, name).drop(COUNTS_COL)
+                feature_cols[key] = name
+                extra.append(name)
+            current = clf.copy().setFeaturesCol(feature_cols[key]).transform(current)
+        else:
+            current = PipelineModel(stages=list(stages)).transform(current)
+        current = current.withColumnRenamed(PREDICTION_COL, f"prediction_{model_id}")
         if with_margin:
             current = current.withColumn(f"raw_score_{model_id}", margin())
-        current = current.drop(*INTERMEDIATE_COLS)
-    return current
+        current = current.drop(RAW_COL, PROB_COL, FEATURES_COL, COUNTS_COL)
+    return current.drop(*INTERMEDIATE_COLS, *extra)
 
 
 def predictions_long(
