@@ -52,3 +52,17 @@ def test_dedup_passes_each_line_once(spark, scratch, small_dir):
     table = spark.read.schema(TWEET_STREAM).parquet(f"{small_dir}/tweet_stream.parquet")
     assert out.count() == table.select("line_id").distinct().count()
     assert out.groupBy("line_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_scoring_restart_changes_nothing_but_adds_nothing(spark, scratch, small_dir):
+    models_dir = f"{scratch}/models"
+    first = streaming_jobs.score_stream_all_models(spark, small_dir, out_dir=f"{scratch}/out", models_dir=models_dir)
+    rows = first.drop("scored_at").collect()
+    again = streaming_jobs.score_stream_all_models(spark, small_dir, out_dir=f"{scratch}/out", models_dir=models_dir)
+    assert sorted(map(tuple, again.drop("scored_at").collect())) == sorted(map(tuple, rows))
+    n = spark.read.parquet(f"{small_dir}/tweet_stream.parquet").count()
+    assert len(rows) == 4 * n
+    # Equal texts get equal predictions within a model; one stamp per micro-batch.
+    per_text = first.groupBy("model_id", "features_raw").agg(F.countDistinct("prediction").alias("k"))
+    assert per_text.where("k > 1").count() == 0
+    assert first.select("scored_at").distinct().count() == 1
