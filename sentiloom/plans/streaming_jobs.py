@@ -22,15 +22,13 @@ from sentiloom.session import fresh_run_dir
 from sentiloom.sources import model_store, versioned
 from sentiloom.sources.csv_io import WRITE_OPTIONS, csv_reader, csv_writer
 from sentiloom.sources.tables import TWEET_STREAM, read_table, read_table_stream
-from sentiloom.streaming import running, scoring
+from sentiloom.streaming import running, scoring, windows
 from sentiloom.streaming.sources import line_stream
 from sentiloom.streaming.runner import run_to_end, start
 
 from sentiloom.plans.corpus_jobs import BUCKET_SQL, TERMS_DUCKDB
 from sentiloom.plans.text_jobs import WORD_FREQUENCIES_SQL
 
-HOUR = "1 hour"
-
 # Final results of the streams equal batch results over the whole feed table
 # (DuckDB SQL over the tables as views).
 STREAM_LINES_TO_CSV_SQL = "SELECT line_id, posted_at, features_raw FROM tweet_stream"
@@ -236,18 +234,12 @@ WINDOW_COUNT_SCHEMA = T.StructType(
 )
 
 
-def _hourly(stream: DataFrame, *keys: str) -> DataFrame:
-    return stream.where(F.col("posted_at").isNotNull()).groupBy(F.window("posted_at", HOUR).alias("w"), *keys)
-
-
 def stream_window_line_counts(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, available_now: bool = True
 ) -> DataFrame:
     """Feed lines per hour of posting time, late lines included (state is kept)."""
     out, ckpt = _dirs(spark, "window_counts", tables_dir, out_dir)
-    counts = _hourly(_feed(spark, tables_dir)).agg(F.count(F.lit(1)).alias("n_lines"))
-    flat = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_lines")
-    _run_changes(flat, out, ckpt, available_now)
+    _run_changes(windows.hourly_line_counts(_feed(spark, tables_dir)), out, ckpt, available_now)
     return running.current(spark, out, ["window_start"], WINDOW_COUNT_SCHEMA)
 
 
@@ -262,10 +254,8 @@ def stream_window_counts_with_watermark(
     ``lateness``) passes the hour's end; lines later than that are dropped and
     each closed hour is appended once, so state stays bounded."""
     out, ckpt = _dirs(spark, "window_counts_watermark", tables_dir, out_dir)
-    feed = _feed(spark, tables_dir).withWatermark("posted_at", lateness)
-    counts = _hourly(feed).agg(F.count(F.lit(1)).alias("n_lines"))
-    flat = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_lines")
-    writer = flat.writeStream.outputMode("append").format("parquet")
+    counts = windows.hourly_counts_with_watermark(_feed(spark, tables_dir), lateness)
+    writer = counts.writeStream.outputMode("append").format("parquet")
     run_to_end(start(writer, ckpt, available_now, path=out))
     return spark.read.schema(WINDOW_COUNT_SCHEMA).parquet(out)
 
@@ -282,13 +272,7 @@ def stream_window_sentiment(
     out, ckpt = _dirs(spark, "window_sentiment", tables_dir, out_dir)
     feed = _feed_spread(spark, tables_dir).where(F.col("posted_at").isNotNull())
     scored = scoring.predictions_long(feed, models, ["posted_at"])
-    counts = scored.groupBy(F.window("posted_at", HOUR).alias("w"), "model_id").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("prediction") == 1.0).alias("n_positive")
-    )
-    flat = counts.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "model_id", "n_lines", "n_positive"
-    )
-    _run_changes(flat, out, ckpt, available_now)
+    _run_changes(windows.hourly_positive_counts(scored), out, ckpt, available_now)
     schema = T.StructType(
         [
             *WINDOW_COUNT_SCHEMA.fields[:2],

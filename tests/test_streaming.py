@@ -66,3 +66,34 @@ def test_scoring_restart_changes_nothing_but_adds_nothing(spark, scratch, small_
     per_text = first.groupBy("model_id", "features_raw").agg(F.countDistinct("prediction").alias("k"))
     assert per_text.where("k > 1").count() == 0
     assert first.select("scored_at").distinct().count() == 1
+
+
+def test_watermark_closes_hours_and_drops_late_lines(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    from sentiloom.streaming.windows import hourly_counts_with_watermark
+
+    inbox = f"{scratch}/feed"
+    os.makedirs(inbox)
+
+    def at(hour, minute=0):
+        return dt.datetime(2027, 2, 1, hour, minute)
+
+    # Batch 1 reaches 10:30; with one hour of lateness the watermark becomes 09:30.
+    _write_feed(spark, inbox, "1", [(1, at(8, 10), "a"), (2, at(9, 5), "b"), (3, at(10, 30), "c")])
+    schema = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("n_lines", T.LongType())])
+
+    def run():
+        feed = spark.readStream.schema(TWEET_STREAM).option("maxFilesPerTrigger", "1").option(
+            "recursiveFileLookup", "true"
+        ).parquet(inbox)
+        writer = hourly_counts_with_watermark(feed, "1 hour").writeStream.outputMode("append").format("parquet")
+        run_to_end(start(writer, f"{scratch}/ckpt", path=f"{scratch}/out"))
+        return {r.window_start.hour: r.n_lines for r in spark.read.schema(schema).parquet(f"{scratch}/out").collect()}
+
+    assert run() == {8: 1}
+    # 08:20 is behind the watermark and dropped; 09:40 still counts; 12:00 moves the watermark to 11:00.
+    _write_feed(spark, inbox, "2", [(4, at(8, 20), "late"), (5, at(9, 40), "ok"), (6, at(12, 0), "d")])
+    assert run() == {8: 1, 9: 2, 10: 1}
