@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
