@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sentiloom.operators import corpus, metrics, models
 from sentiloom.operators.features import VOCAB_SIZE
 from sentiloom.session import work_dir
-from sentiloom.sources import model_store
+from sentiloom.sources import model_store, versioned
 from sentiloom.sources.tables import read_table
 from sentiloom.streaming.scoring import predictions_long
 
@@ -76,9 +76,8 @@ def compare_models(
             "auc",
         )
     )
-    report_path = f"{models_dir}/_reports/{version}"
     try:
-        report.write.parquet(report_path)
+        report_path = versioned.publish(report.write, "parquet", f"{models_dir}/reports", version)
     finally:
         scores.unpersist()
     return spark.read.parquet(report_path)

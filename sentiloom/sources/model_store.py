@@ -3,7 +3,7 @@
 ``<models_dir>/model<id>/<version>/`` holds one saved ``PipelineModel``.  A save
 never deletes: each run writes a fresh version folder and, once every model of
 the run is fully written, appends one row per model to the Parquet catalogue
-``<models_dir>/_catalog``.  The newest catalogued version of a model replaces
+``<models_dir>/catalog``.  The newest catalogued version of a model replaces
 the older ones for every reader, and a folder that was never catalogued (a run
 that died half-way) is never read.  Everything goes through Spark's readers
 and writers, so it works on any storage the cluster reads.
@@ -57,14 +57,14 @@ def save_models(
     with ThreadPoolExecutor(max_workers=max(1, len(rows))) as pool:
         list(pool.map(lambda r: models[r[0]].write().save(r[3]), rows))
     catalog = spark.createDataFrame(rows, "model_id int, model_name string, version string, path string")
-    catalog.withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(f"{models_dir}/_catalog")
+    catalog.withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(f"{models_dir}/catalog")
     return version
 
 
 def catalog(spark: SparkSession, models_dir: str) -> DataFrame:
     """Every catalogued save; empty when nothing was saved yet."""
     try:
-        return spark.read.schema(CATALOG_SCHEMA).parquet(f"{models_dir}/_catalog")
+        return spark.read.schema(CATALOG_SCHEMA).parquet(f"{models_dir}/catalog")
     except AnalysisException:
         return spark.createDataFrame([], CATALOG_SCHEMA)
 

@@ -97,3 +97,19 @@ def test_watermark_closes_hours_and_drops_late_lines(spark, scratch):
     # 08:20 is behind the watermark and dropped; 09:40 still counts; 12:00 moves the watermark to 11:00.
     _write_feed(spark, inbox, "2", [(4, at(8, 20), "late"), (5, at(9, 40), "ok"), (6, at(12, 0), "d")])
     assert run() == {8: 1, 9: 2, 10: 1}
+
+
+def test_scoring_job_second_start_trains_nothing_and_resumes(spark, scratch, small_dir):
+    from sentiloom.plans import training
+
+    models_dir, out_dir = f"{scratch}/models", f"{scratch}/job"
+    first = streaming_jobs.run_scoring_job(spark, small_dir, models_dir=models_dir, out_dir=out_dir)
+    n = first.count()
+    trained = {r.trained for r in training.ensure_models_trained(spark, small_dir, models_dir).collect()}
+    assert trained == {False}
+    again = streaming_jobs.run_scoring_job(spark, small_dir, models_dir=models_dir, out_dir=out_dir)
+    assert again.count() == n == 4 * spark.read.parquet(f"{small_dir}/tweet_stream.parquet").count()
+    from sentiloom.sources import versioned
+
+    report = spark.read.parquet(versioned.latest(spark, f"{models_dir}/reports"))
+    assert sorted(r.model_id for r in report.collect()) == [1, 2, 3, 4]
