@@ -83,8 +83,17 @@ def _feed_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _feed(spark, tables_dir).repartition(spark.sparkContext.defaultParallelism)
 
 
-def _run_changes(stream: DataFrame, updates_dir: str, checkpoint: str, available_now: bool, then=None) -> None:
-    writer = stream.writeStream.outputMode("update").foreachBatch(running.append_changes(updates_dir, then))
+def _run_changes(
+    stream: DataFrame,
+    root: str,
+    checkpoint: str,
+    available_now: bool,
+    key_cols: list[str],
+    schema: T.StructType,
+    then=None,
+) -> None:
+    changes = running.append_changes(root, key_cols, schema, then)
+    writer = stream.writeStream.outputMode("update").foreachBatch(changes)
     run_to_end(start(writer, checkpoint, available_now, "30 seconds"))
 
 
@@ -143,7 +152,7 @@ def stream_running_word_count(
 ) -> DataFrame:
     """Running word counts of the feed since the start, most frequent first."""
     out, ckpt = _dirs(spark, "word_count", tables_dir, out_dir)
-    _run_changes(words.word_counts(_feed_spread(spark, tables_dir)), out, ckpt, available_now)
+    _run_changes(words.word_counts(_feed_spread(spark, tables_dir)), out, ckpt, available_now, ["word"], WORD_COUNT_SCHEMA)
     return running_word_counts(spark, out)
 
 
@@ -171,7 +180,8 @@ def word_count_snapshots(
         versioned.publish(csv_writer(full.repartition(1), header=True), "csv", snapshots, versioned.new_version(batch_id))
         latest_snapshot(spark, snapshots).createOrReplaceTempView(view_name)
 
-    _run_changes(words.word_counts(_feed_spread(spark, tables_dir)), updates, ckpt, available_now, snapshot)
+    counts = words.word_counts(_feed_spread(spark, tables_dir))
+    _run_changes(counts, updates, ckpt, available_now, ["word"], WORD_COUNT_SCHEMA, snapshot)
     snap = latest_snapshot(spark, snapshots)
     snap.createOrReplaceTempView(view_name)
     return snap
@@ -238,7 +248,8 @@ def stream_window_line_counts(
 ) -> DataFrame:
     """Feed lines per hour of posting time, late lines included (state is kept)."""
     out, ckpt = _dirs(spark, "window_counts", tables_dir, out_dir)
-    _run_changes(windows.hourly_line_counts(_feed(spark, tables_dir)), out, ckpt, available_now)
+    counts = windows.hourly_line_counts(_feed(spark, tables_dir))
+    _run_changes(counts, out, ckpt, available_now, ["window_start"], WINDOW_COUNT_SCHEMA)
     return running.current(spark, out, ["window_start"], WINDOW_COUNT_SCHEMA)
 
 
@@ -271,7 +282,6 @@ def stream_window_sentiment(
     out, ckpt = _dirs(spark, "window_sentiment", tables_dir, out_dir)
     feed = _feed_spread(spark, tables_dir).where(F.col("posted_at").isNotNull())
     scored = scoring.predictions_long(feed, models, ["posted_at"])
-    _run_changes(windows.hourly_positive_counts(scored), out, ckpt, available_now)
     schema = T.StructType(
         [
             *WINDOW_COUNT_SCHEMA.fields[:2],
@@ -280,6 +290,7 @@ def stream_window_sentiment(
             T.StructField("n_positive", T.LongType()),
         ]
     )
+    _run_changes(windows.hourly_positive_counts(scored), out, ckpt, available_now, ["window_start", "model_id"], schema)
     cur = running.current(spark, out, ["window_start", "model_id"], schema)
     return cur.select(
         "window_start",
@@ -305,7 +316,6 @@ def stream_positive_share(
     counts = scored.groupBy("model_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("prediction") == 1.0).alias("n_positive")
     )
-    _run_changes(counts, out, ckpt, available_now)
     schema = T.StructType(
         [
             T.StructField("model_id", T.IntegerType()),
@@ -313,6 +323,7 @@ def stream_positive_share(
             T.StructField("n_positive", T.LongType()),
         ]
     )
+    _run_changes(counts, out, ckpt, available_now, ["model_id"], schema)
     cur = running.current(spark, out, ["model_id"], schema)
     return cur.withColumn("positive_share", F.col("n_positive") / F.col("n_lines"))
 
@@ -330,10 +341,10 @@ def stream_model_agreement(
     wide = scoring.predictions_wide(_feed_spread(spark, tables_dir), models)
     k = sum((F.col(f"prediction_{m}") == 1.0).cast("int") for m in sorted(models))
     counts = wide.groupBy(k.alias("n_positive_models")).agg(F.count(F.lit(1)).alias("n_lines"))
-    _run_changes(counts, out, ckpt, available_now)
     schema = T.StructType(
         [T.StructField("n_positive_models", T.IntegerType()), T.StructField("n_lines", T.LongType())]
     )
+    _run_changes(counts, out, ckpt, available_now, ["n_positive_models"], schema)
     cur = running.current(spark, out, ["n_positive_models"], schema)
     all_k = spark.range(0, len(models) + 1).select(F.col("id").cast("int").alias("n_positive_models"))
     return all_k.join(cur, "n_positive_models", "left").select(
@@ -373,14 +384,16 @@ def stream_unknown_term_share(
     counts = tagged.groupBy(F.when(F.col("known").isNull(), F.col("term")).alias("unknown_term")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    _run_changes(counts, out, ckpt, available_now)
     schema = T.StructType([T.StructField("unknown_term", T.StringType()), T.StructField("n", T.LongType())])
+    _run_changes(counts, out, ckpt, available_now, ["unknown_term"], schema)
     cur = running.current(spark, out, ["unknown_term"], schema)
     unknown = F.col("unknown_term").isNotNull()
-    return cur.agg(
+    totals = cur.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_terms"),
         F.coalesce(F.sum(F.when(unknown, F.col("n"))), F.lit(0)).cast("long").alias("n_unknown"),
-    ).join(cur.agg(F.count_if(unknown).alias("n_distinct_unknown")), how="inner").select(
+        F.count_if(unknown).alias("n_distinct_unknown"),
+    )
+    return totals.select(
         "n_terms",
         "n_unknown",
         F.try_divide(F.col("n_unknown").cast("double"), F.col("n_terms").cast("double")).alias("unknown_share"),

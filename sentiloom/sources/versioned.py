@@ -40,10 +40,14 @@ def publish(writer: DataFrameWriter, fmt: str, root: str, version: str | None =
     return path
 
 
-def latest(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest completely written version under ``root``, if any."""
+def latest(spark: SparkSession, root: str, at_most: int | None = None) -> str | None:
+    """Path of the newest completely written version under ``root`` (at most
+    version number ``at_most``, when given), if any."""
     try:
-        row = spark.read.schema("v string").parquet(f"{root.rstrip('/')}/commits").agg(F.max("v")).first()
+        commits = spark.read.schema("v string").parquet(f"{root.rstrip('/')}/commits")
+        if at_most is not None:
+            commits = commits.where(F.col("v") <= new_version(at_most))
+        row = commits.agg(F.max("v")).first()
     except AnalysisException:
         return None
     if row is None or row[0] is None:

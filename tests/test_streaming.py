@@ -27,7 +27,8 @@ def test_running_word_count_resumes_without_double_counting(spark, scratch):
 
     def run():
         stream = words.word_counts(_feed(spark, inbox))
-        writer = stream.writeStream.outputMode("update").foreachBatch(running.append_changes(out))
+        changes = running.append_changes(out, ["word"], streaming_jobs.WORD_COUNT_SCHEMA, compact_every=2)
+        writer = stream.writeStream.outputMode("update").foreachBatch(changes)
         run_to_end(start(writer, ckpt))
         return {r.word: r.n for r in streaming_jobs.running_word_counts(spark, out).collect()}
 
@@ -36,6 +37,10 @@ def test_running_word_count_resumes_without_double_counting(spark, scratch):
     assert run() == {"love": 2, "great": 1, "hate": 1, "awful": 1, "sunny": 1}
     # A third start with nothing new changes nothing.
     assert run() == {"love": 2, "great": 1, "hate": 1, "awful": 1, "sunny": 1}
+    # The second batch wrote a base; the third batch builds on it.
+    _write_feed(spark, inbox, "3", [(4, t, "sunny day")])
+    assert run() == {"love": 2, "great": 1, "hate": 1, "awful": 1, "sunny": 2, "day": 1}
+    assert os.path.isdir(f"{out}/base")
 
 
 def test_lines_to_csv_restart_loses_and_repeats_nothing(spark, scratch, small_dir):
