@@ -14,6 +14,7 @@ tables can be compared and joined across runs.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,13 +40,17 @@ def vocabulary(df: DataFrame, size: int = VOCAB_SIZE, text_col: str = "features_
     comes from a histogram of count values (one row per distinct count, far
     fewer than the terms), so the long tail of rare terms never enters the sort.
     """
-    stats = term_statistics(df, text_col)
-    per_count = stats.groupBy("n").agg(F.count(F.lit(1)).alias("_terms"))
-    # The histogram is small: it has one row per distinct count value.
-    at_least = F.sum("_terms").over(Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, 0))
-    cut = per_count.select("n", at_least.alias("_at_least")).where(F.col("_at_least") >= size).agg(F.max("n"))
-    candidates = stats.where(F.col("n") >= F.coalesce(cut.scalar(), F.lit(0)))
-    ranked = global_rank(candidates, [F.desc("n"), F.asc("term")], rank_col="_rank", limit=size)
+    # Kept only until the candidates are ranked, which materialises them.
+    stats = term_statistics(df, text_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        per_count = stats.groupBy("n").agg(F.count(F.lit(1)).alias("_terms"))
+        # The histogram is small: it has one row per distinct count value.
+        at_least = F.sum("_terms").over(Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, 0))
+        cut = per_count.select("n", at_least.alias("_at_least")).where(F.col("_at_least") >= size).agg(F.max("n"))
+        candidates = stats.where(F.col("n") >= F.coalesce(cut.scalar(), F.lit(0)))
+        ranked = global_rank(candidates, [F.desc("n"), F.asc("term")], rank_col="_rank", limit=size)
+    finally:
+        stats.unpersist()
     return ranked.select("term", "n", "df", (F.col("_rank") - 1).cast("int").alias("idx"))
 
 
