@@ -27,7 +27,7 @@ from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizer, SQLTransformer, Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiloom.functions.text import terms_sql
@@ -239,16 +239,19 @@ def fit_with_estimator(train: DataFrame, featurizer: str, estimator: Estimator)
     return PipelineModel(stages=[*stages, clf])
 
 
-def margin() -> F.Column:
+def margin() -> Column:
     """The classifier's raw margin for class 1."""
     return vector_to_array(F.col(RAW_COL))[1]
 
 
-def probability() -> F.Column:
+def probability() -> Column:
+    """The classifier's probability of class 1 (logistic regression)."""
     return vector_to_array(F.col(PROB_COL))[1]
 
 
-def score_rows(model: PipelineModel, df: DataFrame, keep: Iterable[str], extra: Mapping[str, F.Column] | None = None) -> DataFrame:
+def score_rows(
+    model: PipelineModel, df: DataFrame, keep: Iterable[str], extra: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Apply ``model`` and keep only ``keep`` + ``prediction`` (+ ``extra``)."""
     scored = model.transform(df)
     cols = [F.col(c) for c in keep] + [F.col(PREDICTION_COL)]
