@@ -89,13 +89,23 @@ def train_and_compare_models(spark: SparkSession, tables_dir: str, models_dir: s
     return compare_models(spark, corpus_df, model_specs(spark, tables_dir), models_dir)
 
 
+def train_all(
+    spark: SparkSession, labelled: DataFrame, specs: list[models.ModelSpec], models_dir: str
+) -> dict[int, PipelineModel]:
+    """Fit every spec on all usable rows of ``labelled`` (id, label, features_raw) and save them."""
+    usable = corpus.usable_rows(labelled).select("id", "label", "features_raw")
+    fitted = models.fit_models(usable, specs)
+    model_store.save_models(spark, models_dir, fitted, {s.model_id: s.model_name for s in specs})
+    return fitted
+
+
 def train_all_models(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
-    """Fit every catalogue model on all usable rows and save them."""
+    """Fit every catalogue model on all usable corpus rows and save them."""
     models_dir = models_dir or default_models_dir(spark, tables_dir, "all_rows")
     specs = model_specs(spark, tables_dir)
-    usable = corpus.usable_rows(read_table(spark, tables_dir, "tweet_corpus")).select("id", "label", "features_raw")
-    fitted = models.fit_models(usable, specs)
-    model_store.save_models(spark, models_dir, fitted, {s.model_id: s.model_name for s in specs})
+    corpus_df = read_table(spark, tables_dir, "tweet_corpus")
+    train_all(spark, corpus_df, specs, models_dir)
+    usable = corpus.usable_rows(corpus_df).select("id", "label", "features_raw")
 
     occurrences = corpus.term_occurrences(usable, keep=()).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     sizes = occurrences.agg(
@@ -248,11 +258,19 @@ def fit_w2v_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_one_model(spark, tables_dir, 4)
 
 
+def predict(spark: SparkSession, df: DataFrame, model_id: int, models_dir: str) -> DataFrame:
+    """Score any table or stream holding ``features_raw`` with saved model ``model_id``:
+    every input column (a label column included, if any) plus ``prediction``."""
+    check_model_id(model_id)
+    model = model_store.load_model(spark, models_dir, model_id)
+    return models.score_rows(model, df, df.columns)
+
+
 def predict_saved_model(
     spark: SparkSession, tables_dir: str, model_id: int = 2, models_dir: str | None = None
 ) -> DataFrame:
     """Batch-score the feed table with one saved model: input columns plus prediction."""
     check_model_id(model_id)
-    fitted, _ = ensure_models(spark, tables_dir, models_dir)
-    feed = read_table(spark, tables_dir, "tweet_stream")
-    return models.score_rows(fitted[model_id], feed, ["line_id", "posted_at", "features_raw"])
+    models_dir = models_dir or default_models_dir(spark, tables_dir)
+    ensure_models(spark, tables_dir, models_dir)
+    return predict(spark, read_table(spark, tables_dir, "tweet_stream"), model_id, models_dir)

@@ -94,3 +94,16 @@ def test_naive_bayes_matches_its_closed_form(spark):
     prior = {c: math.log((sum(1 for v in labels.values() if v == c) + 1) / (len(labels) + 2)) for c in (0, 1)}
     want = prior[1] - prior[0] + sum(w * (theta[1][t] - theta[0][t]) for t, w in weights(["good", "rain", "fun"]).items())
     assert got == pytest.approx(want)
+
+
+def test_predict_keeps_every_input_column(spark, fitted, scratch):
+    from sentiloom.plans import training
+
+    names = {s.model_id: s.model_name for s in models.DEFAULT_SPECS}
+    model_store.save_models(spark, scratch, fitted, names)
+    df = spark.createDataFrame([(7, 1.0, "love it")], "line_id long, label double, features_raw string")
+    out = training.predict(spark, df, 2, scratch)
+    assert out.columns == ["line_id", "label", "features_raw", "prediction"]
+    assert out.first().prediction == 1.0
+    with pytest.raises(ValueError):
+        training.predict(spark, df, 5, scratch)
