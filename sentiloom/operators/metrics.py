@@ -182,7 +182,24 @@ def quality_report(
         "fp",
         "tn",
         "fn",
-        *ratio_columns(("accuracy", "precision", "recall", "f1", "auc_hard")),
+        *ratio_columns(REPORT_RATIOS),
         "auc",
     )
 
+
+
+REPORT_RATIOS = ("accuracy", "precision", "recall", "f1", "auc_hard")
+
+
+def report_per_model(models_df: DataFrame, quality: DataFrame, counts: Sequence[str] = ("n",)) -> DataFrame:
+    """One row per model of ``models_df`` (model_id, model_name, ...) with the
+    quality columns; a model without scored rows gets zero counts and null ratios."""
+    cells = [*counts, "tp", "fp", "tn", "fn"]
+    return models_df.join(quality, "model_id", "left").select(
+        "model_id",
+        "model_name",
+        *[c for c in models_df.columns if c not in ("model_id", "model_name")],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cells],
+        *REPORT_RATIOS,
+        "auc",
+    )

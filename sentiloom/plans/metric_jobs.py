@@ -172,17 +172,7 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per catalogue model; a model without predictions has zero counts."""
     report = metrics.quality_report(_predictions(spark, tables_dir))
     specs = read_table(spark, tables_dir, "model_specs").select("model_id", "model_name")
-    return specs.join(report, "model_id", "left").select(
-        "model_id",
-        "model_name",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("n", "tp", "fp", "tn", "fn")],
-        "accuracy",
-        "precision",
-        "recall",
-        "f1",
-        "auc_hard",
-        "auc",
-    )
+    return metrics.report_per_model(specs, report)
 
 
 def holdout_model_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:

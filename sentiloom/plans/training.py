@@ -57,25 +57,12 @@ def compare_models(
 
     scores = holdout_scores(fitted, test).persist(StorageLevel.MEMORY_AND_DISK)
     quality = metrics.quality_report(scores)
-    sizes = split.agg(F.count_if(~F.col("is_test")).alias("n_train"), F.count_if("is_test").alias("n_test"))
+    sizes = split.select(
+        F.struct(F.count_if(~F.col("is_test")).alias("n_train"), F.count_if("is_test").alias("n_test"))
+    ).scalar()
     spec_df = spark.createDataFrame([(s.model_id, s.model_name) for s in specs], "model_id int, model_name string")
-    report = (
-        spec_df.join(quality, "model_id", "left")
-        .join(F.broadcast(sizes), how="left")
-        .select(
-            "model_id",
-            "model_name",
-            "n_train",
-            "n_test",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("tp", "fp", "tn", "fn")],
-            "accuracy",
-            "precision",
-            "recall",
-            "f1",
-            "auc_hard",
-            "auc",
-        )
-    )
+    spec_df = spec_df.select("*", sizes["n_train"].alias("n_train"), sizes["n_test"].alias("n_test"))
+    report = metrics.report_per_model(spec_df, quality.drop("n"), counts=())
     try:
         report_path = versioned.publish(report.write, "parquet", f"{models_dir}/reports", version)
     finally:
@@ -108,22 +95,23 @@ def train_all_models(spark: SparkSession, tables_dir: str, models_dir: str | Non
     usable = corpus.usable_rows(corpus_df).select("id", "label", "features_raw")
 
     occurrences = corpus.term_occurrences(usable, keep=()).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    sizes = occurrences.agg(
-        F.least(F.count(F.lit(1)), F.lit(VOCAB_SIZE)).alias("tfidf_size"),
-        F.count_if(F.col("n") >= models.EMBEDDING_MIN_COUNT).alias("w2v_size"),
-    )
+    sizes = occurrences.select(
+        F.struct(
+            F.least(F.count(F.lit(1)), F.lit(VOCAB_SIZE)).alias("tfidf"),
+            F.count_if(F.col("n") >= models.EMBEDDING_MIN_COUNT).alias("word2vec"),
+        )
+    ).scalar()
     n_train = usable.select(F.count(F.lit(1))).scalar()
     spec_df = spark.createDataFrame(
         [(s.model_id, s.model_name, s.featurizer) for s in specs], "model_id int, model_name string, featurizer string"
     )
-    return spec_df.join(F.broadcast(sizes), how="left").select(
+    return spec_df.select(
         "model_id",
         "model_name",
         n_train.alias("n_train"),
-        F.when(F.col("featurizer") == "tfidf", F.col("tfidf_size"))
-        .otherwise(F.col("w2v_size"))
-        .cast("long")
-        .alias("vocabulary_size"),
+        F.when(F.col("featurizer") == "tfidf", sizes["tfidf"]).otherwise(sizes["word2vec"]).cast("long").alias(
+            "vocabulary_size"
+        ),
     )
 
 
