@@ -75,14 +75,18 @@ def running_totals(
     per_value = with_bucket.groupBy(*group_cols, "_bucket", order_col).agg(
         *[F.sum(v).alias(f"_tie_{v}") for v in value_cols]
     )
-    bucket_totals = per_value.groupBy(*group_cols, "_bucket").agg(*[F.sum(f"_tie_{v}").alias(f"_bt_{v}") for v in value_cols])
+    bucket_totals = per_value.groupBy(*group_cols, "_bucket").agg(
+        *[F.sum(f"_tie_{v}").alias(f"_bt_{v}") for v in value_cols]
+    )
     before_bucket = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = bucket_totals.select(
         *group_cols,
         "_bucket",
         *[F.coalesce(F.sum(f"_bt_{v}").over(before_bucket), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
     )
-    before_value = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    before_value = (
+        Window.partitionBy(*group_cols, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    )
     return per_value.join(F.broadcast(offsets), [*group_cols, "_bucket"]).select(
         *group_cols,
         order_col,

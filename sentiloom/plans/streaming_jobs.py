@@ -114,7 +114,8 @@ def score_stream_all_models(
     """Score every feed line with the four saved models into CSV, one folder per model_id."""
     models, _ = training.ensure_models(spark, tables_dir, models_dir)
     out, ckpt = _dirs(spark, "score_all", tables_dir, out_dir)
-    run_to_end(_csv_stream(scoring.scored_feed(_feed_spread(spark, tables_dir), models), out, ckpt, available_now, "model_id"))
+    scored = scoring.scored_feed(_feed_spread(spark, tables_dir), models)
+    run_to_end(_csv_stream(scored, out, ckpt, available_now, "model_id"))
     return read_scored(spark, out)
 
 
@@ -152,7 +153,8 @@ def stream_running_word_count(
 ) -> DataFrame:
     """Running word counts of the feed since the start, most frequent first."""
     out, ckpt = _dirs(spark, "word_count", tables_dir, out_dir)
-    _run_changes(words.word_counts(_feed_spread(spark, tables_dir)), out, ckpt, available_now, ["word"], WORD_COUNT_SCHEMA)
+    counts = words.word_counts(_feed_spread(spark, tables_dir))
+    _run_changes(counts, out, ckpt, available_now, ["word"], WORD_COUNT_SCHEMA)
     return running_word_counts(spark, out)
 
 
@@ -177,7 +179,8 @@ def word_count_snapshots(
     def snapshot(batch_id: int) -> None:
         full = running.current(spark, updates, ["word"], WORD_COUNT_SCHEMA, upto_batch=batch_id)
         # One CSV file is the snapshot format; the count before it stays parallel.
-        versioned.publish(csv_writer(full.repartition(1), header=True), "csv", snapshots, versioned.new_version(batch_id))
+        single_file = csv_writer(full.repartition(1), header=True)
+        versioned.publish(single_file, "csv", snapshots, versioned.new_version(batch_id))
         latest_snapshot(spark, snapshots).createOrReplaceTempView(view_name)
 
     counts = words.word_counts(_feed_spread(spark, tables_dir))
@@ -219,7 +222,8 @@ def stream_running_top_words(
         top = words.rank_top(pool, k)
         versioned.publish(top.write, "parquet", tops, versioned.new_version(batch_id))
 
-    writer = words.word_counts(_feed_spread(spark, tables_dir)).writeStream.outputMode("update").foreachBatch(publish_top)
+    counts = words.word_counts(_feed_spread(spark, tables_dir))
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish_top)
     run_to_end(start(writer, ckpt, available_now, "30 seconds"))
     path = versioned.latest(spark, tops)
     return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
@@ -419,9 +423,8 @@ def score_text_files(
     scored = scoring.predictions_long(lines, models, ["features_raw"])
     writer = scored.writeStream.outputMode("append").format("parquet")
     run_to_end(start(writer, f"{out_dir}/checkpoint", available_now, path=f"{out_dir}/output"))
-    return spark.read.schema("model_id int, features_raw string, prediction double").parquet(f"{out_dir}/output").select(
-        "features_raw", "model_id", "prediction"
-    )
+    scored_schema = "model_id int, features_raw string, prediction double"
+    return spark.read.schema(scored_schema).parquet(f"{out_dir}/output").select("features_raw", "model_id", "prediction")
 
 
 def run_scoring_job(
@@ -435,7 +438,8 @@ def run_scoring_job(
     any is missing), then score the feed with all four until the query stops."""
     models, _ = training.ensure_models(spark, tables_dir, models_dir)
     out, ckpt = _dirs(spark, "scoring_job", tables_dir, out_dir)
-    query = _csv_stream(scoring.scored_feed(_feed_spread(spark, tables_dir), models), out, ckpt, available_now, "model_id")
+    scored = scoring.scored_feed(_feed_spread(spark, tables_dir), models)
+    query = _csv_stream(scored, out, ckpt, available_now, "model_id")
     if available_now:
         run_to_end(query)
     else:

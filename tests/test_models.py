@@ -92,7 +92,8 @@ def test_naive_bayes_matches_its_closed_form(spark):
         total = sum(sums.values())
         theta[c] = {t: math.log((sums[t] + 1) / (total + len(vocab))) for t in vocab}
     prior = {c: math.log((sum(1 for v in labels.values() if v == c) + 1) / (len(labels) + 2)) for c in (0, 1)}
-    want = prior[1] - prior[0] + sum(w * (theta[1][t] - theta[0][t]) for t, w in weights(["good", "rain", "fun"]).items())
+    log_odds = sum(w * (theta[1][t] - theta[0][t]) for t, w in weights(["good", "rain", "fun"]).items())
+    want = prior[1] - prior[0] + log_odds
     assert got == pytest.approx(want)
 
 
