@@ -173,7 +173,7 @@ def _fit_on_terms(with_terms: DataFrame, featurizer: str, embedding_tasks: int)
 
 
 def fit_models(
-    train: DataFrame, specs: Iterable[ModelSpec], embedding_tasks: int | None = None
+    train: DataFrame, specs: Iterable[ModelSpec], embedding_tasks: int | None = None, concurrent: bool = True
 ) -> dict[int, PipelineModel]:
     """Fit every spec on ``train`` (usable training rows), sharing featurizers.
 
@@ -198,7 +198,7 @@ def fit_models(
             features = PipelineModel(stages=stages[1:]).transform(with_terms).select("label", FEATURES_COL)
             return stages, features.persist(StorageLevel.MEMORY_AND_DISK)
 
-        with ThreadPoolExecutor(max_workers=len(featurizers)) as pool:
+        with ThreadPoolExecutor(max_workers=len(featurizers) if concurrent else 1) as pool:
             by_featurizer = dict(zip(featurizers, pool.map(featurize, featurizers)))
         kept += [features for _, features in by_featurizer.values()]
 
@@ -206,7 +206,7 @@ def fit_models(
             stages, features = by_featurizer[spec.featurizer]
             return spec.model_id, PipelineModel(stages=[*stages, classifier_for(spec).fit(features)])
 
-        with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
+        with ThreadPoolExecutor(max_workers=max(1, len(specs)) if concurrent else 1) as pool:
             return dict(pool.map(fit_one, specs))
     finally:
         for df in kept:
