@@ -98,30 +98,64 @@ def running_totals(
     )
 
 
-def blocked_running_sum(
+_RUNNING = {"sum": F.sum, "max": F.max}
+
+
+def blocked_running(
     df: DataFrame,
     group_cols: Sequence[str],
     order_col: str,
-    value_col: str,
-    out_col: str,
+    specs: dict[str, tuple[str, str]],
     block_size: int = 8192,
     inclusive: bool = False,
+    totals: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Running sum of ``value_col`` per group along an integer ``order_col``.
+    """Running sums or maxima per group along an integer ``order_col``.
 
-    Rows are cut into fixed blocks of ``block_size`` consecutive order values;
-    block totals give each block's offset, and the sum inside a block runs over
-    at most ``block_size`` rows, so a group of any size is spread over many tasks.
-    With ``inclusive=False`` the row's own value is left out.
+    ``specs`` maps each output column to ``(kind, value_col)`` with kind
+    ``"sum"`` or ``"max"``.  Rows are cut into fixed blocks of ``block_size``
+    consecutive order values; block aggregates give each block's offset, and
+    the aggregate inside a block runs over at most ``block_size`` rows, so a
+    group of any size is spread over many tasks.  With ``inclusive=False`` the
+    row's own value is left out.  ``totals`` maps extra output columns to an
+    output of ``specs``; each gets that aggregate over the whole group, taken
+    from the per-block table, so it costs no pass over the rows.
     """
+    totals = totals or {}
     blocked = df.withColumn("_block", F.floor(F.col(order_col) / block_size))
-    totals = blocked.groupBy(*group_cols, "_block").agg(F.sum(value_col).alias("_block_sum"))
+    per_block = blocked.groupBy(*group_cols, "_block").agg(
+        *[_RUNNING[kind](value).alias(f"_blk{out}") for out, (kind, value) in specs.items()]
+    )
     before = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group_cols, "_block", F.coalesce(F.sum("_block_sum").over(before), F.lit(0)).alias("_off"))
+    whole = Window.partitionBy(*group_cols)
+    offsets = per_block.select(
+        *group_cols,
+        "_block",
+        *[_RUNNING[kind](f"_blk{out}").over(before).alias(f"_off{out}") for out, (kind, _) in specs.items()],
+        *[_RUNNING[specs[of][0]](f"_blk{of}").over(whole).alias(total) for total, of in totals.items()],
+    )
     frame_end = Window.currentRow if inclusive else -1
     inside = (
         Window.partitionBy(*group_cols, "_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
     )
     out = blocked.join(offsets, [*group_cols, "_block"])
-    out = out.withColumn(out_col, F.col("_off") + F.coalesce(F.sum(value_col).over(inside), F.lit(0)))
-    return out.drop("_block", "_off")
+    for name, (kind, value) in specs.items():
+        run = _RUNNING[kind](value).over(inside)
+        if kind == "sum":
+            out = out.withColumn(name, F.coalesce(F.col(f"_off{name}"), F.lit(0)) + F.coalesce(run, F.lit(0)))
+        else:
+            out = out.withColumn(name, F.greatest(F.col(f"_off{name}"), run))
+    return out.drop("_block", *[f"_off{name}" for name in specs])
+
+
+def blocked_running_sum(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    block_size: int = 8192,
+    inclusive: bool = False,
+) -> DataFrame:
+    """Running sum of ``value_col`` per group along an integer ``order_col`` (see :func:`blocked_running`)."""
+    return blocked_running(df, group_cols, order_col, {out_col: ("sum", value_col)}, block_size, inclusive)

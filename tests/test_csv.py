@@ -63,3 +63,27 @@ def test_socket_source_is_only_planned(spark):
 
     df = line_stream(spark, fmt="socket", host="localhost", port=9)
     assert df.isStreaming and df.columns == ["features_raw"]
+
+
+def test_open_record_is_quarantined_line_by_line(spark):
+    # Made-up delivery: an unterminated quote opens at line 3 and runs over a
+    # blank line and a record-like line to the end of the file.
+    lines = [
+        ("g.csv", 1, "id,label,text"), ("g.csv", 2, '1,0,"ok"'), ("g.csv", 3, '2,1,"never closed'),
+        ("g.csv", 4, ""), ("g.csv", 5, "3,0,abc"), ("g.csv", 6, 'tail "" x'),
+        ("h.csv", 1, '"id,label,text'), ("h.csv", 2, "4,1,abc"),
+    ]
+    df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    valid, quarantine = load_labelled_csv(df)
+    assert [(r.file_name, r.line_no, r.id) for r in valid.collect()] == [("g.csv", 2, 1)]
+    got = sorted((r.file_name, r.line_no, r.raw_line_no, r.raw_record, r.reason) for r in quarantine.collect())
+    assert got == [
+        ("g.csv", 3, 3, '2,1,"never closed', "unterminated_quote"),
+        ("g.csv", 3, 4, "", "unterminated_quote"),
+        ("g.csv", 3, 5, "3,0,abc", "unterminated_quote"),
+        ("g.csv", 3, 6, 'tail "" x', "unterminated_quote"),
+    ]
+    raw = "\n".join(r[3] for r in got)
+    assert raw == "\n".join(line for f, n, line in lines if f == "g.csv" and n >= 3)
+    summary = {r.file_name: tuple(r)[1:] for r in delivery_summary(df).collect()}
+    assert summary == {"g.csv": (6, 2, 1, 1), "h.csv": (2, 0, 0, 0)}

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from sentiloom.operators.ranking import blocked_running_sum, global_rank, running_totals
+from sentiloom.operators.ranking import blocked_running, blocked_running_sum, global_rank, running_totals
 
 
 def test_global_rank_matches_a_sort(spark):
@@ -36,3 +36,21 @@ def test_blocked_running_sum(spark):
     inc = blocked_running_sum(df, ["f"], "line", "v", "upto", block_size=4, inclusive=True).collect()
     for r in inc:
         assert r.upto == sum(v for f, line, v in rows if f == r.f and line <= r.line)
+
+
+def test_blocked_running_max_and_totals(spark):
+    # Nulls, blocks without any value and a group of one row.
+    rows = [("a", i, i * 7 % 11 if i % 5 else None) for i in range(1, 40)] + [("b", 3, None), ("c", 9, 4)]
+    df = spark.createDataFrame(rows, "f string, line int, v int")
+    got = blocked_running(
+        df, ["f"], "line", {"hi": ("max", "v"), "n": ("sum", "v")}, block_size=4, inclusive=True,
+        totals={"hi_all": "hi", "n_all": "n"},
+    ).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        upto = [v for f, line, v in rows if f == r.f and line <= r.line and v is not None]
+        every = [v for f, line, v in rows if f == r.f and v is not None]
+        assert r.hi == (max(upto) if upto else None)
+        assert r.n == sum(upto)
+        assert r.hi_all == (max(every) if every else None)
+        assert r.n_all == (sum(every) if every else None)
