@@ -24,7 +24,7 @@ from sentiloom.session import fresh_run_dir
 from sentiloom.sources import model_store, versioned
 from sentiloom.sources.csv_io import WRITE_OPTIONS, csv_reader, csv_writer
 from sentiloom.sources.tables import TWEET_STREAM, read_table, read_table_stream
-from sentiloom.streaming import running, scoring, windows
+from sentiloom.streaming import dedup, running, scoring, windows
 from sentiloom.streaming.runner import run_to_end, start
 from sentiloom.streaming.sources import line_stream
 
@@ -362,10 +362,11 @@ def stream_dedup_replays(
     """Pass each line offset once: lines re-sent after a reconnect are dropped.
 
     Seen line ids live in the query's checkpointed state, so a restart never
-    passes a line twice.
+    passes a line twice.  Copies are first collapsed inside each read task, so a
+    line re-sent many times reaches its state task once per read task.
     """
     out, ckpt = _dirs(spark, "dedup", tables_dir, out_dir)
-    deduped = _feed(spark, tables_dir).dropDuplicates(["line_id"])
+    deduped = dedup.drop_replays(_feed(spark, tables_dir), "line_id")
     writer = deduped.writeStream.outputMode("append").format("parquet")
     run_to_end(start(writer, ckpt, available_now, path=out))
     return spark.read.schema(TWEET_STREAM).parquet(out)

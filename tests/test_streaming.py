@@ -118,3 +118,49 @@ def test_scoring_job_second_start_trains_nothing_and_resumes(spark, scratch, sma
 
     report = spark.read.parquet(versioned.latest(spark, f"{models_dir}/reports"))
     assert sorted(r.model_id for r in report.collect()) == [1, 2, 3, 4]
+
+
+def test_replay_filter_keeps_first_row_per_key_across_batches():
+    import pyarrow as pa
+
+    from sentiloom.streaming.dedup import first_rows_per_key
+
+    # Made-up replay storm: key 7 re-sent in every batch, nulls in two batches.
+    batches = [
+        pa.record_batch({"line_id": pa.array([7, 7, 1, None, 7], pa.int64()), "text": list("abcde")}),
+        pa.record_batch({"line_id": pa.array([7, 2, None, 1, 2], pa.int64()), "text": list("fghij")}),
+        pa.record_batch({"line_id": pa.array([], pa.int64()), "text": pa.array([], pa.string())}),
+        pa.record_batch({"line_id": pa.array([3, 7, 3], pa.int64()), "text": list("klm")}),
+    ]
+    kept = pa.Table.from_batches(list(first_rows_per_key("line_id")(iter(batches))))
+    # Brute force: walk the rows in order and keep a key the first time it is seen.
+    seen, expected = set(), []
+    for b in batches:
+        for k, t in zip(b.column("line_id").to_pylist(), b.column("text").to_pylist()):
+            if k not in seen:
+                seen.add(k)
+                expected.append((k, t))
+    assert list(zip(kept.column("line_id").to_pylist(), kept.column("text").to_pylist())) == expected
+
+
+def test_dedup_hot_key_and_restart(spark, scratch):
+    import datetime as dt
+
+    from sentiloom.streaming.dedup import drop_replays
+
+    t = dt.datetime(2027, 2, 1, 0, 0)
+    inbox, out, ckpt = f"{scratch}/inbox", f"{scratch}/out", f"{scratch}/ckpt"
+    os.makedirs(inbox)
+    # Made-up feed: line 1 replayed 500 times across several files, one null id.
+    hot = [(1, t, "hot line")] * 500
+    _write_feed(spark, inbox, "1", hot + [(2, t, "two"), (None, t, "no id")])
+    spark.createDataFrame(hot + [(3, t, "three")], TWEET_STREAM).repartition(4).write.parquet(f"{inbox}/2")
+
+    def run():
+        writer = drop_replays(_feed(spark, inbox), "line_id").writeStream.format("parquet")
+        run_to_end(start(writer.outputMode("append"), ckpt, True, path=out))
+        return sorted((r.line_id or 0, r.features_raw) for r in spark.read.schema(TWEET_STREAM).parquet(out).collect())
+
+    assert run() == [(0, "no id"), (1, "hot line"), (2, "two"), (3, "three")]
+    _write_feed(spark, inbox, "3", [(1, t, "hot line"), (2, t, "two"), (4, t, "four"), (None, t, "no id")])
+    assert run() == [(0, "no id"), (1, "hot line"), (2, "two"), (3, "three"), (4, "four")]
