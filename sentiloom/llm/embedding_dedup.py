@@ -86,19 +86,31 @@ def linked_rows(
     spread, asked_spread = _spread(graph, index), _spread(asked, queries)
 
     # Members may link where their nodes are further apart by as much as they stray from them.
-    reach = np.arccos(COSINE) + asked_spread[asked.nodes] + spread.max(initial=0)
-    width = graph.audited_width(float(np.cos(min(np.median(reach), np.pi / 2))))
+    reach = np.arccos(COSINE) + asked_spread[asked.nodes]
+
+    def compare(p: int, found: np.ndarray) -> None:
+        for q in found:
+            if not same or p <= q:
+                _compare(groups, queries, index, asked_members[p], members[q], shift, same and p == q)
+
+    # Nodes that hold several rows reach further than others, so all vectors are held against them.
+    several = graph.nodes[spread[graph.nodes] > 0]
+    for start in range(0, len(asked.nodes), 1024):
+        near = asked.vectors[asked.nodes[start : start + 1024]] @ graph.vectors[several].T
+        bound = np.cos(np.minimum(reach[start : start + 1024, None] + spread[several], np.pi))
+        for k in np.flatnonzero((near >= bound - 1e-5).any(axis=1)):
+            compare(asked.nodes[start + k], several[near[k] >= bound[k] - 1e-5])
+
+    width = graph.audited_width(COSINE)
     waiting = np.arange(len(asked.nodes))
     while len(waiting):
         ids, cosines = graph.search(asked.vectors[asked.nodes[waiting]], width)
+        in_reach = cosines >= np.cos(reach[waiting])[:, None] - 1e-5
         # A beam filled with nodes in reach may have left some out.
-        in_reach = cosines >= np.cos(np.minimum(reach[waiting], np.pi))[:, None] - 1e-5
         full = in_reach[:, -1] & (width < len(graph.nodes))
+        in_reach &= (ids >= 0) & (spread[ids] == 0)
         for k in np.flatnonzero(in_reach.any(axis=1) & ~full):
-            p = asked.nodes[waiting[k]]
-            for q in ids[k][in_reach[k] & (ids[k] >= 0)]:
-                if not same or p <= q:
-                    _compare(groups, queries, index, asked_members[p], members[q], shift, same and p == q)
+            compare(asked.nodes[waiting[k]], ids[k][in_reach[k]])
         waiting, width = waiting[full], 2 * width
     roots = np.array([groups.find(i) for i in range(len(groups.root))])
     return roots, groups.links
