@@ -103,9 +103,10 @@ def token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all token sequences as binary records, then describe each document as read back from them."""
     folder = fresh_run_dir(spark, "token-records")
     records.write_records(_documents(spark, tables_dir), folder, tokenizer_file(WORD_TOKENIZER))
-    return records.read_records(spark, folder).select(
-        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
-    )
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    read = records.read_records(spark, folder).select("file", "byte", "doc_id", n_tokens, F.crc32("ids").alias("ids_crc32"))
+    starts = records.read_index(spark, folder).select("file", "byte", "start")
+    return read.join(starts, ["file", "byte"]).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

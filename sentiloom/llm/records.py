@@ -29,7 +29,7 @@ from sentiloom.llm.arrow_batches import text_slices, texts_of
 from sentiloom.llm.tokenization import text_encoder
 
 #: Text bytes behind one data file; a reader holds one file in memory.
-FILE_TEXT_BYTES = 24 << 20
+FILE_TEXT_BYTES = 8 << 20
 
 _LENGTH, _CHECK, _HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<BBq")
 
@@ -94,21 +94,25 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{path}/data").select(number, "content")
 
 
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, memoryview]]:
+    for batch in batches:
+        for number, content in zip(batch.column("file").to_pylist(), batch.column("content")):
+            if len(content.as_buffer()):
+                yield number, memoryview(content.as_buffer())
+
+
 def _index(spark: SparkSession, path: str) -> DataFrame:
     """File, byte offset, doc_id, token count and tokens before it in its file, for each record."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, content in zip(batch.column("file").to_pylist(), batch.column("content")):
-                data, at, before, rows = memoryview(content.as_buffer()), 0, 0, []
-                while at < len(data):
-                    doc_id, ids, after = read_frame(data, at)
-                    rows.append((number, at, doc_id, len(ids), before))
-                    at, before = after, before + len(ids)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in zip(*rows)],
-                    names=["file", "byte", "doc_id", "n_tokens", "before"],
-                )
+        for number, data in _contents(batches):
+            at, before, rows = 0, 0, []
+            while at < len(data):
+                doc_id, ids, after = read_frame(data, at)
+                rows.append((number, at, doc_id, len(ids), before))
+                at, before = after, before + len(ids)
+            columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
+            yield pa.RecordBatch.from_arrays(columns, names=["file", "byte", "doc_id", "n_tokens", "before"])
 
     files = _files(spark, path)
     return files.mapInArrow(run, "file long, byte long, doc_id long, n_tokens long, before long")
@@ -124,26 +128,45 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return index.join(firsts, "file").select("file", "byte", "doc_id", "n_tokens", (F.col("first") + F.col("before")).alias("start"))
 
 
-def read_records(spark: SparkSession, path: str, entries: DataFrame | None = None) -> DataFrame:
-    """``doc_id``, ``start`` and ``ids`` (little-endian unsigned 32-bit) of the records that ``entries`` names.
+def read_records(spark: SparkSession, path: str, files: list[int] | None = None) -> DataFrame:
+    """``file``, ``byte``, ``doc_id`` and ``ids`` (little-endian unsigned 32-bit) of every record in ``files``, or in all.
+
+    ``file`` and ``byte`` lead to the record's row in :func:`read_index`.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, data in _contents(batches):
+            at = 0
+            while at < len(data):
+                rows = []
+                while at < len(data) and len(rows) < 2048:
+                    doc_id, ids, after = read_frame(data, at)
+                    rows.append((number, at, doc_id, ids.astype("<u4").tobytes()))
+                    at = after
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
+                yield pa.RecordBatch.from_arrays(columns, names=["file", "byte", "doc_id", "ids"])
+
+    found = _files(spark, path)
+    found = found if files is None else found.where(F.col("file").isin(files))
+    return found.mapInArrow(run, "file long, byte long, doc_id long, ids binary")
+
+
+def read_chosen(spark: SparkSession, path: str, chosen: DataFrame) -> DataFrame:
+    """``doc_id``, ``start`` and ``ids`` of the records that ``chosen``, rows of :func:`read_index`, names.
 
-    ``entries`` are rows of :func:`read_index`, all of them by default.  Each file is read
-    once, and only the records asked for are opened.
+    Each file is read once, and only the records asked for are opened.
     """
-    entries = read_index(spark, path) if entries is None else entries
-    wanted = entries.groupBy("file").agg(F.sort_array(F.collect_list(F.struct("byte", "start"))).alias("wanted"))
+    wanted = chosen.groupBy("file").agg(F.sort_array(F.collect_list(F.struct("byte", "start"))).alias("wanted"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content, places in zip(batch.column("content"), batch.column("wanted").to_pylist()):
                 data = memoryview(content.as_buffer())
-                for i in range(0, len(places), 2048):
-                    rows = []
-                    for place in places[i : i + 2048]:
-                        doc_id, ids, _ = read_frame(data, place["byte"])
-                        rows.append((doc_id, place["start"], ids.astype("<u4").tobytes()))
-                    kinds = (pa.int64(), pa.int64(), pa.binary())
-                    columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
+                for place in places:
+                    doc_id, ids, _ = read_frame(data, place["byte"])
+                    row = [doc_id], [place["start"]], [ids.astype("<u4").tobytes()]
+                    columns = [pa.array(c, kind) for c, kind in zip(row, (pa.int64(), pa.int64(), pa.binary()))]
                     yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "ids"])
 
     return _files(spark, path).join(wanted, "file").mapInArrow(run, "doc_id long, start long, ids binary")

@@ -28,7 +28,7 @@ WORD_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³
 UNUSUAL = re.compile(r"[^\t\n\r\x20-\x7e\xa1-ſ‐-‧‰-⁞€]")
 LONG_RUN = 1000
 #: Distinct pieces whose ids a worker remembers.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 
 
 def byte_alphabet() -> dict[str, int]:
