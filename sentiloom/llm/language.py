@@ -29,7 +29,7 @@ EPOCHS = 6
 REJECTED_SHARE = 0.001
 UNKNOWN = "und"
 #: Bytes hashed in one pass.
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 
 # Digits, punctuation and white space all become one space.
 _LETTERS = np.where(np.isin(np.arange(256), [*range(97, 123), *range(128, 256)]), np.arange(256), 32).astype(np.uint8)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from sentiloom.llm.arrow_batches import sorted_groups, text_slices, texts_of
 from sentiloom.llm.components import connected_components
+from sentiloom.llm.joins import broadcast_if_small
 from sentiloom.llm.span_hash import FOLDED_VALUES, hash_spans, mix
 from sentiloom.session import cut_lineage
 
@@ -30,10 +31,12 @@ WORDS = 5
 #: Links need 100 * intersection >= PERCENT * union.
 PERCENT = 80
 #: Counters of the shingle frequency table, which every task holds (four bytes each).
-COUNTERS = 1 << 20
-_PART = 1 << 16
+COUNTERS = 1 << 21
+_PART = 1 << 17
 #: Members of one tile block; larger tiles are compared block by block, in separate groups.
 TILE_ROWS = 2048
+#: Shortest bitmap, so that the bound is tight where bits cost little.
+LEAST_BITS = 1 << 10
 #: Longest bitmap; documents of more shingles have a looser bound.
 MOST_BITS = 1 << 16
 
@@ -78,8 +81,10 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    """Parities of the shingles hashed to each of two to four bits per shingle."""
-    bits = min(MOST_BITS, 1 << max(6, int(2 * len(shingles) - 1).bit_length()))
+    """Parities of the shingles hashed to each bit, of which there are at least one per shingle up to ``MOST_BITS``."""
+    if not len(shingles):
+        return b""
+    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (len(shingles) - 1).bit_length()))
     parity = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(parity.astype(np.uint8), bitorder="little").tobytes()
 
@@ -113,23 +118,26 @@ def _frequencies(docs: DataFrame) -> Broadcast:
             shingles = np.concatenate(shingle_sets(texts_of(batch)))
             total += np.bincount(_counter(shingles), minlength=COUNTERS).astype(np.uint32)
         if total.any():
-            parts = [p.tobytes() for p in total.reshape(-1, min(_PART, COUNTERS))]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts))), pa.array(parts)], names=["part", "counts"])
+            # As narrow as the largest count allows.
+            parts = total.astype(np.min_scalar_type(total.max())).reshape(-1, _PART)
+            columns = [pa.array(range(len(parts))), pa.array([p.tobytes() for p in parts])]
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.uint32).astype(np.uint64)
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, f"u{len(counts) // _PART}").astype(np.uint64)
         if sums:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(sums.keys()), pa.array([s.tobytes() for s in sums.values()])], names=["part", "counts"]
-            )
+            capped = [np.minimum(s, (1 << 32) - 1).astype(np.uint32).tobytes() for s in sums.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(sums.keys()), pa.array(capped)], names=["part", "counts"])
 
-    parts = docs.mapInArrow(count, "part long, counts binary").repartition(COUNTERS // _PART or 1, "part")
-    rows = sorted(parts.mapInArrow(add, "part long, counts binary").collect())
-    table = np.concatenate([np.frombuffer(r.counts, np.uint64) for r in rows] or [np.zeros(COUNTERS, np.uint64)])
-    return docs.sparkSession.sparkContext.broadcast(np.minimum(table, (1 << 32) - 1).astype(np.uint32))
+    parts = docs.mapInArrow(count, "part long, counts binary").repartition(COUNTERS // _PART, "part")
+    rows = parts.mapInArrow(add, "part long, counts binary").collect()
+    table = np.zeros(COUNTERS, np.uint32)
+    for r in rows:
+        table[r.part * _PART : (r.part + 1) * _PART] = np.frombuffer(r.counts, np.uint32)
+    return docs.sparkSession.sparkContext.broadcast(table)
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:
@@ -276,8 +284,8 @@ def _arrays(docs: DataFrame, profiles: DataFrame, keys: DataFrame) -> DataFrame:
             arrays = [s.tobytes() for s in shingle_sets(texts_of(batch))]
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(arrays)], names=["key", "shingles"])
 
-    rows = profiles.groupBy("key").agg(F.min("row").alias("row")).join(keys, "key")
-    return docs.join(rows, "row").select("key", "text").mapInArrow(run, "key long, shingles binary")
+    rows = cut_lineage(profiles.groupBy("key").agg(F.min("row").alias("row")).join(keys, "key"))
+    return docs.join(broadcast_if_small(rows), "row").select("key", "text").mapInArrow(run, "key long, shingles binary")
 
 
 def _confirmed(pairs: DataFrame, arrays: DataFrame) -> DataFrame:
@@ -292,6 +300,9 @@ def _confirmed(pairs: DataFrame, arrays: DataFrame) -> DataFrame:
                 linked.append(100 * both >= PERCENT * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
+    pairs = cut_lineage(pairs)
+    keys = cut_lineage(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())
+    arrays = arrays.join(broadcast_if_small(keys), "key", "left_semi")
     x = arrays.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
     y = arrays.select(F.col("key").alias("b"), F.col("shingles").alias("y"))
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
