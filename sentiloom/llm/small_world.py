@@ -108,7 +108,8 @@ class SmallWorld:
         if not len(top):
             return ids, cosines
         direct = queries @ self.vectors[top].T
-        some = min(ENTRIES, width, len(top))
+        # A graph no larger than its top layer is settled here.
+        some = min(width, len(top), ENTRIES if len(self.nodes) > len(top) else width)
         best = np.argsort(-direct, axis=1)[:, :some]
         ids[:, :some], cosines[:, :some] = top[best], np.take_along_axis(direct, best, axis=1)
         if len(self.nodes) <= len(top):
