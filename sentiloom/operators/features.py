@@ -27,8 +27,8 @@ VOCAB_SIZE = 262_144
 
 def term_statistics(df: DataFrame, text_col: str = "features_raw") -> DataFrame:
     """(term, n, df): total occurrences and rows containing the term."""
-    return term_occurrences(df, text_col, keep=()).groupBy("term").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("first_in_row").alias("df")
+    return row_term_counts(df, text_col, keep=()).groupBy("term").agg(
+        F.sum("tf").alias("n"), F.count(F.lit(1)).alias("df")
     )
 
 
@@ -56,10 +56,17 @@ def vocabulary(df: DataFrame, size: int = VOCAB_SIZE, text_col: str = "features_
 
 def row_term_counts(df: DataFrame, text_col: str = "features_raw", keep: tuple[str, ...] = ("id",)) -> DataFrame:
     """One row per input row and distinct term in it, with ``tf``; no shuffle."""
-    with_terms = df.select(*keep, terms(text_col).alias("_terms"))
-    exploded = with_terms.select(*keep, "_terms", F.explode(F.array_distinct("_terms")).alias("term"))
-    tf = F.size(F.filter("_terms", lambda t: t == F.col("term"))).cast("long")
-    return exploded.select(*keep, "term", tf.alias("tf"))
+    # In a sorted list equal terms form runs, and a run's length is the term's count.
+    # The outer explode keeps the optimizer from copying the sort into a filter, where it would run once per term.
+    ordered = df.select(*keep, F.array_sort(terms(text_col)).alias("_terms"))
+    new_run = F.filter("_terms", lambda t, i: (i == 0) | (t != F.get("_terms", i - 1)))
+    starts = F.filter(
+        F.transform("_terms", lambda t, i: F.when((i == 0) | (t != F.get("_terms", i - 1)), i)), lambda i: i.isNotNull()
+    )
+    runs = ordered.select(*keep, F.size("_terms").alias("_size"), new_run.alias("_names"), starts.alias("_starts"))
+    counted = runs.select(*keep, "_size", "_starts", F.posexplode_outer("_names").alias("_run", "term")).where(F.col("term").isNotNull())
+    end = F.coalesce(F.get("_starts", F.col("_run") + 1), F.col("_size"))
+    return counted.select(*keep, "term", (end - F.get("_starts", F.col("_run"))).cast("long").alias("tf"))
 
 
 def idf_table(df: DataFrame, vocab: DataFrame) -> DataFrame:

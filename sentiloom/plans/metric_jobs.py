@@ -176,45 +176,25 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holdout_model_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per pair of catalogue models: ids both scored and ids where they differ.
+    """Per pair of models with predictions: ids both scored and ids where they differ.
 
-    One pass groups by id (copies collapse map-side) into one prediction per
-    model; pairs come from the small model catalogue, never from the rows.
+    Copies collapse map-side into one prediction per id and model; the pairs of an
+    id are as many as its models allow.
     """
-    model_ids = [r.model_id for r in read_table(spark, tables_dir, "model_specs").select("model_id").collect()]
-    model_ids = sorted(int(m) for m in model_ids)
     preds = _predictions(spark, tables_dir)
-    per_id = preds.groupBy("id").agg(
-        *[F.max(F.when(F.col("model_id") == m, F.col("prediction"))).alias(f"p{m}") for m in model_ids],
-    )
-    pairs = [(a, b) for i, a in enumerate(model_ids) for b in model_ids[i + 1 :]]
-    aggs = []
-    for a, b in pairs:
-        both = F.col(f"p{a}").isNotNull() & F.col(f"p{b}").isNotNull()
-        aggs += [
-            F.count_if(both).alias(f"n_{a}_{b}"),
-            F.count_if(both & (F.col(f"p{a}") != F.col(f"p{b}"))).alias(f"d_{a}_{b}"),
-        ]
-    present = preds.select("model_id").distinct()
-    totals = per_id.agg(*aggs)
-    stacked = totals.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(a).alias("model_a"),
-                        F.lit(b).alias("model_b"),
-                        F.col(f"n_{a}_{b}").alias("n_ids"),
-                        F.col(f"d_{a}_{b}").alias("n_disagree"),
-                    )
-                    for a, b in pairs
-                ]
-            )
-        ).alias("p")
-    ).select("p.*")
-    out = stacked.join(present.withColumnRenamed("model_id", "model_a"), "model_a", "left_semi").join(
-        present.withColumnRenamed("model_id", "model_b"), "model_b", "left_semi"
+    per_model = preds.groupBy("id", "model_id").agg(F.max("prediction").alias("prediction"))
+    scored = F.sort_array(F.collect_list(F.struct("model_id", "prediction"))).alias("scored")
+    first = per_model.groupBy("id").agg(scored).select("scored", F.posexplode("scored").alias("at", "a"))
+    later = F.slice("scored", F.col("at") + 2, F.size("scored"))
+    counts = (
+        first.select("a", F.explode(later).alias("b"))
+        .groupBy(F.col("a.model_id").alias("model_a"), F.col("b.model_id").alias("model_b"))
+        .agg(F.count(F.lit(1)).alias("n_ids"), F.count_if(F.col("a.prediction") != F.col("b.prediction")).alias("n_disagree"))
     )
+    # One row per model; pairs without a common id count zero.
+    models = preds.select("model_id").distinct()
+    pairs = models.toDF("model_a").join(models.toDF("model_b"), F.col("model_a") < F.col("model_b"))
+    out = pairs.join(counts, ["model_a", "model_b"], "left").fillna(0, ["n_ids", "n_disagree"])
     return out.select(
         "model_a",
         "model_b",

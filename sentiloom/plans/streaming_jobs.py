@@ -74,15 +74,6 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table_stream(spark, tables_dir, "tweet_stream")
 
 
-def _feed_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed dealt out over all cores before per-line work (tokenizing, scoring).
-
-    A micro-batch of few files is read by few tasks; scoring with several models
-    costs far more per line than moving the line once.
-    """
-    return _feed(spark, tables_dir).repartition(spark.sparkContext.defaultParallelism)
-
-
 def _run_changes(
     stream: DataFrame,
     root: str,
@@ -114,7 +105,7 @@ def score_stream_all_models(
     """Score every feed line with the four saved models into CSV, one folder per model_id."""
     models, _ = training.ensure_models(spark, tables_dir, models_dir)
     out, ckpt = _dirs(spark, "score_all", tables_dir, out_dir)
-    scored = scoring.scored_feed(_feed_spread(spark, tables_dir), models)
+    scored = scoring.scored_feed(_feed(spark, tables_dir), models)
     run_to_end(_csv_stream(scored, out, ckpt, available_now, "model_id"))
     return read_scored(spark, out)
 
@@ -139,7 +130,7 @@ def score_stream_one_model(
     training.check_model_id(model_id)
     models, _ = training.ensure_models(spark, tables_dir, models_dir)
     out, ckpt = _dirs(spark, f"score_model{model_id}", tables_dir, out_dir)
-    scored = scoring.scored_feed_one(_feed_spread(spark, tables_dir), models[model_id])
+    scored = scoring.scored_feed_one(_feed(spark, tables_dir), models[model_id])
     run_to_end(_csv_stream(scored, out, ckpt, available_now))
     schema = T.StructType([f for f in SCORED_SCHEMA.fields if f.name != "model_id"])
     return csv_reader(spark, schema).csv(out)
@@ -153,7 +144,7 @@ def stream_running_word_count(
 ) -> DataFrame:
     """Running word counts of the feed since the start, most frequent first."""
     out, ckpt = _dirs(spark, "word_count", tables_dir, out_dir)
-    counts = words.word_counts(_feed_spread(spark, tables_dir))
+    counts = words.word_counts(_feed(spark, tables_dir))
     _run_changes(counts, out, ckpt, available_now, ["word"], WORD_COUNT_SCHEMA)
     return running_word_counts(spark, out)
 
@@ -183,7 +174,7 @@ def word_count_snapshots(
         versioned.publish(single_file, "csv", snapshots, versioned.new_version(batch_id))
         latest_snapshot(spark, snapshots).createOrReplaceTempView(view_name)
 
-    counts = words.word_counts(_feed_spread(spark, tables_dir))
+    counts = words.word_counts(_feed(spark, tables_dir))
     _run_changes(counts, updates, ckpt, available_now, ["word"], WORD_COUNT_SCHEMA, snapshot)
     snap = latest_snapshot(spark, snapshots)
     snap.createOrReplaceTempView(view_name)
@@ -222,7 +213,7 @@ def stream_running_top_words(
         top = words.rank_top(pool, k)
         versioned.publish(top.write, "parquet", tops, versioned.new_version(batch_id))
 
-    counts = words.word_counts(_feed_spread(spark, tables_dir))
+    counts = words.word_counts(_feed(spark, tables_dir))
     writer = counts.writeStream.outputMode("update").foreachBatch(publish_top)
     run_to_end(start(writer, ckpt, available_now, "30 seconds"))
     path = versioned.latest(spark, tops)
@@ -284,7 +275,7 @@ def stream_window_sentiment(
     """Per hour of posting time and model: lines, lines scored positive, share."""
     models, _ = training.ensure_models(spark, tables_dir, models_dir)
     out, ckpt = _dirs(spark, "window_sentiment", tables_dir, out_dir)
-    feed = _feed_spread(spark, tables_dir).where(F.col("posted_at").isNotNull())
+    feed = _feed(spark, tables_dir).where(F.col("posted_at").isNotNull())
     scored = scoring.predictions_long(feed, models, ["posted_at"])
     schema = T.StructType(
         [
@@ -316,7 +307,7 @@ def stream_positive_share(
     """Per model: feed lines so far, lines scored positive, and their share."""
     models, _ = training.ensure_models(spark, tables_dir, models_dir)
     out, ckpt = _dirs(spark, "positive_share", tables_dir, out_dir)
-    scored = scoring.predictions_long(_feed_spread(spark, tables_dir), models, [])
+    scored = scoring.predictions_long(_feed(spark, tables_dir), models, [])
     counts = scored.groupBy("model_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("prediction") == 1.0).alias("n_positive")
     )
@@ -342,7 +333,7 @@ def stream_model_agreement(
     """Feed lines by how many of the models call them positive (0 to all)."""
     models, _ = training.ensure_models(spark, tables_dir, models_dir)
     out, ckpt = _dirs(spark, "model_agreement", tables_dir, out_dir)
-    wide = scoring.predictions_wide(_feed_spread(spark, tables_dir), models)
+    wide = scoring.predictions_wide(_feed(spark, tables_dir), models)
     k = sum((F.col(f"prediction_{m}") == 1.0).cast("int") for m in sorted(models))
     counts = wide.groupBy(k.alias("n_positive_models")).agg(F.count(F.lit(1)).alias("n_lines"))
     schema = T.StructType(
@@ -384,7 +375,7 @@ def stream_unknown_term_share(
     out, ckpt = _dirs(spark, "unknown_terms", tables_dir, out_dir)
     vocab = features.vocabulary(corpus.train_rows(read_table(spark, tables_dir, "tweet_corpus")))
     known = vocab.select("term", F.lit(True).alias("known"))
-    occ = _feed_spread(spark, tables_dir).select(F.explode(terms("features_raw")).alias("term"))
+    occ = _feed(spark, tables_dir).select(F.explode(terms("features_raw")).alias("term"))
     tagged = occ.join(F.broadcast(known), "term", "left")
     counts = tagged.groupBy(F.when(F.col("known").isNull(), F.col("term")).alias("unknown_term")).agg(
         F.count(F.lit(1)).alias("n")
@@ -439,11 +430,8 @@ def run_scoring_job(
     any is missing), then score the feed with all four until the query stops."""
     models, _ = training.ensure_models(spark, tables_dir, models_dir)
     out, ckpt = _dirs(spark, "scoring_job", tables_dir, out_dir)
-    scored = scoring.scored_feed(_feed_spread(spark, tables_dir), models)
+    scored = scoring.scored_feed(_feed(spark, tables_dir), models)
     query = _csv_stream(scored, out, ckpt, available_now, "model_id")
-    if available_now:
-        run_to_end(query)
-    else:
-        spark.streams.awaitAnyTermination()
+    run_to_end(query)
     return read_scored(spark, out)
 

@@ -120,7 +120,7 @@ def ensure_models(spark: SparkSession, tables_dir: str, models_dir: str | None =
     models_dir = models_dir or default_models_dir(spark, tables_dir)
     ids = [s.model_id for s in model_specs(spark, tables_dir)]
     try:
-        return model_store.load_models(spark, models_dir, ids), False
+        return model_store.load_models(spark, models_dir, ids, from_storage=True), False
     except model_store.ModelsMissing:
         train_and_compare_models(spark, tables_dir, models_dir).collect()
         return model_store.load_models(spark, models_dir, ids), True

@@ -86,8 +86,13 @@ def load_model(spark: SparkSession, models_dir: str, model_id: int) -> PipelineM
     return load_models(spark, models_dir, [model_id])[model_id]
 
 
-def load_models(spark: SparkSession, models_dir: str, model_ids: Iterable[int]) -> dict[int, PipelineModel]:
-    """Load the newest saved version of each model; raise :class:`ModelsMissing` otherwise."""
+def load_models(
+    spark: SparkSession, models_dir: str, model_ids: Iterable[int], from_storage: bool = False
+) -> dict[int, PipelineModel]:
+    """Load the newest saved version of each model; raise :class:`ModelsMissing` otherwise.
+
+    With ``from_storage`` models that this process has loaded before are read again.
+    """
     ids = list(model_ids)
     paths = latest_paths(spark, models_dir, ids)
     missing = [m for m in ids if m not in paths]
@@ -96,7 +101,7 @@ def load_models(spark: SparkSession, models_dir: str, model_ids: Iterable[int])
 
     def load(model_id: int) -> None:
         path = paths[model_id]
-        if path not in _loaded:
+        if from_storage or path not in _loaded:
             try:
                 _loaded[path] = PipelineModel.load(path)
             except Exception as err:  # any read failure means the save is not usable

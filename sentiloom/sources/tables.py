@@ -104,11 +104,18 @@ def read_table_stream(
 ) -> DataFrame:
     """Streaming read of a table's Parquet files with its declared schema.
 
-    The file source reads folders, so ``folder`` is listed with a glob filter:
-    by default the table's own ``<name>.parquet`` file; pass ``file_glob="*"``
-    for a folder holding only that table's part files.
+    ``<name>.parquet`` may be a folder of part files or one file.  With
+    ``file_glob`` the files that match it in ``folder`` itself are read.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", file_glob or f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if file_glob:
+        return reader.option("pathGlobFilter", file_glob).parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    # Fails where the table does not exist.
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    if status.isDirectory():
+        return reader.parquet(table_path(folder, name))
+    # The file source reads folders, so a single file is picked out of its own.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

@@ -28,7 +28,7 @@ def start(
 
 
 def run_to_end(query: StreamingQuery) -> None:
-    """Wait for a bounded run to finish; re-raise its failure."""
+    """Wait until the query stops; re-raise its failure."""
     query.awaitTermination()
     err = query.exception()
     if err is not None:
