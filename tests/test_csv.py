@@ -1,3 +1,7 @@
+import csv
+import io
+import random
+
 from sentiloom.sources.csv_delivery import delivery_summary, load_labelled_csv
 from sentiloom.sources.csv_io import csv_reader, csv_writer
 from sentiloom.sources.tables import TWEET_CORPUS
@@ -87,3 +91,32 @@ def test_open_record_is_quarantined_line_by_line(spark):
     assert raw == "\n".join(line for f, n, line in lines if f == "g.csv" and n >= 3)
     summary = {r.file_name: tuple(r)[1:] for r in delivery_summary(df).collect()}
     assert summary == {"g.csv": (6, 2, 1, 1), "h.csv": (2, 0, 0, 0)}
+
+
+def test_quotes_inside_plain_fields_are_text(spark):
+    # Made-up records with quotes that do not open a field.
+    lines = ["id,label,text", '1,1,5" tall', "2,0,ok", '3,1,say "hi" now', "4,1,fine"]
+    df = spark.createDataFrame([("q.csv", n, x) for n, x in enumerate(lines, 1)], "file_name string, line_no int, line string")
+    valid, quarantine = load_labelled_csv(df)
+    assert {r.id: r.features_raw for r in valid.collect()} == {1: '5" tall', 2: "ok", 3: 'say "hi" now', 4: "fine"}
+    assert quarantine.count() == 0
+
+
+def test_record_starts_equal_a_character_reader(spark):
+    # Made-up files of random commas, quotes and letters, read by Python's csv module as well.
+    draw, rows, want = random.Random(3), [], {}
+    for f in range(150):
+        lines = ["h"] + ["".join(draw.choices('a,"', (2, 2, 3), k=draw.randint(1, 9))) for _ in range(draw.randint(1, 12))]
+        rows += [(f"{f}", n, line) for n, line in enumerate(lines, 1)]
+        reader = csv.reader(io.StringIO("\n".join(lines) + "\n"))
+        starts, at = set(), 0
+        for _ in reader:
+            starts.add(at + 1)
+            at = reader.line_num
+        want[f"{f}"] = starts - {1}
+    df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    found = {name: set() for name in want}
+    for part in load_labelled_csv(df):
+        for r in part.collect():
+            found[r.file_name].add(r.line_no)
+    assert found == want
