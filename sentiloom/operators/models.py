@@ -17,7 +17,6 @@ classifiers iterate over them and released afterwards.
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -31,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiloom.functions.text import terms_sql
-from sentiloom.operators.features import VOCAB_SIZE
+from sentiloom.operators.features import VOCAB_SIZE, vocabulary
 
 TEXT_COL = "features_raw"
 TERMS_COL = "_terms"
@@ -48,8 +47,9 @@ EMBEDDING_MIN_COUNT = 5
 EMBEDDING_STEP = 0.025
 EMBEDDING_SEED = 12345
 SENTENCE_CHUNK = 1000
-# Sentences per Word2Vec training partition; one partition trains in one task.
-SENTENCES_PER_EMBEDDING_PARTITION = 50_000
+# Word2Vec training tasks.  The vectors depend on this number, so it never follows the
+# data or the cluster; raise it for a large corpus.
+EMBEDDING_TASKS = 1
 
 
 @dataclass(frozen=True)
@@ -109,7 +109,7 @@ def tfidf_estimators(vocab_size: int = VOCAB_SIZE) -> list[Estimator]:
     ]
 
 
-def embedding_estimator(num_partitions: int = 1, min_count: int = EMBEDDING_MIN_COUNT) -> Word2Vec:
+def embedding_estimator(num_partitions: int = EMBEDDING_TASKS, min_count: int = EMBEDDING_MIN_COUNT) -> Word2Vec:
     return Word2Vec(
         inputCol=TERMS_COL,
         outputCol=FEATURES_COL,
@@ -124,11 +124,6 @@ def embedding_estimator(num_partitions: int = 1, min_count: int = EMBEDDING_MIN_
     )
 
 
-def embedding_partitions(n_sentences: int, parallelism: int) -> int:
-    """Spread Word2Vec training over more tasks as the corpus grows."""
-    return max(1, min(parallelism, math.ceil(n_sentences / SENTENCES_PER_EMBEDDING_PARTITION)))
-
-
 def classifier_for(spec: ModelSpec) -> Estimator:
     common = dict(featuresCol=FEATURES_COL, labelCol="label", predictionCol=PREDICTION_COL, rawPredictionCol=RAW_COL)
     if spec.classifier == "linear_svm":
@@ -146,34 +141,35 @@ def classifier_for(spec: ModelSpec) -> Estimator:
 
 
 def training_frame(rows: DataFrame) -> DataFrame:
-    """Usable labelled rows as (label double, features_raw)."""
-    return rows.select(F.col("label").cast("double").alias("label"), TEXT_COL)
+    """Usable labelled rows as (label double, features_raw), with their ``id`` if they have one."""
+    return rows.select(F.col("label").cast("double").alias("label"), TEXT_COL, *[c for c in rows.columns if c == "id"])
 
 
-def fit_featurizer(train: DataFrame, featurizer: str, embedding_tasks: int = 1) -> list[Transformer]:
+def fit_featurizer(train: DataFrame, featurizer: str, embedding_tasks: int = EMBEDDING_TASKS) -> list[Transformer]:
     """Fit the term stage and one featurizer on training rows; returns fitted stages."""
     stage = terms_stage()
     return [stage, *_fit_on_terms(stage.transform(train), featurizer, embedding_tasks)]
 
 
-def _fit_on_terms(with_terms: DataFrame, featurizer: str, embedding_tasks: int) -> list[Transformer]:
+def _fit_on_terms(
+    with_terms: DataFrame, featurizer: str, embedding_tasks: int, vocab_size: int = VOCAB_SIZE
+) -> list[Transformer]:
     if featurizer == "tfidf":
-        estimators = tfidf_estimators()
-    elif featurizer == "word2vec":
-        estimators = [embedding_estimator(embedding_tasks)]
-    else:
-        raise ValueError(f"unknown featurizer {featurizer!r}")
-    fitted: list[Transformer] = []
-    current = with_terms
-    for est in estimators:
-        model = est.fit(current)
-        fitted.append(model)
-        current = model.transform(current)
-    return fitted
+        counter, idf = tfidf_estimators(vocab_size)
+        # The vocabulary is ranked as a table, ties by term; the counter then reads one row per term in it.
+        vocab = vocabulary(with_terms, vocab_size, TEXT_COL)
+        counts = counter.fit(vocab.select(F.array("term").alias(TERMS_COL)))
+        return [counts, idf.fit(counts.transform(with_terms))]
+    if featurizer == "word2vec":
+        # Sorted, so that the vectors do not depend on how the rows were stored.
+        order = F.xxhash64(*[c for c in ("id", TEXT_COL) if c in with_terms.columns])
+        rows = with_terms.repartition(embedding_tasks, order).sortWithinPartitions(order)
+        return [embedding_estimator(embedding_tasks).fit(rows)]
+    raise ValueError(f"unknown featurizer {featurizer!r}")
 
 
 def fit_models(
-    train: DataFrame, specs: Iterable[ModelSpec], embedding_tasks: int | None = None, concurrent: bool = True
+    train: DataFrame, specs: Iterable[ModelSpec], embedding_tasks: int = EMBEDDING_TASKS, concurrent: bool = True
 ) -> dict[int, PipelineModel]:
     """Fit every spec on ``train`` (usable training rows), sharing featurizers.
 
@@ -183,18 +179,14 @@ def fit_models(
     jobs, so the cluster works on all of them at once.
     """
     specs = list(specs)
-    spark = train.sparkSession
     stage = terms_stage()
     with_terms = stage.transform(training_frame(train)).persist(StorageLevel.MEMORY_AND_DISK)
     kept: list[DataFrame] = [with_terms]
     try:
         featurizers = sorted({s.featurizer for s in specs})
-        tasks = embedding_tasks
-        if "word2vec" in featurizers and tasks is None:
-            tasks = embedding_partitions(with_terms.count(), spark.sparkContext.defaultParallelism)
 
         def featurize(featurizer: str) -> tuple[list[Transformer], DataFrame]:
-            stages = [stage, *_fit_on_terms(with_terms, featurizer, tasks or 1)]
+            stages = [stage, *_fit_on_terms(with_terms, featurizer, embedding_tasks)]
             features = PipelineModel(stages=stages[1:]).transform(with_terms).select("label", FEATURES_COL)
             return stages, features.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -220,7 +212,7 @@ def fit_with_estimator(train: DataFrame, featurizer: str, estimator: Estimator)
     are set to the usual names when it has them.
     """
     frame = training_frame(train)
-    stages = fit_featurizer(frame, featurizer, 1)
+    stages = fit_featurizer(frame, featurizer)
     for param, value in (
         ("featuresCol", FEATURES_COL),
         ("labelCol", "label"),

@@ -41,19 +41,24 @@ def holdout_scores(fitted: dict[int, PipelineModel], test: DataFrame) -> DataFra
 
 
 def compare_models(
-    spark: SparkSession, labelled: DataFrame, specs: list[models.ModelSpec], models_dir: str
+    spark: SparkSession,
+    labelled: DataFrame,
+    specs: list[models.ModelSpec],
+    models_dir: str,
+    embedding_tasks: int = models.EMBEDDING_TASKS,
 ) -> DataFrame:
     """Split, fit each spec on the training side, save, and report hold-out quality.
 
-    ``labelled`` holds (id, label, features_raw) rows; rows whose label is not
-    0 or 1 are skipped (see :func:`corpus.quarantine_bad_labels`).
+    ``labelled`` holds (id, label, features_raw) rows.  Rows without a label are
+    skipped; those with a label other than 0 or 1 go to ``<models_dir>/quarantine``.
     """
     split = corpus.with_split(corpus.usable_rows(labelled))
     train = split.where(~F.col("is_test")).select("id", "label", "features_raw")
     test = split.where(F.col("is_test")).select("id", "label", "features_raw")
-    fitted = models.fit_models(train, specs)
+    fitted = models.fit_models(train, specs, embedding_tasks)
     names = {s.model_id: s.model_name for s in specs}
     version = model_store.save_models(spark, models_dir, fitted, names)
+    _publish_quarantine(labelled, models_dir, version)
 
     scores = holdout_scores(fitted, test).persist(StorageLevel.MEMORY_AND_DISK)
     quality = metrics.quality_report(scores)
@@ -70,19 +75,33 @@ def compare_models(
     return spark.read.parquet(report_path)
 
 
-def train_and_compare_models(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
+def _publish_quarantine(labelled: DataFrame, models_dir: str, version: str) -> None:
+    invalid = corpus.quarantine_bad_labels(labelled).where(F.col("reason") == "invalid_label")
+    versioned.publish(invalid.write, "parquet", f"{models_dir}/quarantine", version)
+
+
+def train_and_compare_models(
+    spark: SparkSession,
+    tables_dir: str,
+    models_dir: str | None = None,
+    embedding_tasks: int = models.EMBEDDING_TASKS,
+) -> DataFrame:
     models_dir = models_dir or default_models_dir(spark, tables_dir)
     corpus_df = read_table(spark, tables_dir, "tweet_corpus")
-    return compare_models(spark, corpus_df, model_specs(spark, tables_dir), models_dir)
+    return compare_models(spark, corpus_df, model_specs(spark, tables_dir), models_dir, embedding_tasks)
 
 
 def train_all(
     spark: SparkSession, labelled: DataFrame, specs: list[models.ModelSpec], models_dir: str
 ) -> dict[int, PipelineModel]:
-    """Fit every spec on all usable rows of ``labelled`` (id, label, features_raw) and save them."""
+    """Fit every spec on all usable rows of ``labelled`` (id, label, features_raw) and save them.
+
+    Rows with a label other than null, 0 and 1 go to ``<models_dir>/quarantine``.
+    """
     usable = corpus.usable_rows(labelled).select("id", "label", "features_raw")
     fitted = models.fit_models(usable, specs)
-    model_store.save_models(spark, models_dir, fitted, {s.model_id: s.model_name for s in specs})
+    version = model_store.save_models(spark, models_dir, fitted, {s.model_id: s.model_name for s in specs})
+    _publish_quarantine(labelled, models_dir, version)
     return fitted
 
 
@@ -206,26 +225,26 @@ def tfidf_term_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(pdf, "model_id int, term string, idf double, weight double, intercept double")
 
 
-def word_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_embeddings(
+    spark: SparkSession, tables_dir: str, embedding_tasks: int = models.EMBEDDING_TASKS
+) -> DataFrame:
     """Skip-gram vectors for every term seen at least 5 times in the corpus."""
     rows = read_table(spark, tables_dir, "tweet_corpus")
-    stages = models.fit_featurizer(rows.select(models.TEXT_COL), "word2vec", _w2v_tasks(rows))
+    stages = models.fit_featurizer(rows.select("id", models.TEXT_COL), "word2vec", embedding_tasks)
     w2v = stages[-1]
     return w2v.getVectors().select("word", models.vector_to_array("vector").alias("vector"))
 
 
-def document_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def document_embeddings(
+    spark: SparkSession, tables_dir: str, embedding_tasks: int = models.EMBEDDING_TASKS
+) -> DataFrame:
     """Each corpus row's mean word vector (unknown terms count in the divisor)."""
     rows = read_table(spark, tables_dir, "tweet_corpus")
-    stages = models.fit_featurizer(rows.select(models.TEXT_COL), "word2vec", _w2v_tasks(rows))
+    stages = models.fit_featurizer(rows.select("id", models.TEXT_COL), "word2vec", embedding_tasks)
     embedded = PipelineModel(stages=stages).transform(rows)
     return embedded.select("id", models.vector_to_array(models.FEATURES_COL).alias("vector"))
 
 
-def _w2v_tasks(rows: DataFrame) -> int:
-    return models.embedding_partitions(rows.count(), rows.sparkSession.sparkContext.defaultParallelism)
-
-
 def fit_tfidf_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model 1 fitted on the training rows, scored on the hold-out rows."""
     return fit_one_model(spark, tables_dir, 1)

@@ -20,7 +20,7 @@ def separable(spark):
 
 @pytest.fixture(scope="module")
 def fitted(separable):
-    return models.fit_models(separable, models.DEFAULT_SPECS, embedding_tasks=1)
+    return models.fit_models(separable, models.DEFAULT_SPECS)
 
 
 def test_all_four_models_learn_a_separable_corpus(fitted, separable):
@@ -108,3 +108,20 @@ def test_predict_keeps_every_input_column(spark, fitted, scratch):
     assert out.first().prediction == 1.0
     with pytest.raises(ValueError):
         training.predict(spark, df, 5, scratch)
+
+
+def test_saved_vocabulary_breaks_ties_by_term(spark):
+    df = spark.createDataFrame([(1, "zeta beta beta"), (2, "gamma alpha")], "id long, features_raw string")
+    with_terms = models.terms_stage().transform(df)
+    counts, _ = models._fit_on_terms(with_terms, "tfidf", 1, vocab_size=2)
+    assert set(counts.vocabulary) == {"beta", "alpha"}
+
+
+def test_training_quarantines_invalid_labels(spark, separable, scratch):
+    from sentiloom.plans import training
+    from sentiloom.sources import versioned
+
+    odd = spark.createDataFrame([(900, 7, "x"), (901, None, "y")], separable.schema)
+    training.train_all(spark, separable.union(odd), list(models.DEFAULT_SPECS[:1]), scratch)
+    rows = spark.read.parquet(versioned.latest(spark, f"{scratch}/quarantine")).collect()
+    assert [(r.id, r.label, r.reason) for r in rows] == [(900, 7, "invalid_label")]
