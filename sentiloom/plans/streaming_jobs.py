@@ -208,8 +208,8 @@ def stream_running_top_words(
             if prev_path
             else spark.createDataFrame([], WORD_COUNT_SCHEMA)
         )
-        changed = batch.select("word", "n")
-        pool = changed.unionByName(prev.join(changed, "word", "left_anti"))
+        # The larger count of a word is its latest, so the batch is read once.
+        pool = batch.select("word", "n").unionByName(prev).groupBy("word").agg(F.max("n").alias("n"))
         top = words.rank_top(pool, k)
         versioned.publish(top.write, "parquet", tops, versioned.new_version(batch_id))
 

@@ -8,7 +8,7 @@ from sentiloom.sources.tables import read_table
 
 
 def test_feed_in_part_files_is_read_whole(spark, small_dir, scratch):
-    feed = read_table(spark, small_dir, "tweet_stream", spread_out=False)
+    feed = read_table(spark, small_dir, "tweet_stream")
     feed.repartition(3).write.parquet(f"{scratch}/tweet_stream.parquet")
     assert streaming_jobs.stream_lines_to_csv(spark, scratch).count() == feed.count()
     counts = streaming_jobs.stream_running_word_count(spark, scratch)
