@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiloom.llm import binary_fuse
+from sentiloom.llm.joins import row_name, without_rows
 from sentiloom.session import cut_lineage
 
 #: White space that does not count when texts are compared.
@@ -26,11 +27,11 @@ _IDENTITY = ["digest", "n_bytes", "sha"]
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """Per row: ``row`` (its number), ``doc_id``, length, and the digests of the text without white space."""
+    """Per row: ``row`` (its name), ``doc_id``, length, and the digests of the text without white space."""
     text = F.coalesce(F.col("text"), F.lit(""))
     bare = F.translate(text, IGNORED, "")
     return docs.select(
-        F.monotonically_increasing_id().alias("row"),
+        row_name(docs).alias("row"),
         "doc_id",
         F.length(text).alias("chars"),
         F.xxhash64(bare).alias("digest"),
@@ -101,8 +102,8 @@ def verdicts(docs: DataFrame) -> DataFrame:
 
     The table is taken as two deliveries, the first of which forms the snapshot.  Texts are equal when
     the same without white space; null counts as empty.  Of equal texts the longest stays,
-    then the one with the smallest ``doc_id``; of rows equal in both, the first.  ``row`` numbers the rows in
-    reading order.  An empty table gives no rows; other columns are not read.
+    then the one with the smallest ``doc_id``; of rows equal in both, any one.  ``row`` names the rows
+    (see :func:`joins.row_name`).  An empty table gives no rows; other columns are not read.
     """
     prints = cut_lineage(fingerprints(docs))
     first_delivery = F.pmod(F.xxhash64("doc_id", "row"), F.lit(2)) == 0
@@ -120,9 +121,5 @@ def verdicts(docs: DataFrame) -> DataFrame:
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that :func:`verdicts` drops, columns unchanged.
-
-    ``docs`` must read in the same order each time, as a stored table does.
-    """
-    dropped = verdicts(docs).where(~F.col("kept")).select(F.col("row").alias("_row"))
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(dropped, "_row", "left_anti").drop("_row")
+    """``docs`` without the rows that :func:`verdicts` drops, columns unchanged."""
+    return without_rows(docs, verdicts(docs).where(~F.col("kept")))

@@ -187,27 +187,24 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets the language ``und``, score 0 and is not accepted; neither is
     one that scores lower than nearly all texts of known languages.  Repeated rows give repeated results.
     """
-    return _with_prediction(docs.select("doc_id", "text"), model).drop("text")
-
-
-def _with_prediction(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
         for batch in text_slices(batches):
-            texts = texts_of(batch)
-            scores = known.scores(texts)
-            lettered = np.array([has_letters(t) for t in texts])
-            best = np.where(lettered, scores.max(axis=1), 0.0)
-            names = [known.languages[i] if ok else UNKNOWN for i, ok in zip(scores.argmax(axis=1), lettered)]
-            added = [pa.array(names), pa.array(best), pa.array(lettered & (best >= known.least_score))]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, *added], names=[*batch.schema.names, "lang_pred", "score", "accepted"]
-            )
+            columns = [batch.column("doc_id").cast(pa.int64()), *map(pa.array, _judged(shared.value, texts_of(batch)))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score", "accepted"])
+
+    schema = "doc_id long, lang_pred string, score double, accepted boolean"
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{fields}, lang_pred string, score double, accepted boolean")
+
+def _judged(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, score and acceptance of each text."""
+    scores = model.scores(texts)
+    lettered = np.array([has_letters(t) for t in texts])
+    best = np.where(lettered, scores.max(axis=1), 0.0)
+    names = [model.languages[i] if ok else UNKNOWN for i, ok in zip(scores.argmax(axis=1), lettered)]
+    return names, best, lettered & (best >= model.least_score)
 
 
 def for_learning() -> Column:
@@ -217,4 +214,11 @@ def for_learning() -> Column:
 
 def keep_known(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose language is recognised, columns unchanged."""
-    return _with_prediction(docs, learn(docs.where(for_learning()))).where("accepted").select(*docs.columns)
+    shared = docs.sparkSession.sparkContext.broadcast(learn(docs.where(for_learning())))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            _, _, accepted = _judged(shared.value, texts_of(batch))
+            yield batch.filter(pa.array(accepted))
+
+    return docs.mapInArrow(run, docs.schema)

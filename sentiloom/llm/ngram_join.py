@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sentiloom.llm.arrow_batches import sorted_groups, text_slices, texts_of
 from sentiloom.llm.components import connected_components
-from sentiloom.llm.joins import broadcast_if_small
+from sentiloom.llm.joins import ROW_NAME, broadcast_if_small, row_name, without_rows
 from sentiloom.llm.span_hash import FOLDED_VALUES, hash_spans, mix
 from sentiloom.session import cut_lineage
 
@@ -90,7 +90,7 @@ def bitmap(shingles: np.ndarray) -> bytes:
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
-    """Per row: its number, doc_id, set size, the set's key and its bitmap."""
+    """Per row: its name, doc_id, set size, the set's key and its bitmap."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -106,7 +106,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
                 names=["row", "doc_id", "n", "key", "bits"],
             )
 
-    return docs.mapInArrow(run, "row long, doc_id long, n long, key long, bits binary")
+    return docs.mapInArrow(run, f"row {ROW_NAME}, doc_id long, n long, key long, bits binary")
 
 
 def _frequencies(docs: DataFrame) -> Broadcast:
@@ -313,9 +313,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     A null text, like one without words, has no shingles and links with nothing.  Repeated rows
     link with each other.  A row without ``doc_id`` names a group only if no member has one.  ``row``
-    numbers the rows in reading order, which must be the same each time, as for a stored table.  Other columns are not read.
+    names the rows (see :func:`joins.row_name`).  Other columns are not read.
     """
-    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    docs = docs.select(row_name(docs).alias("row"), "doc_id", "text")
     profiles = cut_lineage(_profiles(docs))
     signatures = profiles.where("n > 0").select("key", "n", "bits").dropDuplicates(["key"])
     tiles = _blocks(cut_lineage(_tiles(docs, _frequencies(docs))))
@@ -352,10 +352,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group, the one with the smallest doc_id; columns unchanged.
 
-    Rows without words stay.  ``docs`` must read in the same order each time, as a stored table does.
+    Rows without words stay.
     """
     grouped = near_duplicate_groups(docs).where(F.col("group").isNotNull())
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     stays = grouped.groupBy("group").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    dropped = grouped.join(stays, "group").where(F.col("row") != F.col("first.row")).select(F.col("row").alias("_row"))
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(dropped, "_row", "left_anti").drop("_row")
+    dropped = grouped.join(stays, "group").where(F.col("row") != F.col("first.row"))
+    return without_rows(docs, dropped)

@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sentiloom.llm import bpe, embedding_dedup, exact_dedup, html_text, language, ngram_join, packing, records, secret_scan
 from sentiloom.llm import sharding
+from sentiloom.llm.joins import row_name
 from sentiloom.llm.tokenization import tokenizer_file
 
 WORDS = "the of und der les une casa gato running über été a I 12 x_y".split()
@@ -146,3 +148,40 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     assert exact_dedup.verdicts(none).count() == sharding.place(none).count() == 0
     assert ngram_join.near_duplicate_groups(none).count() == 0
+
+
+def test_stages_keep_odd_tables_whole(spark, scratch):
+    """Null ids, repeated rows and extra columns named like the stages' own pass through every stage."""
+    draw = random.Random(8)
+    kinds = {"en": "the and thing with other from that this", "de": "der und nicht schön ich aber auch das"}
+    texts = [(" ".join(draw.choices(w.split(), k=30)), lang) for lang, w in kinds.items() for _ in range(40)]
+    # A made-up password.
+    texts += [(texts[0][0] + " password=abcd1234", "en")] + texts[:5] * 3 + [(None, None), ("", "en"), ("12 34", None)]
+    rows = [(i if i % 7 else None, t, lang, "x", i, i / 2, i, "k", True) for i, (t, lang) in enumerate(texts)]
+    extra = "row string, _row int, score double, n long, key string, accepted boolean"
+    made = spark.createDataFrame(rows + rows[3:6], f"doc_id long, text string, lang string, {extra}")
+    made.repartition(3).write.parquet(f"{scratch}/documents.parquet")
+    docs, counts = spark.read.parquet(f"{scratch}/documents.parquet"), [len(rows) + 3]
+    for step, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        for table in (docs.limit(0), docs):
+            kept = stage(spark, table, scratch)
+            assert kept.columns == docs.columns
+            assert table is docs or kept.count() == 0
+        kept.write.parquet(f"{scratch}/{step}")
+        docs = spark.read.parquet(f"{scratch}/{step}")
+        counts.append(docs.count())
+    # Three texts have no letters; of 81 others one is a near copy of the first, by its password alone.
+    assert counts == [102, 99, 81, 80, 80]
+    assert docs.where("text like '%abcd1234%'").count() == 0
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, scratch).select("doc_id").distinct().count() > 1
+
+
+def test_rows_keep_their_names_when_splits_change(spark, scratch):
+    spark.range(5000).selectExpr("id as doc_id", "repeat(cast(id as string), 9) as text").repartition(2).write.parquet(f"{scratch}/t")
+    names, before = [], spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("128m", "8k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        table = spark.read.parquet(f"{scratch}/t")
+        names.append({r.doc_id: tuple(r.row) for r in table.select("doc_id", row_name(table).alias("row")).collect()})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert names[0] == names[1] and len(set(names[0].values())) == 5000
