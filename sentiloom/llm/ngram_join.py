@@ -180,7 +180,10 @@ def _tiles(docs: DataFrame, frequencies: Broadcast) -> DataFrame:
 def _blocks(tiles: DataFrame) -> DataFrame:
     """Tiles cut into pairs of blocks: ``part`` names the pair, ``side`` the block in it (0 for both)."""
     sizes = tiles.groupBy("tile").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("blocks"))
-    placed = tiles.join(sizes, "tile").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
+    # Few tiles have several blocks, so the members of a large one need not meet in one task to learn their number.
+    several = broadcast_if_small(cut_lineage(sizes.where("blocks > 1")))
+    placed = tiles.join(several, "tile", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
     paired = placed.select("tile", "key", "block", other)
     low, high = F.least("block", "other"), F.greatest("block", "other")
