@@ -6,11 +6,15 @@ from the sink.  Run again on the same ``out_dir``, a job resumes from its
 checkpoint and processes only what is new; without one, a run takes a fresh
 folder under the session's checkpoint folder.  ``available_now=True`` (the default
 here) processes everything available and stops; pass ``False`` to keep a job
-running on a processing-time trigger.
+running on a processing-time trigger.  ``max_files_per_trigger`` bounds a micro-batch, so
+that a long backlog is worked off in steps and a failure repeats one step only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,8 +74,8 @@ def _dirs(spark: SparkSession, name: str, tables_dir: str, out_dir: str | None)
     return f"{base}/output", f"{base}/checkpoint"
 
 
-def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table_stream(spark, tables_dir, "tweet_stream")
+def _feed(spark: SparkSession, tables_dir: str, max_files: int | None) -> DataFrame:
+    return read_table_stream(spark, tables_dir, "tweet_stream", max_files_per_trigger=max_files)
 
 
 def _run_changes(
@@ -101,13 +105,27 @@ def score_stream_all_models(
     out_dir: str | None = None,
     models_dir: str | None = None,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Score every feed line with the four saved models into CSV, one folder per model_id."""
     models, _ = training.ensure_models(spark, tables_dir, models_dir)
-    out, ckpt = _dirs(spark, "score_all", tables_dir, out_dir)
-    scored = scoring.scored_feed(_feed(spark, tables_dir), models)
-    run_to_end(_csv_stream(scored, out, ckpt, available_now, "model_id"))
-    return read_scored(spark, out)
+    out_dir = out_dir or fresh_run_dir(spark, "streams/score_all", tables_dir)
+    return score_lines(_feed(spark, tables_dir, max_files_per_trigger), models, out_dir, available_now)
+
+
+def score_lines(
+    lines: DataFrame, models: Mapping[int, PipelineModel], out_dir: str, available_now: bool = True
+) -> DataFrame:
+    """Score any stream with a ``features_raw`` column into CSV under ``out_dir``, one folder per model_id.
+
+    ``line_id`` is null where the stream has none.
+    """
+    if "line_id" not in lines.columns:
+        lines = lines.withColumn("line_id", F.lit(None).cast("long"))
+    out = f"{out_dir}/output"
+    scored = scoring.scored_feed(lines, models)
+    run_to_end(_csv_stream(scored, out, f"{out_dir}/checkpoint", available_now, "model_id"))
+    return read_scored(lines.sparkSession, out)
 
 
 def read_scored(spark: SparkSession, out: str) -> DataFrame:
@@ -125,12 +143,13 @@ def score_stream_one_model(
     out_dir: str | None = None,
     models_dir: str | None = None,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Score every feed line with one saved model into CSV with its own checkpoint."""
     training.check_model_id(model_id)
     models, _ = training.ensure_models(spark, tables_dir, models_dir)
     out, ckpt = _dirs(spark, f"score_model{model_id}", tables_dir, out_dir)
-    scored = scoring.scored_feed_one(_feed(spark, tables_dir), models[model_id])
+    scored = scoring.scored_feed_one(_feed(spark, tables_dir, max_files_per_trigger), models[model_id])
     run_to_end(_csv_stream(scored, out, ckpt, available_now))
     schema = T.StructType([f for f in SCORED_SCHEMA.fields if f.name != "model_id"])
     return csv_reader(spark, schema).csv(out)
@@ -140,11 +159,15 @@ WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.Struc
 
 
 def stream_running_word_count(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, available_now: bool = True
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running word counts of the feed since the start, most frequent first."""
     out, ckpt = _dirs(spark, "word_count", tables_dir, out_dir)
-    counts = words.word_counts(_feed(spark, tables_dir))
+    counts = words.word_counts(_feed(spark, tables_dir, max_files_per_trigger))
     _run_changes(counts, out, ckpt, available_now, ["word"], WORD_COUNT_SCHEMA)
     return running_word_counts(spark, out)
 
@@ -160,6 +183,7 @@ def word_count_snapshots(
     out_dir: str | None = None,
     available_now: bool = True,
     view_name: str = "feed_word_counts",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running word counts exported as one CSV file per snapshot (every 30 s of
     processing time when running continuously); each complete snapshot replaces
@@ -174,7 +198,7 @@ def word_count_snapshots(
         versioned.publish(single_file, "csv", snapshots, versioned.new_version(batch_id))
         latest_snapshot(spark, snapshots).createOrReplaceTempView(view_name)
 
-    counts = words.word_counts(_feed(spark, tables_dir))
+    counts = words.word_counts(_feed(spark, tables_dir, max_files_per_trigger))
     _run_changes(counts, updates, ckpt, available_now, ["word"], WORD_COUNT_SCHEMA, snapshot)
     snap = latest_snapshot(spark, snapshots)
     snap.createOrReplaceTempView(view_name)
@@ -189,7 +213,12 @@ def latest_snapshot(spark: SparkSession, snapshots: str) -> DataFrame:
 
 
 def stream_running_top_words(
-    spark: SparkSession, tables_dir: str, k: int = 20, out_dir: str | None = None, available_now: bool = True
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 20,
+    out_dir: str | None = None,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The k most frequent feed words, republished after each micro-batch.
 
@@ -213,7 +242,7 @@ def stream_running_top_words(
         top = words.rank_top(pool, k)
         versioned.publish(top.write, "parquet", tops, versioned.new_version(batch_id))
 
-    counts = words.word_counts(_feed(spark, tables_dir))
+    counts = words.word_counts(_feed(spark, tables_dir, max_files_per_trigger))
     writer = counts.writeStream.outputMode("update").foreachBatch(publish_top)
     run_to_end(start(writer, ckpt, available_now, "30 seconds"))
     path = versioned.latest(spark, tops)
@@ -221,11 +250,15 @@ def stream_running_top_words(
 
 
 def stream_lines_to_csv(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, available_now: bool = True
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append every feed line to checkpointed CSV files that read back exactly."""
     out, ckpt = _dirs(spark, "lines_csv", tables_dir, out_dir)
-    run_to_end(_csv_stream(_feed(spark, tables_dir), out, ckpt, available_now))
+    run_to_end(_csv_stream(_feed(spark, tables_dir, max_files_per_trigger), out, ckpt, available_now))
     return csv_reader(spark, TWEET_STREAM).csv(out)
 
 
@@ -239,11 +272,15 @@ WINDOW_COUNT_SCHEMA = T.StructType(
 
 
 def stream_window_line_counts(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, available_now: bool = True
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Feed lines per hour of posting time, late lines included (state is kept)."""
     out, ckpt = _dirs(spark, "window_counts", tables_dir, out_dir)
-    counts = windows.hourly_line_counts(_feed(spark, tables_dir))
+    counts = windows.hourly_line_counts(_feed(spark, tables_dir, max_files_per_trigger))
     _run_changes(counts, out, ckpt, available_now, ["window_start"], WINDOW_COUNT_SCHEMA)
     return running.current(spark, out, ["window_start"], WINDOW_COUNT_SCHEMA)
 
@@ -254,12 +291,13 @@ def stream_window_counts_with_watermark(
     lateness: str = "1 hour",
     out_dir: str | None = None,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Hourly line counts closed once the watermark (latest posting time seen minus
     ``lateness``) passes the hour's end; lines later than that are dropped and
     each closed hour is appended once, so state stays bounded."""
     out, ckpt = _dirs(spark, "window_counts_watermark", tables_dir, out_dir)
-    counts = windows.hourly_counts_with_watermark(_feed(spark, tables_dir), lateness)
+    counts = windows.hourly_counts_with_watermark(_feed(spark, tables_dir, max_files_per_trigger), lateness)
     writer = counts.writeStream.outputMode("append").format("parquet")
     run_to_end(start(writer, ckpt, available_now, path=out))
     return spark.read.schema(WINDOW_COUNT_SCHEMA).parquet(out)
@@ -271,11 +309,12 @@ def stream_window_sentiment(
     out_dir: str | None = None,
     models_dir: str | None = None,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per hour of posting time and model: lines, lines scored positive, share."""
     models, _ = training.ensure_models(spark, tables_dir, models_dir)
     out, ckpt = _dirs(spark, "window_sentiment", tables_dir, out_dir)
-    feed = _feed(spark, tables_dir).where(F.col("posted_at").isNotNull())
+    feed = _feed(spark, tables_dir, max_files_per_trigger).where(F.col("posted_at").isNotNull())
     scored = scoring.predictions_long(feed, models, ["posted_at"])
     schema = T.StructType(
         [
@@ -303,11 +342,12 @@ def stream_positive_share(
     out_dir: str | None = None,
     models_dir: str | None = None,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per model: feed lines so far, lines scored positive, and their share."""
     models, _ = training.ensure_models(spark, tables_dir, models_dir)
     out, ckpt = _dirs(spark, "positive_share", tables_dir, out_dir)
-    scored = scoring.predictions_long(_feed(spark, tables_dir), models, [])
+    scored = scoring.predictions_long(_feed(spark, tables_dir, max_files_per_trigger), models, [])
     counts = scored.groupBy("model_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("prediction") == 1.0).alias("n_positive")
     )
@@ -329,11 +369,12 @@ def stream_model_agreement(
     out_dir: str | None = None,
     models_dir: str | None = None,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Feed lines by how many of the models call them positive (0 to all)."""
     models, _ = training.ensure_models(spark, tables_dir, models_dir)
     out, ckpt = _dirs(spark, "model_agreement", tables_dir, out_dir)
-    wide = scoring.predictions_wide(_feed(spark, tables_dir), models)
+    wide = scoring.predictions_wide(_feed(spark, tables_dir, max_files_per_trigger), models)
     k = sum((F.col(f"prediction_{m}") == 1.0).cast("int") for m in sorted(models))
     counts = wide.groupBy(k.alias("n_positive_models")).agg(F.count(F.lit(1)).alias("n_lines"))
     schema = T.StructType(
@@ -348,7 +389,11 @@ def stream_model_agreement(
 
 
 def stream_dedup_replays(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, available_now: bool = True
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Pass each line offset once: lines re-sent after a reconnect are dropped.
 
@@ -357,14 +402,18 @@ def stream_dedup_replays(
     line re-sent many times reaches its state task once per read task.
     """
     out, ckpt = _dirs(spark, "dedup", tables_dir, out_dir)
-    deduped = dedup.drop_replays(_feed(spark, tables_dir), "line_id")
+    deduped = dedup.drop_replays(_feed(spark, tables_dir, max_files_per_trigger), "line_id")
     writer = deduped.writeStream.outputMode("append").format("parquet")
     run_to_end(start(writer, ckpt, available_now, path=out))
     return spark.read.schema(TWEET_STREAM).parquet(out)
 
 
 def stream_unknown_term_share(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, available_now: bool = True
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """How much of the feed's term use the TF-IDF vocabulary never saw in training.
 
@@ -375,7 +424,7 @@ def stream_unknown_term_share(
     out, ckpt = _dirs(spark, "unknown_terms", tables_dir, out_dir)
     vocab = features.vocabulary(corpus.train_rows(read_table(spark, tables_dir, "tweet_corpus")))
     known = vocab.select("term", F.lit(True).alias("known"))
-    occ = _feed(spark, tables_dir).select(F.explode(terms("features_raw")).alias("term"))
+    occ = _feed(spark, tables_dir, max_files_per_trigger).select(F.explode(terms("features_raw")).alias("term"))
     tagged = occ.join(F.broadcast(known), "term", "left")
     counts = tagged.groupBy(F.when(F.col("known").isNull(), F.col("term")).alias("unknown_term")).agg(
         F.count(F.lit(1)).alias("n")
@@ -425,13 +474,16 @@ def run_scoring_job(
     models_dir: str | None = None,
     out_dir: str | None = None,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Make sure the four models exist (training, evaluating and saving them if
-    any is missing), then score the feed with all four until the query stops."""
-    models, _ = training.ensure_models(spark, tables_dir, models_dir)
-    out, ckpt = _dirs(spark, "scoring_job", tables_dir, out_dir)
-    scored = scoring.scored_feed(_feed(spark, tables_dir), models)
-    query = _csv_stream(scored, out, ckpt, available_now, "model_id")
-    run_to_end(query)
-    return read_scored(spark, out)
+    any is missing), then score the feed with all four until the query stops.
 
+    ``lines``, any stream with a ``features_raw`` column, takes the place of the feed table.
+    """
+    models, _ = training.ensure_models(spark, tables_dir, models_dir)
+    if lines is None:
+        lines = _feed(spark, tables_dir, max_files_per_trigger)
+    out_dir = out_dir or fresh_run_dir(spark, "streams/scoring_job", tables_dir)
+    return score_lines(lines, models, out_dir, available_now)

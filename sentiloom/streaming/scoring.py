@@ -24,7 +24,6 @@ from sentiloom.operators.models import (
     PROB_COL,
     RAW_COL,
     margin,
-    with_placeholder_label,
 )
 
 
@@ -97,7 +96,3 @@ def scored_feed_one(stream: DataFrame, model: PipelineModel) -> DataFrame:
     keep = ["line_id", "features_raw"] + (["label"] if "label" in stream.columns else [])
     out = model.transform(stream).select(*keep, PREDICTION_COL)
     return out.withColumn("scored_at", F.current_timestamp())
-
-
-def with_label(stream: DataFrame) -> DataFrame:
-    return with_placeholder_label(stream)

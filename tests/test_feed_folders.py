@@ -11,7 +11,9 @@ def test_feed_in_part_files_is_read_whole(spark, small_dir, scratch):
     feed = read_table(spark, small_dir, "tweet_stream")
     feed.repartition(3).write.parquet(f"{scratch}/tweet_stream.parquet")
     assert streaming_jobs.stream_lines_to_csv(spark, scratch).count() == feed.count()
-    counts = streaming_jobs.stream_running_word_count(spark, scratch)
+    # One file a micro-batch, so the counts run over three.
+    counts = streaming_jobs.stream_running_word_count(spark, scratch, f"{scratch}/out", max_files_per_trigger=1)
+    assert spark.read.parquet(f"{scratch}/out/output/changes").select("batch").distinct().count() >= 3
     expected = streaming_jobs.stream_running_word_count(spark, small_dir)
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, expected.collect()))
 
