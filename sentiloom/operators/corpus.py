@@ -41,16 +41,6 @@ def with_split(df: DataFrame, id_col: str = "id", seed: int = SPLIT_SEED) -> Dat
     return df.withColumn("bucket", holdout_bucket(id_col, seed)).withColumn("is_test", F.col("bucket") >= 90)
 
 
-def random_holdout(df: DataFrame, seed: int = SPLIT_SEED, test_share: float = 0.1) -> tuple[DataFrame, DataFrame]:
-    """(train, test) for rows without a key: Spark's seeded random split.
-
-    The sides depend on the input's partitioning; keyed rows should use
-    :func:`with_split`, which does not.
-    """
-    train, test = df.randomSplit([1.0 - test_share, test_share], seed)
-    return train, test
-
-
 def holdout_split(df: DataFrame) -> DataFrame:
     return with_split(usable_rows(df)).select("id", "label", "features_raw", "bucket", "is_test")
 

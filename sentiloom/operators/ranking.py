@@ -196,19 +196,3 @@ def blocked_running(
         else:
             out = out.withColumn(name, F.greatest(F.col(f"_off{name}"), run))
     return out.drop("_block", *[f"_off{name}" for name in specs])
-
-
-def blocked_running_sum(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_col: str,
-    value_col: str,
-    out_col: str,
-    block_size: int = 8192,
-    inclusive: bool = False,
-    fan_out: int = 4096,
-) -> DataFrame:
-    """Running sum of ``value_col`` per group along an integer ``order_col`` (see :func:`blocked_running`)."""
-    return blocked_running(
-        df, group_cols, order_col, {out_col: ("sum", value_col)}, block_size, inclusive, fan_out=fan_out
-    )

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sentiloom.operators.ranking import blocked_running, blocked_running_sum, global_rank, running_totals
+from sentiloom.operators.ranking import blocked_running, global_rank, running_totals
 
 
 def test_global_rank_matches_a_sort(spark):
@@ -32,11 +32,11 @@ def test_running_totals_match_brute_force(spark):
 def test_blocked_running_sum(spark, fan_out):
     rows = [("a", i, i % 3) for i in range(1, 50)] + [("b", i, 1) for i in range(1, 10)]
     df = spark.createDataFrame(rows, "f string, line int, v int")
-    got = blocked_running_sum(df, ["f"], "line", "v", "before", block_size=4, fan_out=fan_out).collect()
+    got = blocked_running(df, ["f"], "line", {"before": ("sum", "v")}, block_size=4, fan_out=fan_out).collect()
     for r in got:
         assert r.before == sum(v for f, line, v in rows if f == r.f and line < r.line)
-    inc = blocked_running_sum(
-        df, ["f"], "line", "v", "upto", block_size=4, inclusive=True, fan_out=fan_out
+    inc = blocked_running(
+        df, ["f"], "line", {"upto": ("sum", "v")}, block_size=4, inclusive=True, fan_out=fan_out
     ).collect()
     for r in inc:
         assert r.upto == sum(v for f, line, v in rows if f == r.f and line <= r.line)
