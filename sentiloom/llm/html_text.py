@@ -2,8 +2,8 @@
 
 Markup is stripped so that each block element gives one line.  Lines of menus, adverts and
 other page furniture, and text inside links, weigh nothing.  The weights are summed over
-a sliding window of lines: where the sum surges the article begins, where it dives it ends, and the
-text between is kept.  In pages that mark their article, only its lines have weight.
+a sliding window of lines: where the sum surges the article begins, where it dives to nothing it ends,
+and the text between is kept.  In pages that mark their article, only its lines have weight.
 """
 
 from __future__ import annotations
@@ -52,16 +52,15 @@ HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|disp
 
 
 class PageLines:
-    """The lines of a page, each with its weight, the article it stands in and its element."""
+    """The lines of a page, each with its weight and the article it stands in."""
 
     def __init__(self, page: str):
-        self.lines: list[tuple[str, int, int, str]] = []
+        self.lines: list[tuple[str, int, int]] = []
         self.articles = 0
         # Open elements: (name, furniture, number of the article or 0).
         self.stack: list[tuple[str, bool, int]] = [("", False, 0)]
         self.parts: list[str] = []
         self.linked = self.in_link = 0
-        self.block = ""
         at = 0
         for m in MARKUP.finditer(page):
             if m.start() > at:
@@ -87,7 +86,7 @@ class PageLines:
     def end_line(self) -> None:
         line = " ".join("".join(self.parts).split())
         if line:
-            self.lines.append((line, max(0, len(line) - self.linked), self.stack[-1][2], self.block))
+            self.lines.append((line, max(0, len(line) - self.linked), self.stack[-1][2]))
         self.parts, self.linked = [], 0
 
     def open(self, name: str, attributes: str) -> None:
@@ -98,7 +97,7 @@ class PageLines:
         block = name not in INLINE and name != "br"
         if block:
             self.end_line()
-            self.in_link, self.block = 0, name
+            self.in_link = 0
             if name == "body":
                 self.stack = self.stack[:1]
             elif self.stack[-1][0] in ("p", "li") and (name == self.stack[-1][0] or self.stack[-1][0] == "p"):
@@ -126,7 +125,6 @@ class PageLines:
             self.in_link = 0
         if name not in INLINE:
             self.end_line()
-            self.block = ""
         # An end tag without a start tag is passed over, as is one beyond the innermost 64 elements.
         for depth in range(len(self.stack) - 1, max(0, len(self.stack) - 65), -1):
             if self.stack[depth][0] == name:
@@ -134,49 +132,43 @@ class PageLines:
                 return
 
 
-def text_between(weights: list[int], least: int) -> list[tuple[int, int]]:
-    """Line ranges from each surge of the window sums above ``least`` to the next dive."""
+def text_between(weights: list[int], surge: int) -> list[tuple[int, int]]:
+    """Line ranges from each surge of the window sums above ``surge`` to the next dive to zero."""
     total = [0, *accumulate(weights)]
     ranges: list[tuple[int, int]] = []
+    inside = False
     for start in range(len(weights)):
         end = min(start + WINDOW, len(weights))
-        if total[end] - total[start] > least:
-            while start < end and not weights[start]:
+        before, inside = inside, total[end] - total[start] > (0 if inside else surge)
+        if not inside:
+            continue
+        while not weights[end - 1]:
+            end -= 1
+        if before:
+            ranges[-1] = (ranges[-1][0], max(end, ranges[-1][1]))
+        else:
+            while not weights[start]:
                 start += 1
-            while end > start and not weights[end - 1]:
-                end -= 1
-            if ranges and start <= ranges[-1][1]:
-                ranges[-1] = (ranges[-1][0], max(end, ranges[-1][1]))
-            else:
-                ranges.append((start, end))
+            ranges.append((start, end))
     return ranges
 
 
-def without_tail(lines: list[tuple[str, int, int, str]], start: int, end: int) -> tuple[int, int]:
-    """The range without the short lines after its last paragraph."""
-    while end - start > 1 and lines[end - 1][1] < SURGE // 2 and lines[end - 1][3] != "p":
-        end -= 1
-    return start, end
-
-
 def main_text(page: str) -> str:
     """The article's text, its blocks joined by one space; empty if there is none."""
     found = PageLines(page)
     by_article: dict[int, int] = {}
-    for _, weight, article, _ in found.lines:
+    for _, weight, article in found.lines:
         by_article[article] = by_article.get(article, 0) + weight
     marked = {a: w for a, w in by_article.items() if a and w}
     if marked:
         # A marked article is kept whole: link lines and far-apart paragraphs count too.
         best = max(marked, key=marked.get)
-        lines = [line for line, _, article, _ in found.lines if article == best]
+        lines = [line for line, _, article in found.lines if article == best]
         ranges = text_between([len(line) for line in lines], 0)
     else:
-        lines = [line for line, _, _, _ in found.lines]
-        weights = [weight for _, weight, _, _ in found.lines]
+        lines = [line for line, _, _ in found.lines]
+        weights = [weight for _, weight, _ in found.lines]
         ranges = text_between(weights, SURGE) or text_between(weights, 0)
-        sums = [sum(weights[a:b]) for a, b in ranges]
-        ranges = [without_tail(found.lines, *r) for r, s in zip(ranges, sums) if 4 * s >= max(sums)]
     return " ".join(line for a, b in ranges for line in lines[a:b])
 
 

@@ -135,6 +135,15 @@ def test_main_text_of_pages():
     assert html_text.main_text("") == ""
 
 
+def test_unmarked_pages_keep_short_lines():
+    long, items = "word " * 40, [f"short item {i:04d}" for i in range(10)]
+    listed = "".join(f"<li>{i}</li>" for i in items)
+    links = "<p><a href=x>elsewhere</a></p>" * 4
+    closing = "closing words " * 7
+    page = f"<div><p>{long}</p><ul>{listed}</ul><p>{long * 9}</p><div>The end</div>{links}<p>{closing}</p></div>"
+    assert html_text.main_text(page).split() == f"{long} {' '.join(items)} {long * 9} The end {closing}".split()
+
+
 def test_languages_are_told_apart():
     draw = random.Random(1)
     kinds = {"en": "the and thing with other", "de": "der und nicht schön ich"}
