@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -38,6 +39,25 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE = frozenset("head nav footer aside form menu dialog".split())
 ARTICLE = frozenset("article main".split())
+#: Elements that the start tag of another closes, unless a list or other section (or a table) was opened inside them.
+_CELLS = ("td", "th")
+_ROWS = (*_CELLS, "tr", "caption", "colgroup")
+_ROW_GROUPS = (*_ROWS, "thead", "tbody", "tfoot")
+IMPLIED_ENDS = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "option": ("option",),
+    "optgroup": ("option", "optgroup"),
+    "td": _CELLS,
+    "th": _CELLS,
+    "tr": _ROWS,
+    "thead": _ROW_GROUPS,
+    "tbody": _ROW_GROUPS,
+    "tfoot": _ROW_GROUPS,
+}
+#: Elements in which a list item may still be closed from within.
+PASSED = INLINE | frozenset("address dd div dt li optgroup option p".split())
 #: Class, id and role words of page furniture.
 LABELS = re.compile(
     r"(?:^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|"
@@ -59,6 +79,8 @@ class PageLines:
         self.articles = 0
         # Open elements: (name, furniture, number of the article or 0).
         self.stack: list[tuple[str, bool, int]] = [("", False, 0)]
+        # Where in the stack the elements of each name are; under "#section", those not in PASSED.
+        self.places: dict[str, list[int]] = defaultdict(list)
         self.parts: list[str] = []
         self.linked = self.in_link = 0
         at = 0
@@ -99,9 +121,13 @@ class PageLines:
             self.end_line()
             self.in_link = 0
             if name == "body":
-                self.stack = self.stack[:1]
-            elif self.stack[-1][0] in ("p", "li") and (name == self.stack[-1][0] or self.stack[-1][0] == "p"):
-                self.stack.pop()
+                self.cut(1)
+            elif self.stack[-1][0] == "p":
+                self.cut(len(self.stack) - 1)
+            if name in IMPLIED_ENDS:
+                bound = self.innermost("table" if name in _ROW_GROUPS else "#section")
+                ended = [at for at in map(self.innermost, IMPLIED_ENDS[name]) if at > bound]
+                self.cut(min(ended, default=len(self.stack)))
         if name in VOID:
             return
         _, furniture, article = self.stack[-1]
@@ -109,7 +135,7 @@ class PageLines:
         labelled = bool(labels and LABELS.search(BESIDE.sub("", labels))) or bool(attributes and HIDDEN.search(attributes))
         if name in ARTICLE and not labelled:
             # A wrapper's label, such as "with-sidebar", does not speak for the article in it.
-            furniture = any(n in FURNITURE for n, _, _ in self.stack)
+            furniture = any(self.places[n] for n in FURNITURE)
             if not article:
                 self.articles += 1
                 article = self.articles
@@ -118,18 +144,28 @@ class PageLines:
         elif labelled and name not in ("html", "body"):
             furniture = True
         if block or furniture != self.stack[-1][1]:
+            for group in (name,) if name in PASSED else (name, "#section"):
+                self.places[group].append(len(self.stack))
             self.stack.append((name, furniture, article))
 
+    def innermost(self, name: str) -> int:
+        """Where in the stack the last opened element of this name is; 0 if there is none."""
+        return self.places[name][-1] if self.places[name] else 0
+
+    def cut(self, depth: int) -> None:
+        """Close all elements from ``depth`` on."""
+        while len(self.stack) > depth:
+            name = self.stack.pop()[0]
+            for group in (name,) if name in PASSED else (name, "#section"):
+                self.places[group].pop()
+
     def close(self, name: str) -> None:
         if name == "a":
             self.in_link = 0
         if name not in INLINE:
             self.end_line()
-        # An end tag without a start tag is passed over, as is one beyond the innermost 64 elements.
-        for depth in range(len(self.stack) - 1, max(0, len(self.stack) - 65), -1):
-            if self.stack[depth][0] == name:
-                del self.stack[depth:]
-                return
+        # An end tag without a start tag is passed over.
+        self.cut(self.innermost(name) or len(self.stack))
 
 
 def text_between(weights: list[int], surge: int) -> list[tuple[int, int]]:

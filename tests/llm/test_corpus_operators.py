@@ -144,6 +144,24 @@ def test_unmarked_pages_keep_short_lines():
     assert html_text.main_text(page).split() == f"{long} {' '.join(items)} {long * 9} The end {closing}".split()
 
 
+@pytest.mark.parametrize(
+    "menu",
+    [
+        "<table>" + "<tr><td>cell<td>cell" * 50 + "</table>",
+        "<dl>" + "<dt>term<dd>meaning" * 50 + "</dl>",
+        "<ul>" + "<li><p>item" * 100 + "</ul>",
+        "<div>" * 100,
+    ],
+)
+def test_furniture_ends_whatever_it_holds(menu):
+    for name in ("nav", "aside", "footer"):
+        page = f"<{name}>{menu}</{name}></b></section><article><p>Text</article>"
+        assert html_text.main_text(page) == "Text"
+    # A labelled cell or item ends where the next one begins.
+    for opened, item in (("<table><tr>", "td"), ("<dl>", "dt"), ("<ul>", "li")):
+        assert html_text.main_text(f"{opened}<{item} class=ad>Buy<{item}>Text") == "Text"
+
+
 def test_languages_are_told_apart():
     draw = random.Random(1)
     kinds = {"en": "the and thing with other", "de": "der und nicht schön ich"}
