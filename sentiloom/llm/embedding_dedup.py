@@ -1,9 +1,10 @@
 """Near-duplicate vectors by cosine, through one small-world graph per shard.
 
 Vectors are dealt into shards of bounded size.  Each shard's graph is queried with the vectors of every
-shard; the beam is widened until an audit finds enough planted neighbours again.  Links are
-confirmed in double precision, counted and joined to groups inside the task, so that a group of copies
-costs one row per member and shard, however many pairs it has.
+shard; the beam is widened until an audit finds enough planted neighbours again, and what no beam is
+sure to find is compared outright.  Links are confirmed in double precision, counted and joined to
+groups inside the task, so that a group of copies costs one row per member and shard, however many
+pairs it has.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sentiloom.llm.arrow_batches import sorted_groups
 from sentiloom.llm.components import connected_components
-from sentiloom.llm.small_world import SmallWorld
+from sentiloom.llm.small_world import WIDEST, SmallWorld
 from sentiloom.session import cut_lineage
 
 COSINE = 0.9
@@ -86,32 +87,39 @@ def linked_rows(
     spread, asked_spread = _spread(graph, index), _spread(asked, queries)
 
     # Members may link where their nodes are further apart by as much as they stray from them.
-    reach = np.arccos(COSINE) + asked_spread[asked.nodes]
+    asked_nodes = asked.all_nodes
+    reach = np.arccos(COSINE) + asked_spread[asked_nodes]
 
     def compare(p: int, found: np.ndarray) -> None:
         for q in found:
             if not same or p <= q:
                 _compare(groups, queries, index, asked_members[p], members[q], shift, same and p == q)
 
-    # Nodes that hold several rows reach further than others, so all vectors are held against them.
-    several = graph.nodes[spread[graph.nodes] > 0]
-    for start in range(0, len(asked.nodes), 1024):
-        near = asked.vectors[asked.nodes[start : start + 1024]] @ graph.vectors[several].T
-        bound = np.cos(np.minimum(reach[start : start + 1024, None] + spread[several], np.pi))
-        for k in np.flatnonzero((near >= bound - 1e-5).any(axis=1)):
-            compare(asked.nodes[start + k], several[near[k] >= bound[k] - 1e-5])
+    def compare_outright(waiting: np.ndarray, nodes: np.ndarray) -> None:
+        for start in range(0, len(waiting), 1024):
+            some = waiting[start : start + 1024]
+            near = asked.vectors[asked_nodes[some]] @ graph.vectors[nodes].T
+            bound = np.cos(np.minimum(reach[some, None] + spread[nodes], np.pi))
+            for k in np.flatnonzero((near >= bound - 1e-5).any(axis=1)):
+                compare(asked_nodes[some[k]], nodes[near[k] >= bound[k] - 1e-5])
+
+    # Nodes that hold several rows reach further than others, and those apart may not be found by links.
+    outright = spread > 0
+    outright[graph.apart] = True
+    waiting = np.arange(len(asked_nodes))
+    compare_outright(waiting, np.flatnonzero(outright))
 
     width = graph.audited_width(COSINE)
-    waiting = np.arange(len(asked.nodes))
-    while len(waiting):
-        ids, cosines = graph.search(asked.vectors[asked.nodes[waiting]], width)
+    while len(waiting) and width <= WIDEST:
+        ids, cosines = graph.search(asked.vectors[asked_nodes[waiting]], width)
         in_reach = cosines >= np.cos(reach[waiting])[:, None] - 1e-5
         # A beam filled with nodes in reach may have left some out.
         full = in_reach[:, -1] & (width < len(graph.nodes))
-        in_reach &= (ids >= 0) & (spread[ids] == 0)
+        in_reach &= (ids >= 0) & ~outright[ids]
         for k in np.flatnonzero(in_reach.any(axis=1) & ~full):
-            compare(asked.nodes[waiting[k]], ids[k][in_reach[k]])
+            compare(asked_nodes[waiting[k]], ids[k][in_reach[k]])
         waiting, width = waiting[full], 2 * width
+    compare_outright(waiting, graph.nodes[~outright[graph.nodes]])
     roots = np.array([groups.find(i) for i in range(len(groups.root))])
     return roots, groups.links
 

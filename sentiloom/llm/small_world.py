@@ -3,7 +3,8 @@
 Vectors are inserted in a random order.  The first few form the top layer, which is compared
 outright; the first ``MIDDLE`` have a graph of their own, which leads to good entry points; the
 lowest layer holds all.  A vector very close to one already in the graph is folded into it, so
-groups of near copies take one node each.
+groups of near copies take one node each.  Searches keep to the nodes that lead to one another; the few
+that may not be found that way are listed apart.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ TOP, MIDDLE = 64, 1024
 ENTRIES, INSERT_WIDTH = 4, 24
 #: Cosine from which a vector is folded into a node; any two vectors folded into one node then have a cosine over 0.9.
 FOLD = 0.9753
+#: Widest beam; beyond it, comparing outright costs less.
+WIDEST = 256
 _QUERIES = 1024
 
 
@@ -35,6 +38,44 @@ class SmallWorld:
             stop = min(len(vectors), start + min(1024, max(TOP, len(self.nodes))))
             self._insert(np.arange(start, stop))
             start = stop
+        self._part()
+
+    def _part(self) -> None:
+        """Split ``nodes`` into those that all lead to one another and, in ``apart``, the others.
+
+        Links close in on groups of more than ``LINKS`` near vectors, and no beam leaves such a group.
+        """
+        links = self.layers[1][0]
+        core = np.zeros(len(links), bool)
+        for start in self.nodes[:: max(1, len(self.nodes) // 8)]:
+            if not core[start]:
+                found = self._around(links, start)
+                core = found if found.sum() > core.sum() else core
+        self.apart = self.nodes[~core[self.nodes]]
+        self.all_nodes, self.nodes = self.nodes, self.nodes[core[self.nodes]]
+        for ids, cosines in self.layers:
+            away = (ids >= 0) & ~core[ids]
+            ids[away], cosines[away] = -1, -2
+
+    @staticmethod
+    def _around(links: np.ndarray, start: int) -> np.ndarray:
+        """Which rows ``start`` leads to that also lead back to it."""
+        ends, places = np.nonzero(links >= 0)
+        others = links[ends, places]
+        both = np.ones(len(links), bool)
+        for a, b in ((ends, others), (others, ends)):
+            order = np.argsort(a, kind="stable")
+            b, first = b[order], np.searchsorted(a[order], np.arange(len(links) + 1))
+            seen, edge = np.zeros(len(links), bool), np.array([start])
+            seen[start] = True
+            while len(edge):
+                sizes = first[edge + 1] - first[edge]
+                at = np.repeat(first[edge] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                edge = np.unique(b[at])
+                edge = edge[~seen[edge]]
+                seen[edge] = True
+            both &= seen
+        return both
 
     def without_vectors(self) -> SmallWorld:
         """The graph alone, to be stored beside the vectors."""
@@ -114,8 +155,10 @@ class SmallWorld:
         ids[:, :some], cosines[:, :some] = top[best], np.take_along_axis(direct, best, axis=1)
         if len(self.nodes) <= len(top):
             return ids, cosines
-        middle, middle_cosines = self._beam(queries, self.layers[0][0], ids[:, :some], cosines[:, :some], some)
-        ids[:, :some], cosines[:, :some] = middle, middle_cosines
+        # Where most of the first rows are copies, the top layer may reach beyond the middle one.
+        if top[-1] < len(self.layers[0][0]):
+            middle, middle_cosines = self._beam(queries, self.layers[0][0], ids[:, :some], cosines[:, :some], some)
+            ids[:, :some], cosines[:, :some] = middle, middle_cosines
         return self._beam(queries, self.layers[1][0], ids, cosines, width)
 
     def _beam(self, queries, links, ids, cosines, width) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +195,7 @@ class SmallWorld:
     def audited_width(self, cosine: float, goal: float = 0.99, probes: int = 512) -> int:
         """The narrowest beam, doubled from 8, that finds nodes again from probes exactly ``cosine`` away.
 
-        A beam as wide as the graph has nodes finds whatever links lead to.
+        A beam as wide as there are nodes finds them all.  Over ``WIDEST`` if no beam up to it finds enough.
         """
         random = np.random.default_rng(3)
         sources = random.choice(self.nodes, min(probes, len(self.nodes)), replace=False)
@@ -162,7 +205,7 @@ class SmallWorld:
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
         probe = cosine * x + np.float32(np.sqrt(1 - cosine**2)) * aside
         width = 8
-        while width < len(self.nodes):
+        while width < len(self.nodes) and width <= WIDEST:
             ids, _ = self.search(probe, width)
             if (ids == sources[:, None]).any(axis=1).mean() >= goal:
                 break

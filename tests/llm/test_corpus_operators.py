@@ -12,6 +12,7 @@ import corpus_pipeline
 from sentiloom.llm import bpe, embedding_dedup, exact_dedup, html_text, language, ngram_join, packing, records, secret_scan
 from sentiloom.llm import sharding
 from sentiloom.llm.joins import row_name
+from sentiloom.llm.small_world import SmallWorld
 from sentiloom.llm.tokenization import tokenizer_file
 
 WORDS = "the of und der les une casa gato running über été a I 12 x_y".split()
@@ -111,6 +112,20 @@ def test_vectors_equal_brute_force(spark, monkeypatch):
     assert {r.vec_id: r.n_links for r in found} == dict(enumerate(links.tolist())) | {200: 0, 201: 0, 202: 0}
 
 
+def test_links_between_closed_groups_are_found():
+    """Groups of near vectors whose links all stay inside, most of them without a member among the first rows."""
+    draw = np.random.default_rng(4)
+    groups = np.repeat(draw.normal(size=(40, 64)), 40, axis=0)
+    groups /= np.linalg.norm(groups, axis=1, keepdims=True)
+    x = groups + draw.normal(size=groups.shape) * 0.035
+    # The first rows are of other directions.
+    x = np.concatenate([draw.normal(size=(1100, 64)), x])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    graph = SmallWorld(x)
+    _, links = embedding_dedup.linked_rows(graph, x, graph, x, True)
+    assert links.tolist() == ((x @ x.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
 def test_shards_grow_into_the_new_one_only(docs):
     rows = sharding.place(docs, shards=10).collect()
     slots = collections.defaultdict(list)
