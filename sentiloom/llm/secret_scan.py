@@ -30,9 +30,16 @@ ASSIGN = re.compile(
 ASSIGN_HINTS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-# DER values begin with byte 0x30: "M" and one of A-P in base64.  Lines may be broken as in PEM files.
-DER_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])M[A-P][A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
-SSH_BASE64 = re.compile(r"b3BlbnNzaC1rZXktdjE[A-Za-z0-9+/]+(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# Line breaks inside a key, real or written out as in JSON, with the next line's indent.
+BREAK = r"[ \t]*(?:(?:\\+r|\r)?(?:\\+n|\n))[ \t]*"
+# DER values begin with byte 0x30: "M" and one of A-P in base64.  What stands before may look encoded too, as
+# the letter of a written-out line break does.
+DER_BASE64 = re.compile(r"M[A-P](?=[A-Za-z0-9+/]{30})")
+DER_HEX = re.compile(r"30(?=[0-9A-Fa-f]{30})")
+SSH_BASE64 = re.compile(r"b3BlbnNzaC1rZXktdjE[A-Za-z0-9+/]+")
+BASE64_LINE = re.compile(rf"(?:{BREAK})?([A-Za-z0-9+/]+)")
+HEX_LINE = re.compile(rf"(?:{BREAK})?([0-9A-Fa-f]+)")
+PADDING = re.compile("={0,2}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]+)\.(ey[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 
 _ARROW = pa.schema(
@@ -84,18 +91,61 @@ def is_private_key(data: bytes) -> bool:
     return rsa or (tags[:2] == [0x02, 0x04] and fields[0][1] == b"\1")
 
 
-def is_ssh_key(data: bytes) -> bool:
-    """Whether ``data`` is an OpenSSH private key: magic, three names, key count, keys."""
+def der_size(data: bytes) -> int:
+    """Bytes of the DER value that ``data`` begins with, by its header; 0 if a private key cannot begin so."""
+    wide = max(0, data[1] - 128)
+    size = int.from_bytes(data[2 : 2 + wide], "big") if wide else data[1]
+    # A key's first field is a number.
+    return 2 + wide + size if wide <= 4 and data[1] != 128 and data[2 + wide] == 0x02 else 0
+
+
+def ssh_size(data: bytes) -> int:
+    """Bytes of the OpenSSH private key that ``data`` begins with: magic, three names, key count, keys; 0 if it is none."""
     magic = b"openssh-key-v1\0"
     at = len(magic)
     if not data.startswith(magic):
-        return False
+        return 0
     for counted in (False, False, False, True, False, False):
         if at + 4 > len(data):
-            return False
+            return 0
         value = int.from_bytes(data[at : at + 4], "big")
         at += 4 if counted else 4 + value
-    return at == len(data)
+    return at if at <= len(data) else 0
+
+
+def run_of(text: str, start: int, line: re.Pattern, most: int) -> tuple[str, int]:
+    """Up to ``most`` characters of an encoded run over as many lines as it takes, and where they end in ``text``."""
+    parts, at = [], start
+    while most and (m := line.match(text, at)):
+        part = m[1][:most]
+        parts.append(part)
+        most -= len(part)
+        at = m.start(1) + len(part)
+    return "".join(parts), at
+
+
+def encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
+    """Private keys in base64 or hex.  A key ends where its own structure says, whatever text follows."""
+    for begins, line, decode, bits in ((DER_BASE64, BASE64_LINE, unbase64, 6), (DER_HEX, HEX_LINE, bytes.fromhex, 4)):
+        end = 0
+        for m in begins.finditer(text):
+            size = der_size(decode(text[m.start() : m.start() + 16]))
+            needed = -(-8 * size // bits)
+            if m.start() < end or not 0 < needed <= len(text) - m.start():
+                continue
+            run, stop = run_of(text, m.start(), line, needed)
+            if len(run) == needed and is_private_key(decode(run)):
+                end = PADDING.match(text, stop).end() if bits == 6 else stop
+                yield "private_key", m.start(), end
+    end = 0
+    for m in SSH_BASE64.finditer(text) if "b3BlbnNzaC1rZXktdjE" in text else ():
+        if m.start() < end:
+            continue
+        run, end = run_of(text, m.start(), BASE64_LINE, len(text))
+        if size := ssh_size(unbase64(run[: len(run) // 4 * 4] if len(run) % 4 == 1 else run)):
+            _, end = run_of(text, m.start(), BASE64_LINE, -(-4 * size // 3))
+            end = PADDING.match(text, end).end()
+            yield "ssh_key", m.start(), end
 
 
 def is_signed_token(header: str, claims: str) -> bool:
@@ -114,13 +164,8 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 8]
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
-    for m in HEX.finditer(text):
-        found.append(("hex", *m.span()))
-        if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
-            found.append(("private_key", *m.span()))
-    found += [("private_key", *m.span()) for m in DER_BASE64.finditer(text) if is_private_key(unbase64(m[0]))]
-    if "b3BlbnNzaC1rZXktdjE" in text:
-        found += [("ssh_key", *m.span()) for m in SSH_BASE64.finditer(text) if is_ssh_key(unbase64(m[0]))]
+    found += [("hex", *m.span()) for m in HEX.finditer(text)]
+    found += encoded_keys(text)
     if ".ey" in text:
         found += [("signed_token", *m.span()) for m in SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))

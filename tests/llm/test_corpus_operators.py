@@ -1,5 +1,6 @@
 """Corpus operators against plain Python on small made-up rows, odd ones included."""
 
+import base64
 import collections
 import random
 import re
@@ -144,6 +145,20 @@ def test_secrets_need_structure():
     assert not secret_scan.is_private_key(b"\x30\x05\x02\x01")
 
 
+def test_keys_end_where_their_structure_says():
+    # Made-up keys: right structure, all bytes of the secret the same.
+    der = bytes.fromhex("302e020100300506032b657004220420") + b"\xab" * 32
+    ssh = b"openssh-key-v1\0" + b"\0\0\0\4none" * 2 + b"\0" * 4 + b"\0\0\0\1" + b"\0\0\0\x33" + b"k" * 51 + b"\0\0\0\x40" + b"s" * 64
+    for kind, data in (("private_key", der), ("private_key", bytes.fromhex("3030") + der[2:] + b"\5\0"), ("ssh_key", ssh)):
+        line = base64.b64encode(data).decode().rstrip("=")
+        for key in (line, f"{line[:40]}\n{line[40:]}", f"{line[:40]}\\n{line[40:]}", f"{line[:40]}\r\n  {line[40:]}"):
+            for before, after in (("", ""), ("key: ", "\nNext words"), ("-----BEGIN PRIVATE KEY-----\\n", "\\n-----END")):
+                assert secret_scan.find_secrets(before + key + after) == [(kind, len(before), len(before + key))]
+    for key in (der.hex().upper(), der.hex().upper()[:60] + "\n" + der.hex().upper()[60:]):
+        assert secret_scan.find_secrets(f"key {key}\nAdd") == [("private_key", 4, 4 + len(key))]
+    assert ("private_key", 0, 96) in secret_scan.find_secrets(der.hex())
+
+
 def test_main_text_of_pages():
     page = "<nav><a href=x>Home</a></nav><article><h1>T &amp; U</h1><p>One\n two<p>End</article><footer>(c)</footer>"
     assert html_text.main_text(page) == "T & U One two End"
