@@ -2,12 +2,14 @@
 
 A text is the average of the embeddings of its byte n-grams, hashed into a fixed number of
 buckets; a linear softmax on the average gives the language.  Both are trained by stochastic
-gradient descent in numpy on a bounded sample of labelled texts.  A held-back part of
-the sample sets the temperature of the scores and the score below which a text is rejected.
+gradient descent in numpy on a bounded sample of labelled texts.  Shuffled copies of some of them stand for
+all that is in no known language and are learned as a class of their own, which takes the score from such texts.
+A held-back part of the sample sets the temperature of the scores and the score below which a text is rejected.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -76,6 +78,11 @@ def features(text: str) -> tuple[np.ndarray, np.ndarray]:
     return used, counts[used] / max(1.0, counts.sum())
 
 
+def shuffled(text: str) -> str:
+    """The text's characters in another order, always the same one."""
+    return "".join(np.random.default_rng(zlib.crc32(text.encode())).permutation(list(text)))
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     e = np.exp(scores - scores.max(axis=-1, keepdims=True))
     return e / e.sum(axis=-1, keepdims=True)
@@ -83,7 +90,7 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """What prediction needs: each bucket's contribution to the score of each language."""
+    """What prediction needs: each bucket's contribution to the score of each language and, last, of none."""
 
     languages: list[str]
     table: np.ndarray
@@ -93,7 +100,7 @@ class LanguageModel:
     def scores(self, texts: list[str]) -> np.ndarray:
         """Probability of each language for each text."""
         pieces = [_letters_of(t) for t in texts]
-        sums, counts = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        sums, counts = np.zeros((len(texts), len(self.bias))), np.zeros(len(texts))
         # Zero bytes part the texts.
         data = np.concatenate([x for p in pieces for x in (p, np.zeros(1, np.uint8))])
         owner_ends = np.cumsum([len(p) + 1 for p in pieces])
@@ -110,20 +117,24 @@ class LanguageModel:
                 filled = np.flatnonzero(sizes)
                 sums[first + filled] += np.add.reduceat(self.table[buckets], edges[filled], axis=0)
                 counts[first : last + 1] += sizes
-        return _softmax(sums / np.maximum(counts, 1)[:, None] + self.bias)
+        return _softmax(sums / np.maximum(counts, 1)[:, None] + self.bias)[:, : len(self.languages)]
 
 
-def fit(samples: list[tuple[np.ndarray, np.ndarray]], labels: list[str]) -> LanguageModel:
-    """Train on the :func:`features` of labelled texts; every fifth one is held back for calibration."""
-    languages = sorted(set(labels))
+def fit(samples: list[tuple[np.ndarray, np.ndarray]], labels: list[str | None]) -> LanguageModel:
+    """Train on the :func:`features` of labelled texts; every fifth one is held back for calibration.
+
+    The label None marks texts in no language.
+    """
+    languages = sorted(set(labels) - {None})
     if not languages:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1)), np.zeros(1))
-    target = np.array([languages.index(x) for x in labels])
+    classes = [*languages, None] if None in labels else languages
+    target = np.array([classes.index(x) for x in labels])
     random = np.random.default_rng(7)
     order = random.permutation(len(labels))
     held, learned = order[::5], np.setdiff1d(order, order[::5]) if len(order) > 1 else order
     embedding = random.normal(0, 0.1, (BUCKETS, DIMENSIONS))
-    weights, bias = random.normal(0, 0.1, (DIMENSIONS, len(languages))), np.zeros(len(languages))
+    weights, bias = random.normal(0, 0.1, (DIMENSIONS, len(classes))), np.zeros(len(classes))
     steps, done = EPOCHS * len(learned), 0
     for _ in range(EPOCHS):
         for i in random.permutation(learned):
@@ -142,16 +153,19 @@ def fit(samples: list[tuple[np.ndarray, np.ndarray]], labels: list[str]) -> Lang
     # The temperature that makes the held-back labels likeliest.
     likelihood = {t: np.log(_softmax(raw / t)[np.arange(len(held)), target[held]] + 1e-12).mean() for t in np.geomspace(0.2, 5, 33)}
     heat = max(likelihood, key=likelihood.get)
-    best = _softmax(raw / heat).max(axis=1)
-    # No text scores under 1 / languages.  What is rejected scores hardly more, and lower than nearly all known texts.
-    least = min(1.5 / len(languages), float(np.quantile(best, REJECTED_SHARE)))
+    best = _softmax(raw / heat)[:, : len(languages)].max(axis=1)
+    known = target[held] < len(languages)
+    # Midway between texts in no language and known ones, or where these overlap, under nearly all known texts.
+    least = float(np.quantile(best[known], REJECTED_SHARE)) if known.any() else 0.0
+    if not known.all():
+        least = min(least, (least + float(np.quantile(best[~known], 1 - REJECTED_SHARE))) / 2)
     return LanguageModel(languages, (embedding @ weights / heat).astype(np.float32), bias / heat, least)
 
 
 def learn(labelled: DataFrame) -> LanguageModel:
     """A model from about ``SAMPLE`` rows of ``labelled`` (doc_id, text, lang), chosen by a hash of their id.
 
-    Rows without a language are passed over.
+    Rows without a language are passed over.  A third of the texts are also learned from in shuffled form.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -163,13 +177,15 @@ def learn(labelled: DataFrame) -> LanguageModel:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            rows = [features(t) for t in texts_of(batch)]
+            texts, ids, langs = texts_of(batch), batch.column("doc_id").to_pylist(), batch.column("lang").to_pylist()
+            rows = [(i, lang, *features(t)) for i, lang, t in zip(ids, langs, texts)]
+            rows += [(i, None, *features(shuffled(t))) for i, t in zip(ids, texts) if zlib.crc32(t.encode()) % 3 == 0 and has_letters(t)]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id").cast(pa.int64()),
-                    batch.column("lang"),
-                    pa.array([b.astype("<i4").tobytes() for b, _ in rows], pa.binary()),
-                    pa.array([s.astype("<f4").tobytes() for _, s in rows], pa.binary()),
+                    pa.array([i for i, *_ in rows], pa.int64()),
+                    pa.array([lang for _, lang, *_ in rows], pa.string()),
+                    pa.array([b.astype("<i4").tobytes() for *_, b, _ in rows], pa.binary()),
+                    pa.array([s.astype("<f4").tobytes() for *_, s in rows], pa.binary()),
                 ],
                 names=["doc_id", "lang", "buckets", "share"],
             )

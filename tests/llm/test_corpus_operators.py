@@ -201,6 +201,19 @@ def test_languages_are_told_apart():
     assert [model.languages[i] for i in best[:2]] == ["en", "de"]
 
 
+def test_texts_in_no_known_language_are_rejected():
+    draw = random.Random(3)
+    kinds = {"en": "the and thing with other from that", "de": "der und nicht schön ich aber auch", "fr": "les une été dans pour avec mais"}
+    made = [(" ".join(draw.choices(w.split(), k=20)), lang) for lang, w in kinds.items() for _ in range(100)]
+    made += [(language.shuffled(t), None) for t, _ in made[::3]]
+    model = language.fit([language.features(t) for t, _ in made], [lang for _, lang in made])
+    fresh = [" ".join(draw.choices(w.split(), k=20)) for w in kinds.values() for _ in range(30)]
+    # Made-up junk, and a language that was not learned.
+    strange = [language.shuffled(t) for t in fresh] + ["kissa istuu ikkunalla ja katsoo lintuja puussa"]
+    assert language._judged(model, fresh)[2].all()
+    assert not language._judged(model, strange)[2].any()
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert exact_dedup.verdicts(none).count() == sharding.place(none).count() == 0
