@@ -15,11 +15,14 @@ from sentiloom.llm import (
     exact_dedup,
     html_text,
     language,
+    license_scan,
     ngram_join,
     packing,
+    periodic_runs,
     records,
     secret_scan,
     sharding,
+    whitening,
 )
 from sentiloom.llm.tokenization import tokenizer_file
 from sentiloom.session import fresh_run_dir
@@ -115,3 +118,47 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     learned = language.for_learning()
     model = language.learn(docs.where(learned))
     return language.predict(docs, model).select("doc_id", (~learned).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """Per document: how many stretches repeat themselves, the longest of them, and the text without the repeats."""
+    found = periodic_runs.find_runs(docs).withColumn(
+        "longest", F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("place"), (-r["period"]).alias("step"))))
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    length, period = F.col("longest.length"), -F.col("longest.step")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.place")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector and component: its coordinate among the four directions of most variance, scaled to variance one."""
+    return whitening.whiten(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: where the plain licence phrases stand, and which licences it names."""
+    phrases = F.filter("found", lambda f: f["notice"] < len(license_scan.PHRASES))
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(found["label"])), ",")
+
+    scanned = license_scan.scan(_documents(spark, tables_dir)).withColumn("phrases", phrases)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.place").cast("long").alias("first_word"),
+        F.array_max("phrases.place").cast("long").alias("last_word"),
+        labels(F.col("phrases")).alias("base_labels"),
+        labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max("found.share"), F.lit(0.0)).alias("score"),
+    )
