@@ -29,7 +29,7 @@ class Notice:
 
     @property
     def key_start(self) -> int:
-        return f" {self.words} ".index(f" {self.key_words} ") and len(self.words[: self.words.index(self.key_words)].split())
+        return len(self.words[: f" {self.words} ".index(f" {self.key_words} ")].split())
 
 
 #: Phrases that are notices by themselves.
