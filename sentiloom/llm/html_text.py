@@ -2,7 +2,7 @@
 
 Markup is stripped so that each block element gives one line.  Lines of menus, adverts and
 other page furniture, and text inside links, weigh nothing.  The weights are summed over
-a sliding window of lines: where the sum surges the article begins, where it dives to nothing it ends,
+a sliding window of lines: where the sum surges the article begins, where it dives to nothing it pauses,
 and the text between is kept.  In pages that mark their article, only its lines have weight.
 """
 
@@ -24,12 +24,14 @@ WINDOW = 3
 #: Characters in a window that make a surge on pages without a marked article.
 SURGE = 80
 
-# Comments, elements whose content is no text, and tags with quoted attributes.
+# Comments, elements whose content is no text, and tags with quoted attributes.  What is left open runs to the end of the
+# page, as in browsers, so no character is looked at twice.
+_ATTRIBUTES = r"""((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)"""
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|iframe|object|svg|math|textarea|select|title|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>",
+    rf"|<(script|style|noscript|template|iframe|object|svg|math|textarea|title)\b{_ATTRIBUTES}.*?(?:</\1\s*+>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*+){_ATTRIBUTES}"
+    r"|<[!?][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 INLINE = frozenset(
@@ -37,7 +39,7 @@ INLINE = frozenset(
     "strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-FURNITURE = frozenset("head nav footer aside form menu dialog".split())
+FURNITURE = frozenset("head nav footer aside form menu dialog button select".split())
 ARTICLE = frozenset("article main".split())
 #: Elements that the start tag of another closes, unless a list or other section (or a table) was opened inside them.
 _CELLS = ("td", "th")
@@ -59,11 +61,18 @@ IMPLIED_ENDS = {
 #: Elements in which a list item may still be closed from within.
 PASSED = INLINE | frozenset("address dd div dt li optgroup option p".split())
 #: Class, id and role words of page furniture.
+LABEL_WORDS = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|comments?|respond|repl(?:y|ies)|"
+    r"disqus\w*|cookies?|consent|notices?|alerts?|popup|modal|overlay|newsletter|subscribe|signup|login|search|share|sharing|social|"
+    r"related|recommend\w*|widget|pagination|pager|copyright|toolbar|skip)"
+)
+#: Words that may stand beside them: "related-posts" is furniture, "related-work" is not.
+LABEL_COMPANIONS = (
+    r"(?:area|articles?|bar|block|bottom|box|buttons?|container|content|footer|form|header|icons?|inner|item|left|links?|list|main|page|"
+    r"panel|posts?|primary|right|secondary|section|site|slot|stories|text|thread|top|unit|user|wrap|wrapper|zone|\d+)"
+)
 LABELS = re.compile(
-    r"(?:^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|"
-    r"comments?|respond|repl(?:y|ies)|disqus\w*|cookies?|consent|notices?|alerts?|popup|modal|overlay|newsletter|subscribe|signup|"
-    r"login|search|share|sharing|social|related|recommend\w*|widget|pagination|pager|copyright|toolbar|skip)(?:$|[\s_-])",
-    re.IGNORECASE,
+    rf"(?:^|\s)(?:{LABEL_COMPANIONS}[_-]+)*{LABEL_WORDS}(?:[_-]+(?:{LABEL_WORDS}|{LABEL_COMPANIONS}))*(?=$|\s)", re.IGNORECASE
 )
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 #: "with-sidebar" says what stands beside an element, not what it is.
@@ -74,7 +83,8 @@ HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|disp
 class PageLines:
     """The lines of a page, each with its weight and the article it stands in."""
 
-    def __init__(self, page: str):
+    def __init__(self, page: str, labels: bool = True):
+        self.labels = labels
         self.lines: list[tuple[str, int, int]] = []
         self.articles = 0
         # Open elements: (name, furniture, number of the article or 0).
@@ -88,12 +98,12 @@ class PageLines:
             if m.start() > at:
                 self.text(page[at : m.start()])
             at = m.end()
-            if m[3]:
-                name = m[3].lower()
-                if m[2]:
+            if m[4]:
+                name = m[4].lower()
+                if m[3]:
                     self.close(name)
                 else:
-                    self.open(name, m[4])
+                    self.open(name, m[5])
         self.text(page[at:])
         self.end_line()
 
@@ -132,7 +142,7 @@ class PageLines:
             return
         _, furniture, article = self.stack[-1]
         labels = " ".join(m[1].strip("\"'") for m in ATTRIBUTE.finditer(attributes)) if "=" in attributes else ""
-        labelled = bool(labels and LABELS.search(BESIDE.sub("", labels))) or bool(attributes and HIDDEN.search(attributes))
+        labelled = bool(self.labels and labels and LABELS.search(BESIDE.sub("", labels))) or bool(attributes and HIDDEN.search(attributes))
         if name in ARTICLE and not labelled:
             # A wrapper's label, such as "with-sidebar", does not speak for the article in it.
             furniture = any(self.places[n] for n in FURNITURE)
@@ -169,13 +179,16 @@ class PageLines:
 
 
 def text_between(weights: list[int], surge: int) -> list[tuple[int, int]]:
-    """Line ranges from each surge of the window sums above ``surge`` to the next dive to zero."""
+    """Line ranges in which the window sums stay above zero, from the first sum above ``surge`` on.
+
+    Once text has surged, any later line of weight belongs to it, however short.
+    """
     total = [0, *accumulate(weights)]
     ranges: list[tuple[int, int]] = []
     inside = False
     for start in range(len(weights)):
         end = min(start + WINDOW, len(weights))
-        before, inside = inside, total[end] - total[start] > (0 if inside else surge)
+        before, inside = inside, total[end] - total[start] > (0 if ranges else surge)
         if not inside:
             continue
         while not weights[end - 1]:
@@ -190,8 +203,14 @@ def text_between(weights: list[int], surge: int) -> list[tuple[int, int]]:
 
 
 def main_text(page: str) -> str:
-    """The article's text, its blocks joined by one space; empty if there is none."""
-    found = PageLines(page)
+    """The article's text, its blocks joined by one space; empty if there is none.
+
+    Where labels would make furniture of all text, such as that of a wrapper around the whole page, they are not heeded.
+    """
+    return _text_of(PageLines(page)) or _text_of(PageLines(page, labels=False))
+
+
+def _text_of(found: PageLines) -> str:
     by_article: dict[int, int] = {}
     for _, weight, article in found.lines:
         by_article[article] = by_article.get(article, 0) + weight
@@ -211,7 +230,8 @@ def main_text(page: str) -> str:
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of each page.
 
-    A null or empty page has the empty text.  Repeated rows give repeated results and other columns are not read.
+    A null or empty page has the empty text.  Repeated rows give repeated results, an empty table gives none, and other
+    columns are not read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

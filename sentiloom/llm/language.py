@@ -26,6 +26,8 @@ ORDERS = (2, 3, 4)
 DIMENSIONS = 16
 #: Labelled texts that a model learns from, in all; the sample is drawn evenly from the languages.
 SAMPLE = 4000
+#: Distinct n-grams of all these texts together; of longer texts there are fewer in the sample, so that it fits in memory.
+SAMPLE_NGRAMS = 6_000_000
 EPOCHS = 6
 #: Share of held-back texts that may score under the rejection threshold.
 REJECTED_SHARE = 0.001
@@ -127,7 +129,7 @@ def fit(samples: list[tuple[np.ndarray, np.ndarray]], labels: list[str | None])
     """
     languages = sorted(set(labels) - {None})
     if not languages:
-        return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1)), np.zeros(1))
+        return LanguageModel([], np.zeros((BUCKETS, 1)), np.zeros(1))
     classes = [*languages, None] if None in labels else languages
     target = np.array([classes.index(x) for x in labels])
     random = np.random.default_rng(7)
@@ -149,7 +151,8 @@ def fit(samples: list[tuple[np.ndarray, np.ndarray]], labels: list[str | None])
             bias -= 0.1 * rate * error
             # The share of a bucket is small, so embeddings move by a larger rate.
             embedding[buckets] -= 20 * rate * share[:, None] * back
-    raw = np.array([samples[i][1] @ (embedding @ weights)[samples[i][0]] + bias for i in held])
+    table = embedding @ weights
+    raw = np.array([samples[i][1] @ table[samples[i][0]] + bias for i in held])
     # The temperature that makes the held-back labels likeliest.
     likelihood = {t: np.log(_softmax(raw / t)[np.arange(len(held)), target[held]] + 1e-12).mean() for t in np.geomspace(0.2, 5, 33)}
     heat = max(likelihood, key=likelihood.get)
@@ -159,19 +162,24 @@ def fit(samples: list[tuple[np.ndarray, np.ndarray]], labels: list[str | None])
     least = float(np.quantile(best[known], REJECTED_SHARE)) if known.any() else 0.0
     if not known.all():
         least = min(least, (least + float(np.quantile(best[~known], 1 - REJECTED_SHARE))) / 2)
-    return LanguageModel(languages, (embedding @ weights / heat).astype(np.float32), bias / heat, least)
+    return LanguageModel(languages, (table / heat).astype(np.float32), bias / heat, least)
 
 
 def learn(labelled: DataFrame) -> LanguageModel:
     """A model from about ``SAMPLE`` rows of ``labelled`` (doc_id, text, lang), chosen by a hash of their id.
 
+    Fewer rows are taken where they would hold more than about ``SAMPLE_NGRAMS`` different n-grams each by itself.
     Rows without a language are passed over.  A third of the texts are also learned from in shuffled form.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    # A text has about one n-gram a byte that it did not have before, and no more than there are buckets.
+    ngrams = F.sum(F.least(F.octet_length("text"), F.lit(BUCKETS)).cast("double"))
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"), ngrams.alias("ngrams")).collect()
     if not sizes:
         return fit([], [])
-    share = {lang: min(1.0, SAMPLE / len(sizes) / n) for lang, n in sizes.items()}
+    share = {
+        r["lang"]: min(1.0, SAMPLE / len(sizes) / r["texts"], SAMPLE_NGRAMS / len(sizes) / max(r["ngrams"], 1.0)) for r in sizes
+    }
     bound = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col("lang")]
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
@@ -184,7 +192,7 @@ def learn(labelled: DataFrame) -> LanguageModel:
                 [
                     pa.array([i for i, *_ in rows], pa.int64()),
                     pa.array([lang for _, lang, *_ in rows], pa.string()),
-                    pa.array([b.astype("<i4").tobytes() for *_, b, _ in rows], pa.binary()),
+                    pa.array([b.astype("<u2").tobytes() for *_, b, _ in rows], pa.binary()),
                     pa.array([s.astype("<f4").tobytes() for *_, s in rows], pa.binary()),
                 ],
                 names=["doc_id", "lang", "buckets", "share"],
@@ -193,7 +201,7 @@ def learn(labelled: DataFrame) -> LanguageModel:
     chosen = labelled.where(draw < bound).select("doc_id", "text", "lang")
     rows = chosen.mapInArrow(run, "doc_id long, lang string, buckets binary, share binary").collect()
     rows.sort(key=lambda r: (r.doc_id is None, r.doc_id, r.buckets))
-    samples = [(np.frombuffer(r.buckets, "<i4").astype(np.int64), np.frombuffer(r.share, "<f4").astype(float)) for r in rows]
+    samples = [(np.frombuffer(r.buckets, "<u2"), np.frombuffer(r.share, "<f4")) for r in rows]
     return fit(samples, [r.lang for r in rows])
 
 
@@ -201,7 +209,8 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``accepted`` for each row, from its text alone.
 
     A text that is null or has no letter gets the language ``und``, score 0 and is not accepted; neither is
-    one that scores lower than nearly all texts of known languages.  Repeated rows give repeated results.
+    one that scores lower than nearly all texts of known languages.  A model that has learned no language calls every text
+    ``und``, scores it 0 and accepts what has letters.  Repeated rows give repeated results, an empty table gives none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -216,8 +225,10 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _judged(model: LanguageModel, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Language, score and acceptance of each text."""
-    scores = model.scores(texts)
     lettered = np.array([has_letters(t) for t in texts])
+    if not model.languages:
+        return [UNKNOWN] * len(texts), np.zeros(len(texts)), lettered
+    scores = model.scores(texts)
     best = np.where(lettered, scores.max(axis=1), 0.0)
     names = [model.languages[i] if ok else UNKNOWN for i, ok in zip(scores.argmax(axis=1), lettered)]
     return names, best, lettered & (best >= model.least_score)
