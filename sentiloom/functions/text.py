@@ -6,7 +6,8 @@ There are two tokenizers, kept apart on purpose:
   space (empty strings before or between spaces are words; tabs and line
   breaks do not split);
 * classifier terms: lower-case, split at every character that is not an ASCII
-  letter, digit or underscore, drop empty pieces and the stop words.
+  letter, digit or underscore, drop empty pieces and the stop words.  A
+  :class:`TermRule` sets other characters and stop words.
 
 Both are pure JVM expressions, so they stay inside whole-stage codegen and can
 be used unchanged on batch and streaming DataFrames and inside a saved
@@ -15,6 +16,8 @@ be used unchanged on batch and streaming DataFrames and inside a saved
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +30,23 @@ STOP_WORDS = ["quot", "a", "and", "for", "in", "of", "on", "the", "with", "s", "
 TOKEN_PATTERN = "[a-z0-9_]+"
 
 
+@dataclass(frozen=True)
+class TermRule:
+    """What the classifiers take for terms.
+
+    ``token_pattern`` matches a token in lower-cased text (Java syntax);
+    ``stop_words``, compared without case, are left out.
+    """
+
+    token_pattern: str = TOKEN_PATTERN
+    stop_words: tuple[str, ...] = tuple(STOP_WORDS)
+
+
+PROJECT_TERMS = TermRule()
+#: Words of any script, without what is left of HTML entities.
+UNICODE_TERMS = TermRule(r"[\p{L}\p{N}_]+", ("quot", "amp", "lt", "gt"))
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -51,27 +71,27 @@ def space_words(c: str | Column) -> Column:
     )
 
 
-def regex_tokens(c: str | Column) -> Column:
-    """Classifier tokens: lower-cased runs of ASCII word characters; null gives []."""
-    return F.regexp_extract_all(F.lower(F.coalesce(_col(c), F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+def regex_tokens(c: str | Column, rule: TermRule = PROJECT_TERMS) -> Column:
+    """Classifier tokens: lower-cased runs of word characters; null gives []."""
+    return F.regexp_extract_all(F.lower(F.coalesce(_col(c), F.lit(""))), F.lit(rule.token_pattern), 0)
 
 
-def terms(c: str | Column) -> Column:
+def terms(c: str | Column, rule: TermRule = PROJECT_TERMS) -> Column:
     """Classifier terms: tokens without the stop words, order and repeats kept."""
-    stop = F.array(*[F.lit(w) for w in STOP_WORDS])
-    return F.filter(regex_tokens(c), lambda t: ~F.array_contains(stop, F.lower(t)))
+    stop = F.array(*[F.lower(F.lit(w)) for w in rule.stop_words]).cast("array<string>")
+    return F.filter(regex_tokens(c, rule), lambda t: ~F.array_contains(stop, F.lower(t)))
 
 
 def _sql_string(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def terms_sql(text_col: str) -> str:
+def terms_sql(text_col: str, rule: TermRule = PROJECT_TERMS) -> str:
     """The same rule as :func:`terms`, as Spark SQL text for a saved model stage."""
-    stop = ", ".join(_sql_string(w) for w in STOP_WORDS)
+    stop = ", ".join(f"lower({_sql_string(w)})" for w in rule.stop_words)
     return (
-        f"filter(regexp_extract_all(lower(coalesce({text_col}, '')), '{TOKEN_PATTERN}', 0), "
-        f"t -> NOT array_contains(array({stop}), lower(t)))"
+        f"filter(regexp_extract_all(lower(coalesce({text_col}, '')), {_sql_string(rule.token_pattern)}, 0), "
+        f"t -> NOT array_contains(cast(array({stop}) AS array<string>), lower(t)))"
     )
 
 

@@ -18,21 +18,23 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentiloom.functions.text import terms
+from sentiloom.functions.text import PROJECT_TERMS, TermRule, terms
 from sentiloom.operators.corpus import term_occurrences
 from sentiloom.operators.ranking import global_rank
 
 VOCAB_SIZE = 262_144
 
 
-def term_statistics(df: DataFrame, text_col: str = "features_raw") -> DataFrame:
+def term_statistics(df: DataFrame, text_col: str = "features_raw", rule: TermRule = PROJECT_TERMS) -> DataFrame:
     """(term, n, df): total occurrences and rows containing the term."""
-    return row_term_counts(df, text_col, keep=()).groupBy("term").agg(
+    return row_term_counts(df, text_col, (), rule).groupBy("term").agg(
         F.sum("tf").alias("n"), F.count(F.lit(1)).alias("df")
     )
 
 
-def vocabulary(df: DataFrame, size: int = VOCAB_SIZE, text_col: str = "features_raw") -> DataFrame:
+def vocabulary(
+    df: DataFrame, size: int = VOCAB_SIZE, text_col: str = "features_raw", rule: TermRule = PROJECT_TERMS
+) -> DataFrame:
     """(term, n, df, idx) for the ``size`` most frequent terms.
 
     Only candidates are ranked: terms whose count reaches the cut, the largest
@@ -41,7 +43,7 @@ def vocabulary(df: DataFrame, size: int = VOCAB_SIZE, text_col: str = "features_
     fewer than the terms), so the long tail of rare terms never enters the sort.
     """
     # Kept only until the candidates are ranked, which materialises them.
-    stats = term_statistics(df, text_col).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = term_statistics(df, text_col, rule).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         per_count = stats.groupBy("n").agg(F.count(F.lit(1)).alias("_terms"))
         # The histogram is small: it has one row per distinct count value.
@@ -54,11 +56,16 @@ def vocabulary(df: DataFrame, size: int = VOCAB_SIZE, text_col: str = "features_
     return ranked.select("term", "n", "df", (F.col("_rank") - 1).cast("int").alias("idx"))
 
 
-def row_term_counts(df: DataFrame, text_col: str = "features_raw", keep: tuple[str, ...] = ("id",)) -> DataFrame:
+def row_term_counts(
+    df: DataFrame,
+    text_col: str = "features_raw",
+    keep: tuple[str, ...] = ("id",),
+    rule: TermRule = PROJECT_TERMS,
+) -> DataFrame:
     """One row per input row and distinct term in it, with ``tf``; no shuffle."""
     # In a sorted list equal terms form runs, and a run's length is the term's count.
     # The outer explode keeps the optimizer from copying the sort into a filter, where it would run once per term.
-    ordered = df.select(*keep, F.array_sort(terms(text_col)).alias("_terms"))
+    ordered = df.select(*keep, F.array_sort(terms(text_col, rule)).alias("_terms"))
     new_run = F.filter("_terms", lambda t, i: (i == 0) | (t != F.get("_terms", i - 1)))
     starts = F.filter(
         F.transform("_terms", lambda t, i: F.when((i == 0) | (t != F.get("_terms", i - 1)), i)), lambda i: i.isNotNull()

@@ -137,7 +137,7 @@ def auc_binned(
         .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     )
     # At most n_bins rows per group remain.
-    with_below = running_totals(binned, group_cols, "_bin", ["pos", "neg"], n_buckets=8)
+    with_below = running_totals(binned, group_cols, "_bin", ["pos", "neg"])
     agg = with_below.groupBy(*group_cols).agg(
         F.sum("pos").alias("_p"),
         F.sum("neg").alias("_n"),
@@ -165,6 +165,40 @@ def roc_curve(
     )
 
 
+def best_thresholds(
+    df: DataFrame,
+    group_cols: Sequence[str] = ("model_id",),
+    label: str = "label",
+    prediction: str = "prediction",
+    score: str = "raw_score",
+) -> DataFrame:
+    """Per group the score from which on to call rows positive so that F1 is best, with precision,
+    recall and F1 there and the F1 of the predictions as they stand (``f1_current``).
+
+    Every distinct score is tried; of equally good ones the highest is taken.  Groups without
+    positive rows have nulls.
+    """
+    points = roc_curve(df, group_cols, label, score)
+    positives = confusion_counts(df, group_cols, label, prediction).withColumn("_p", F.col("tp") + F.col("fn"))
+    current = F.when(F.col("_p") > 0, _ratio(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn")))
+    current = positives.select(*group_cols, "_p", current.alias("f1_current"))
+    tp, fp = F.col("tp"), F.col("fp")
+    tried = points.join(F.broadcast(current.select(*group_cols, "_p")), list(group_cols)).where(F.col("_p") > 0)
+    best = tried.groupBy(*group_cols).agg(
+        F.max(
+            F.struct(
+                _ratio(2 * tp, tp + fp + F.col("_p")).alias("f1"),
+                F.col("threshold"),
+                _ratio(tp, tp + fp).alias("precision"),
+                _ratio(tp, F.col("_p")).alias("recall"),
+            )
+        ).alias("_best")
+    )
+    return current.join(best, list(group_cols), "left").select(
+        *group_cols, *[F.col(f"_best.{c}").alias(c) for c in ("threshold", "precision", "recall", "f1")], "f1_current"
+    )
+
+
 def quality_report(
     df: DataFrame,
     group_cols: Sequence[str] = ("model_id",),

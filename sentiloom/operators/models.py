@@ -24,12 +24,12 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer, SQLTransformer, Word2Vec
+from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, SQLTransformer, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentiloom.functions.text import terms_sql
+from sentiloom.functions.text import PROJECT_TERMS, TermRule, terms_sql
 from sentiloom.operators.features import VOCAB_SIZE, vocabulary
 
 TEXT_COL = "features_raw"
@@ -48,8 +48,8 @@ EMBEDDING_STEP = 0.025
 EMBEDDING_SEED = 12345
 SENTENCE_CHUNK = 1000
 # Word2Vec training tasks.  The vectors depend on this number, so it never follows the
-# data or the cluster; raise it for a large corpus.
-EMBEDDING_TASKS = 1
+# data or the cluster; raise it for a very large corpus.
+EMBEDDING_TASKS = 16
 
 
 @dataclass(frozen=True)
@@ -98,8 +98,9 @@ def with_placeholder_label(df: DataFrame, label_col: str = "label") -> DataFrame
     return df.withColumn(label_col, F.lit(None).cast("double"))
 
 
-def terms_stage(text_col: str = TEXT_COL) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {terms_sql(text_col)} AS {TERMS_COL} FROM __THIS__")
+def terms_stage(text_col: str = TEXT_COL, rule: TermRule = PROJECT_TERMS) -> SQLTransformer:
+    """The term rule as a model stage, so that a saved model brings its own."""
+    return SQLTransformer(statement=f"SELECT *, {terms_sql(text_col, rule)} AS {TERMS_COL} FROM __THIS__")
 
 
 def tfidf_estimators(vocab_size: int = VOCAB_SIZE) -> list[Estimator]:
@@ -148,16 +149,26 @@ def training_frame(rows: DataFrame) -> DataFrame:
 def fit_featurizer(train: DataFrame, featurizer: str, embedding_tasks: int = EMBEDDING_TASKS) -> list[Transformer]:
     """Fit the term stage and one featurizer on training rows; returns fitted stages."""
     stage = terms_stage()
-    return [stage, *_fit_on_terms(stage.transform(train), featurizer, embedding_tasks)]
+    return [stage, *fit_on_terms(stage.transform(train), featurizer, embedding_tasks)]
 
 
-def _fit_on_terms(
-    with_terms: DataFrame, featurizer: str, embedding_tasks: int, vocab_size: int = VOCAB_SIZE
+def vocabulary_size(model: PipelineModel) -> int:
+    """Terms that a fitted model knows."""
+    featurizer = model.stages[1]
+    return len(featurizer.vocabulary) if isinstance(featurizer, CountVectorizerModel) else featurizer.getVectors().count()
+
+
+def fit_on_terms(
+    with_terms: DataFrame,
+    featurizer: str,
+    embedding_tasks: int,
+    vocab_size: int = VOCAB_SIZE,
+    rule: TermRule = PROJECT_TERMS,
 ) -> list[Transformer]:
     if featurizer == "tfidf":
         counter, idf = tfidf_estimators(vocab_size)
         # The vocabulary is ranked as a table, ties by term; the counter then reads one row per term in it.
-        vocab = vocabulary(with_terms, vocab_size, TEXT_COL)
+        vocab = vocabulary(with_terms, vocab_size, TEXT_COL, rule)
         counts = counter.fit(vocab.select(F.array("term").alias(TERMS_COL)))
         return [counts, idf.fit(counts.transform(with_terms))]
     if featurizer == "word2vec":
@@ -169,7 +180,11 @@ def _fit_on_terms(
 
 
 def fit_models(
-    train: DataFrame, specs: Iterable[ModelSpec], embedding_tasks: int = EMBEDDING_TASKS, concurrent: bool = True
+    train: DataFrame,
+    specs: Iterable[ModelSpec],
+    embedding_tasks: int = EMBEDDING_TASKS,
+    concurrent: bool = True,
+    rule: TermRule = PROJECT_TERMS,
 ) -> dict[int, PipelineModel]:
     """Fit every spec on ``train`` (usable training rows), sharing featurizers.
 
@@ -179,14 +194,14 @@ def fit_models(
     jobs, so the cluster works on all of them at once.
     """
     specs = list(specs)
-    stage = terms_stage()
+    stage = terms_stage(rule=rule)
     with_terms = stage.transform(training_frame(train)).persist(StorageLevel.MEMORY_AND_DISK)
     kept: list[DataFrame] = [with_terms]
     try:
         featurizers = sorted({s.featurizer for s in specs})
 
         def featurize(featurizer: str) -> tuple[list[Transformer], DataFrame]:
-            stages = [stage, *_fit_on_terms(with_terms, featurizer, embedding_tasks)]
+            stages = [stage, *fit_on_terms(with_terms, featurizer, embedding_tasks, rule=rule)]
             features = PipelineModel(stages=stages[1:]).transform(with_terms).select("label", FEATURES_COL)
             return stages, features.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -236,6 +251,21 @@ def margin() -> Column:
     return vector_to_array(F.col(RAW_COL))[1]
 
 
+def margins_of(features: DataFrame, classifiers: Mapping[tuple[int, float], Transformer]) -> DataFrame:
+    """``(model_id, reg_param, label, raw_score)`` of every row of ``features`` for every classifier, in one pass.
+
+    ``features`` has ``label`` and the features that all the classifiers were fitted on.
+    """
+    current = features.select("label", FEATURES_COL)
+    scores = []
+    for i, ((model_id, reg_param), classifier) in enumerate(sorted(classifiers.items())):
+        current = classifier.transform(current).withColumn(f"_margin_{i}", margin()).drop(RAW_COL, PROB_COL, PREDICTION_COL)
+        key = F.lit(model_id).cast("int").alias("model_id"), F.lit(reg_param).cast("double").alias("reg_param")
+        scores.append(F.struct(*key, F.col(f"_margin_{i}").alias("raw_score")))
+    each = current.select("label", F.explode(F.array(*scores)).alias("_s"))
+    return each.select("_s.model_id", "_s.reg_param", "label", "_s.raw_score")
+
+
 def probability() -> Column:
     """The classifier's probability of class 1 (logistic regression)."""
     return vector_to_array(F.col(PROB_COL))[1]

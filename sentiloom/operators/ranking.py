@@ -6,10 +6,9 @@ task.  The helpers here keep the work spread out:
 * :func:`global_rank` sorts with a range-partitioned ``orderBy``, counts rows per
   sorted partition, and adds each partition's offset (a table with one row per
   partition, broadcast) to the row's position inside its partition.
-* :func:`running_totals` cuts each group's order range into approximately equal
-  buckets from ``percentile_approx`` boundaries, takes per-bucket totals (a
-  small table), and adds the offset of all earlier buckets to a running sum
-  computed inside each bucket.
+* :func:`running_totals` adds up equal values first, sorts what is left the same
+  way, and adds the totals of a group's earlier partitions (a small table) to a
+  running sum inside each partition.
 """
 
 from __future__ import annotations
@@ -49,52 +48,28 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
 
 
 def running_totals(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_col: str,
-    value_cols: Sequence[str],
-    n_buckets: int = 256,
-    accuracy: int = 10000,
-    suffix: str = "_below",
+    df: DataFrame, group_cols: Sequence[str], order_col: str, value_cols: Sequence[str], suffix: str = "_below"
 ) -> DataFrame:
     """One row per group and distinct ``order_col`` value with, per value
     column, its sum at that value (``<col>``) and the sum over the group's
     smaller values (``<col><suffix>``).
 
-    Equal values always share a bucket, so ties never see each other.  Each
-    bucket holds about ``1 / n_buckets`` of a group's rows, so no task holds a
-    whole group.
+    The values are dealt to as many tasks as the sort of their number needs, so
+    neither a large group nor many groups end up in one task.
     """
-    fractions = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.groupBy(*group_cols).agg(F.percentile_approx(order_col, fractions, accuracy).alias("_bounds"))
-    # The bounds table has one row per group of at most n_buckets values.
-    with_bucket = df.join(F.broadcast(bounds), list(group_cols)).select(
-        *df.columns, F.size(F.filter("_bounds", lambda b: b < F.col(order_col))).alias("_bucket")
-    )
-    # Sum per (group, bucket, value) first, so ties collapse to one row.
-    per_value = with_bucket.groupBy(*group_cols, "_bucket", order_col).agg(
-        *[F.sum(v).alias(f"_tie_{v}") for v in value_cols]
-    )
-    bucket_totals = per_value.groupBy(*group_cols, "_bucket").agg(
-        *[F.sum(f"_tie_{v}").alias(f"_bt_{v}") for v in value_cols]
-    )
-    before_bucket = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_totals.select(
-        *group_cols,
-        "_bucket",
-        *[F.coalesce(F.sum(f"_bt_{v}").over(before_bucket), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
-    )
-    before_value = (
-        Window.partitionBy(*group_cols, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return per_value.join(F.broadcast(offsets), [*group_cols, "_bucket"]).select(
+    per_value = df.groupBy(*group_cols, order_col).agg(*[F.sum(v).alias(v) for v in value_cols])
+    tagged = cut_lineage(per_value.orderBy(*group_cols, order_col).withColumn("_part", F.spark_partition_id()))
+    # One row per group and partition that holds some of it.
+    totals = tagged.groupBy(*group_cols, "_part").agg(*[F.sum(v).alias(f"_all_{v}") for v in value_cols])
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group_cols, "_part", *[F.sum(f"_all_{v}").over(earlier).alias(f"_off_{v}") for v in value_cols])
+    inside = Window.partitionBy(*group_cols, "_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.select("*", *[F.sum(v).over(inside).alias(f"_in_{v}") for v in value_cols])
+    return local.join(F.broadcast(offsets), [*group_cols, "_part"]).select(
         *group_cols,
         order_col,
-        *[F.col(f"_tie_{v}").alias(v) for v in value_cols],
-        *[
-            (F.col(f"_off_{v}") + F.coalesce(F.sum(f"_tie_{v}").over(before_value), F.lit(0))).alias(f"{v}{suffix}")
-            for v in value_cols
-        ],
+        *value_cols,
+        *[(F.coalesce(f"_off_{v}", F.lit(0)) + F.coalesce(f"_in_{v}", F.lit(0))).alias(f"{v}{suffix}") for v in value_cols],
     )
 
 

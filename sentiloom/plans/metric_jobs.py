@@ -111,6 +111,19 @@ LEFT JOIN p ON p.model_a = a.model_id AND p.model_b = b.model_id
 """
 
 
+# F1 at every score that a model gave, and the best of them.
+DECISION_THRESHOLDS_SQL = f"""
+WITH p AS ({ROC_CURVE_POINTS_SQL}), c AS ({CELLS_SQL}),
+f AS (SELECT model_id, threshold, p.tp::DOUBLE / (p.tp + p.fp) AS precision, p.tpr AS recall,
+             2.0::DOUBLE * p.tp / (p.tp + p.fp + c.tp + c.fn) AS f1
+      FROM p JOIN c USING (model_id) WHERE c.tp + c.fn > 0),
+b AS (SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY f1 DESC, threshold DESC) AS place FROM f)
+SELECT c.model_id, b.threshold, b.precision, b.recall, b.f1,
+       CASE WHEN c.tp + c.fn > 0 THEN 2.0::DOUBLE * c.tp / (2 * c.tp + c.fp + c.fn) END AS f1_current
+FROM c LEFT JOIN b ON b.model_id = c.model_id AND place = 1
+"""
+
+
 def _predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "holdout_predictions")
 
@@ -202,3 +215,8 @@ def holdout_model_disagreement(spark: SparkSession, tables_dir: str) -> DataFram
         "n_disagree",
         F.try_divide(F.col("n_disagree").cast("double"), F.col("n_ids").cast("double")).alias("disagree_share"),
     )
+
+
+def decision_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model the score cut-off with the best F1, for models that call too few tweets positive."""
+    return metrics.best_thresholds(_predictions(spark, tables_dir))

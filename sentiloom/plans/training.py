@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiloom.functions.text import PROJECT_TERMS, TermRule
 from sentiloom.operators import corpus, metrics, models
 from sentiloom.operators.features import VOCAB_SIZE
 from sentiloom.session import work_dir
@@ -36,8 +37,8 @@ def check_model_id(model_id: int) -> int:
 
 def holdout_scores(fitted: dict[int, PipelineModel], test: DataFrame) -> DataFrame:
     """(model_id, id, label, prediction, raw_score) for every model on the hold-out rows,
-    scoring all models in one pass over the rows."""
-    return predictions_long(test, fitted, ["id", "label"], with_margin=True)
+    scoring all models in one pass over the rows; without ``id`` where they have none."""
+    return predictions_long(test, fitted, [c for c in ("id", "label") if c in test.columns], with_margin=True)
 
 
 def compare_models(
@@ -46,27 +47,41 @@ def compare_models(
     specs: list[models.ModelSpec],
     models_dir: str,
     embedding_tasks: int = models.EMBEDDING_TASKS,
+    rule: TermRule = PROJECT_TERMS,
+    split_on: str | Column = "id",
+    vocabulary_size: bool = False,
 ) -> DataFrame:
     """Split, fit each spec on the training side, save, and report hold-out quality.
 
     ``labelled`` holds (id, label, features_raw) rows.  Rows without a label are
     skipped; those with a label other than 0 or 1 go to ``<models_dir>/quarantine``.
+    ``split_on`` decides which side a row is on; rows equal in it stay together, and
+    rows split on something else need no ``id``.  With ``vocabulary_size`` the report also
+    says how many terms each model knows.
     """
-    split = corpus.with_split(corpus.usable_rows(labelled))
-    train = split.where(~F.col("is_test")).select("id", "label", "features_raw")
-    test = split.where(F.col("is_test")).select("id", "label", "features_raw")
-    fitted = models.fit_models(train, specs, embedding_tasks)
+    split = corpus.with_split(corpus.usable_rows(labelled), split_on)
+    columns = [c for c in ("id", "label", "features_raw") if c in labelled.columns]
+    train = split.where(~F.col("is_test")).select(*columns)
+    test = split.where(F.col("is_test")).select(*columns)
+    fitted = models.fit_models(train, specs, embedding_tasks, rule=rule)
     names = {s.model_id: s.model_name for s in specs}
     version = model_store.save_models(spark, models_dir, fitted, names)
-    _publish_quarantine(labelled, models_dir, version)
+    publish_quarantine(labelled, models_dir, version)
 
     scores = holdout_scores(fitted, test).persist(StorageLevel.MEMORY_AND_DISK)
     quality = metrics.quality_report(scores)
     sizes = split.select(
         F.struct(F.count_if(~F.col("is_test")).alias("n_train"), F.count_if("is_test").alias("n_test"))
     ).scalar()
-    spec_df = spark.createDataFrame([(s.model_id, s.model_name) for s in specs], "model_id int, model_name string")
-    spec_df = spec_df.select("*", sizes["n_train"].alias("n_train"), sizes["n_test"].alias("n_test"))
+    known = [(s.model_id, s.model_name, models.vocabulary_size(fitted[s.model_id]) if vocabulary_size else None) for s in specs]
+    spec_df = spark.createDataFrame(known, "model_id int, model_name string, vocabulary_size long")
+    spec_df = spec_df.select(
+        "model_id",
+        "model_name",
+        sizes["n_train"].alias("n_train"),
+        sizes["n_test"].alias("n_test"),
+        *(["vocabulary_size"] if vocabulary_size else []),
+    )
     report = metrics.report_per_model(spec_df, quality.drop("n"), counts=())
     try:
         report_path = versioned.publish(report.write, "parquet", f"{models_dir}/reports", version)
@@ -75,7 +90,8 @@ def compare_models(
     return spark.read.parquet(report_path)
 
 
-def _publish_quarantine(labelled: DataFrame, models_dir: str, version: str) -> None:
+def publish_quarantine(labelled: DataFrame, models_dir: str, version: str) -> None:
+    """Keep the rows whose label is neither null, 0 nor 1 beside the models, as one version."""
     invalid = corpus.quarantine_bad_labels(labelled).where(F.col("reason") == "invalid_label")
     versioned.publish(invalid.write, "parquet", f"{models_dir}/quarantine", version)
 
@@ -92,25 +108,34 @@ def train_and_compare_models(
 
 
 def train_all(
-    spark: SparkSession, labelled: DataFrame, specs: list[models.ModelSpec], models_dir: str
+    spark: SparkSession,
+    labelled: DataFrame,
+    specs: list[models.ModelSpec],
+    models_dir: str,
+    embedding_tasks: int = models.EMBEDDING_TASKS,
 ) -> dict[int, PipelineModel]:
     """Fit every spec on all usable rows of ``labelled`` (id, label, features_raw) and save them.
 
     Rows with a label other than null, 0 and 1 go to ``<models_dir>/quarantine``.
     """
     usable = corpus.usable_rows(labelled).select("id", "label", "features_raw")
-    fitted = models.fit_models(usable, specs)
+    fitted = models.fit_models(usable, specs, embedding_tasks)
     version = model_store.save_models(spark, models_dir, fitted, {s.model_id: s.model_name for s in specs})
-    _publish_quarantine(labelled, models_dir, version)
+    publish_quarantine(labelled, models_dir, version)
     return fitted
 
 
-def train_all_models(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
+def train_all_models(
+    spark: SparkSession,
+    tables_dir: str,
+    models_dir: str | None = None,
+    embedding_tasks: int = models.EMBEDDING_TASKS,
+) -> DataFrame:
     """Fit every catalogue model on all usable corpus rows and save them."""
     models_dir = models_dir or default_models_dir(spark, tables_dir, "all_rows")
     specs = model_specs(spark, tables_dir)
     corpus_df = read_table(spark, tables_dir, "tweet_corpus")
-    train_all(spark, corpus_df, specs, models_dir)
+    train_all(spark, corpus_df, specs, models_dir, embedding_tasks)
     usable = corpus.usable_rows(corpus_df).select("id", "label", "features_raw")
 
     occurrences = corpus.term_occurrences(usable, keep=()).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
@@ -134,14 +159,19 @@ def train_all_models(spark: SparkSession, tables_dir: str, models_dir: str | Non
     )
 
 
-def ensure_models(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> tuple[dict, bool]:
+def ensure_models(
+    spark: SparkSession,
+    tables_dir: str,
+    models_dir: str | None = None,
+    embedding_tasks: int = models.EMBEDDING_TASKS,
+) -> tuple[dict, bool]:
     """Load the catalogue's models, training and saving all of them if any fails."""
     models_dir = models_dir or default_models_dir(spark, tables_dir)
     ids = [s.model_id for s in model_specs(spark, tables_dir)]
     try:
         return model_store.load_models(spark, models_dir, ids, from_storage=True), False
     except model_store.ModelsMissing:
-        train_and_compare_models(spark, tables_dir, models_dir).collect()
+        train_and_compare_models(spark, tables_dir, models_dir, embedding_tasks).collect()
         return model_store.load_models(spark, models_dir, ids), True
 
 
@@ -152,7 +182,9 @@ def ensure_models_trained(spark: SparkSession, tables_dir: str, models_dir: str
     )
 
 
-def fit_one_model(spark: SparkSession, tables_dir: str, model_id: int) -> DataFrame:
+def fit_one_model(
+    spark: SparkSession, tables_dir: str, model_id: int, embedding_tasks: int = models.EMBEDDING_TASKS
+) -> DataFrame:
     """Fit one catalogue model on the training rows and score the hold-out rows:
     (id, label, score, prediction); the score is the margin for an SVM and the
     probability of label 1 for logistic regression."""
@@ -161,7 +193,7 @@ def fit_one_model(spark: SparkSession, tables_dir: str, model_id: int) -> DataFr
     split = corpus.with_split(corpus.usable_rows(read_table(spark, tables_dir, "tweet_corpus")))
     train = split.where(~F.col("is_test"))
     test = split.where(F.col("is_test"))
-    model = models.fit_models(train, [spec])[model_id]
+    model = models.fit_models(train, [spec], embedding_tasks)[model_id]
     score = models.probability() if spec.classifier == "logistic_regression" else models.margin()
     return models.score_rows(model, test, ["id", "label"], {"score": score}).select(
         "id", "label", "score", "prediction"

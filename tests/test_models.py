@@ -113,7 +113,7 @@ def test_predict_keeps_every_input_column(spark, fitted, scratch):
 def test_saved_vocabulary_breaks_ties_by_term(spark):
     df = spark.createDataFrame([(1, "zeta beta beta"), (2, "gamma alpha")], "id long, features_raw string")
     with_terms = models.terms_stage().transform(df)
-    counts, _ = models._fit_on_terms(with_terms, "tfidf", 1, vocab_size=2)
+    counts, _ = models.fit_on_terms(with_terms, "tfidf", 1, vocab_size=2)
     assert set(counts.vocabulary) == {"beta", "alpha"}
 
 

@@ -21,7 +21,7 @@ def test_running_totals_match_brute_force(spark):
     rng = random.Random(5)
     rows = [(rng.randint(1, 2), round(rng.random(), 2), rng.randint(0, 3)) for _ in range(300)]
     df = spark.createDataFrame(rows, "g int, s double, v long")
-    got = running_totals(df, ["g"], "s", ["v"], n_buckets=8).collect()
+    got = running_totals(df, ["g"], "s", ["v"]).collect()
     assert len(got) == len({(g, s) for g, s, _ in rows})
     for r in got:
         assert r.v_below == sum(v for g, s, v in rows if g == r.g and s < r.s)
