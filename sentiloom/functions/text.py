@@ -82,6 +82,12 @@ def terms(c: str | Column, rule: TermRule = PROJECT_TERMS) -> Column:
     return F.filter(regex_tokens(c, rule), lambda t: ~F.array_contains(stop, F.lower(t)))
 
 
+def hashtags(c: str | Column) -> Column:
+    """The distinct hashtags of a text, lower-cased, without the ``#``; null gives []."""
+    found = F.regexp_extract_all(F.coalesce(_col(c), F.lit("")), F.lit(r"#([\p{L}\p{N}_]+)"), F.lit(1))
+    return F.array_distinct(F.transform(found, F.lower))
+
+
 def _sql_string(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

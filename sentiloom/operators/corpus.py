@@ -6,6 +6,9 @@ quarantined; the text may be anything, null included (it then has no terms).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,6 +86,21 @@ def conflicting_label_texts(df: DataFrame) -> DataFrame:
     return by_text.where((F.col("n_positive") > 0) & (F.col("n_negative") > 0))
 
 
+def agreed_labels(sources: Sequence[DataFrame]) -> DataFrame:
+    """One row per text of all ``sources`` (id, label 0 or 1, features_raw): smallest id, label and number of records.
+
+    The label is the one that more of the text's records have, null if they are evenly split.  Records that are equal in
+    all columns count once, also across sources; records without a text are left out.
+    """
+    records = reduce(DataFrame.unionByName, sources).where(F.col("features_raw").isNotNull()).distinct()
+    by_text = records.groupBy("features_raw").agg(
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("label") == 1).alias("n_positive")
+    )
+    lead = 2 * F.col("n_positive") - F.col("n_records")
+    label = F.when(lead > 0, 1).when(lead < 0, 0).cast("int")
+    return by_text.select("id", label.alias("label"), "features_raw", "n_records", "n_positive")
+
+
 def texts_across_split(df: DataFrame) -> DataFrame:
     """Exact texts that occur in both training and hold-out rows."""
     split = with_split(usable_rows(df)).where(F.col("features_raw").isNotNull())

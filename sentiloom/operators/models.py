@@ -48,7 +48,8 @@ EMBEDDING_STEP = 0.025
 EMBEDDING_SEED = 12345
 SENTENCE_CHUNK = 1000
 # Word2Vec training tasks.  The vectors depend on this number, so it never follows the
-# data or the cluster; raise it for a very large corpus.
+# data or the cluster; raise it for a very large corpus.  Tasks of one executor train its copy of the
+# vectors together, so they differ a little from run to run; with one task they are repeatable.
 EMBEDDING_TASKS = 16
 
 

@@ -29,7 +29,7 @@ from sentiloom.sources import model_store, versioned
 from sentiloom.sources.csv_io import WRITE_OPTIONS, csv_reader, csv_writer
 from sentiloom.sources.tables import TWEET_STREAM, read_table, read_table_stream
 from sentiloom.streaming import dedup, running, scoring, windows
-from sentiloom.streaming.runner import run_to_end, start
+from sentiloom.streaming.runner import run_to_end, start, state_on_disk
 from sentiloom.streaming.sources import line_stream
 
 # Final results of the streams equal batch results over the whole feed table
@@ -89,7 +89,9 @@ def _run_changes(
 ) -> None:
     changes = running.append_changes(root, key_cols, schema, then)
     writer = stream.writeStream.outputMode("update").foreachBatch(changes)
-    run_to_end(start(writer, checkpoint, available_now, "30 seconds"))
+    with state_on_disk(stream.sparkSession):
+        query = start(writer, checkpoint, available_now, "30 seconds")
+    run_to_end(query)
 
 
 def _csv_stream(scored: DataFrame, out: str, checkpoint: str, available_now: bool, partition_by=None):
@@ -244,7 +246,9 @@ def stream_running_top_words(
 
     counts = words.word_counts(_feed(spark, tables_dir, max_files_per_trigger))
     writer = counts.writeStream.outputMode("update").foreachBatch(publish_top)
-    run_to_end(start(writer, ckpt, available_now, "30 seconds"))
+    with state_on_disk(spark):
+        query = start(writer, ckpt, available_now, "30 seconds")
+    run_to_end(query)
     path = versioned.latest(spark, tops)
     return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
 
@@ -404,7 +408,9 @@ def stream_dedup_replays(
     out, ckpt = _dirs(spark, "dedup", tables_dir, out_dir)
     deduped = dedup.drop_replays(_feed(spark, tables_dir, max_files_per_trigger), "line_id")
     writer = deduped.writeStream.outputMode("append").format("parquet")
-    run_to_end(start(writer, ckpt, available_now, path=out))
+    with state_on_disk(spark):
+        query = start(writer, ckpt, available_now, path=out)
+    run_to_end(query)
     return spark.read.schema(TWEET_STREAM).parquet(out)
 
 
@@ -468,6 +474,52 @@ def score_text_files(
     return spark.read.schema(scored_schema).parquet(f"{out_dir}/output").select("features_raw", "model_id", "prediction")
 
 
+def score_any_stream(
+    rows: DataFrame, text_col: str, models: Mapping[int, PipelineModel], out_dir: str, available_now: bool = True
+) -> DataFrame:
+    """Score any stream with a text column into checkpointed CSV under ``out_dir``, one folder per model.
+
+    Returns the rows read back: the stream's own columns and types, then model, prediction and time
+    (see :func:`scoring.scored_rows` for their names).  Lists, maps and structs are written as JSON, binary values as Base64.
+    """
+    scored, (model_col, *_) = scoring.scored_rows(rows, text_col, models)
+    written, read, schema = [], [], T.StructType()
+    for field in scored.schema.fields:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            as_text, as_value = F.to_json(column, {"ignoreNullFields": "false"}), F.from_json(column, field.dataType)
+        elif isinstance(field.dataType, T.BinaryType):
+            as_text, as_value = F.base64(column), F.unbase64(column)
+        else:
+            as_text = as_value = column
+        written.append(as_text.alias(field.name))
+        read.append(as_value.alias(field.name))
+        if field.name != model_col:
+            schema.add(field.name, field.dataType if as_text is column else T.StringType())
+    run_to_end(_csv_stream(scored.select(*written), f"{out_dir}/output", f"{out_dir}/checkpoint", available_now, model_col))
+    found = csv_reader(rows.sparkSession, schema).csv(f"{out_dir}/output")
+    # The model comes from the folders' names; without rows there are none.
+    model = F.col(model_col) if model_col in found.columns else F.lit(None)
+    return found.withColumn(model_col, model.cast("int")).select(*read)
+
+
+def score_own_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    stream: DataFrame | None = None,
+    text_col: str = "text",
+    out_dir: str | None = None,
+    models_dir: str | None = None,
+    available_now: bool = True,
+) -> DataFrame:
+    """Score a stream of the caller's own with the four saved models; by default the turns of the conversations."""
+    models, _ = training.ensure_models(spark, tables_dir, models_dir)
+    if stream is None:
+        stream = read_table_stream(spark, tables_dir, "conversations")
+    out_dir = out_dir or fresh_run_dir(spark, "streams/score_own", tables_dir)
+    return score_any_stream(stream, text_col, models, out_dir, available_now)
+
+
 def run_scoring_job(
     spark: SparkSession,
     tables_dir: str,

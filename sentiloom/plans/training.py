@@ -287,14 +287,18 @@ def fit_tfidf_logreg(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_one_model(spark, tables_dir, 2)
 
 
-def fit_w2v_logreg(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fit_w2v_logreg(
+    spark: SparkSession, tables_dir: str, embedding_tasks: int = models.EMBEDDING_TASKS
+) -> DataFrame:
     """Model 3 fitted on the training rows, scored on the hold-out rows."""
-    return fit_one_model(spark, tables_dir, 3)
+    return fit_one_model(spark, tables_dir, 3, embedding_tasks)
 
 
-def fit_w2v_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fit_w2v_svm(
+    spark: SparkSession, tables_dir: str, embedding_tasks: int = models.EMBEDDING_TASKS
+) -> DataFrame:
     """Model 4 fitted on the training rows, scored on the hold-out rows."""
-    return fit_one_model(spark, tables_dir, 4)
+    return fit_one_model(spark, tables_dir, 4, embedding_tasks)
 
 
 def predict(spark: SparkSession, df: DataFrame, model_id: int, models_dir: str) -> DataFrame:

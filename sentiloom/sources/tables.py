@@ -29,6 +29,15 @@ CORPUS_CSV_LINES = T.StructType(
     ]
 )
 
+CONVERSATIONS = T.StructType(
+    [
+        T.StructField("conv_id", T.LongType()),
+        T.StructField("turn", T.LongType()),
+        T.StructField("role", T.StringType()),
+        T.StructField("text", T.StringType()),
+    ]
+)
+
 TWEET_STREAM = T.StructType(
     [
         T.StructField("line_id", T.LongType()),
@@ -62,6 +71,8 @@ MODEL_SPECS = T.StructType(
 SCHEMAS = {
     "tweet_corpus": TWEET_CORPUS,
     "corpus_csv_lines": CORPUS_CSV_LINES,
+    "quoted_csv_lines": CORPUS_CSV_LINES,
+    "conversations": CONVERSATIONS,
     "tweet_stream": TWEET_STREAM,
     "holdout_predictions": HOLDOUT_PREDICTIONS,
     "model_specs": MODEL_SPECS,

@@ -9,9 +9,35 @@ on a processing-time trigger until stopped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB on the executors' disks, not in memory.
+
+    For queries whose keys are never evicted.  A query keeps the setting it was started with, and a checkpoint the store it
+    was created with; other queries of the session are not affected.
+    """
+    before = spark.conf.get(STATE_STORE_CONF, None)
+    spark.conf.set(STATE_STORE_CONF, DISK_STATE)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE_CONF)
+        else:
+            spark.conf.set(STATE_STORE_CONF, before)
+
+
 def start(
     writer: DataStreamWriter,
     checkpoint: str,

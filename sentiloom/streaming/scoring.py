@@ -91,6 +91,29 @@ def scored_feed(stream: DataFrame, models: Mapping[int, PipelineModel]) -> DataF
     return scored.withColumn("scored_at", F.current_timestamp())
 
 
+def free_name(name: str, taken: Sequence[str]) -> str:
+    """``name``, with underscores behind it until no column in ``taken`` has it."""
+    while name.lower() in {t.lower() for t in taken}:
+        name += "_"
+    return name
+
+
+def scored_rows(
+    rows: DataFrame, text_col: str, models: Mapping[int, PipelineModel]
+) -> tuple[DataFrame, tuple[str, str, str]]:
+    """Every row of any table or stream once per model, its columns unchanged, with model id, prediction and time.
+
+    Also returns the names of these three columns: ``model_id``, ``prediction`` and ``scored_at``, or those with
+    underscores behind them where the rows have such columns themselves.
+    """
+    added = tuple(free_name(c, rows.columns) for c in ("model_id", PREDICTION_COL, "scored_at"))
+    # The rows travel as one value, so no name in them can meet a model's own columns.
+    packed = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("_row"), F.col(f"`{text_col}`").alias("features_raw"))
+    scored = predictions_long(packed, models, ["_row"])
+    values = F.col("model_id"), F.col(PREDICTION_COL), F.current_timestamp()
+    return scored.select(*[F.col(f"_row.`{c}`") for c in rows.columns], *[v.alias(n) for v, n in zip(values, added)]), added
+
+
 def scored_feed_one(stream: DataFrame, model: PipelineModel) -> DataFrame:
     """(line_id, features_raw, prediction, scored_at) with one model; a label column, if any, is kept."""
     keep = ["line_id", "features_raw"] + (["label"] if "label" in stream.columns else [])

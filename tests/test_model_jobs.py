@@ -1,6 +1,7 @@
 """Model jobs on the small tables, held to the laws that tie their results together."""
 
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,13 +48,24 @@ def test_misclassified_rows_are_the_wrong_predictions(spark, small_dir, fitted,
     assert sorted((r.id, r.kind) for r in found) == expected
 
 
+@pytest.fixture(scope="module")
+def repeatable(spark, small_dir, tmp_path_factory):
+    """Models whose word vectors were trained in one task, which gives the same vectors every time."""
+    return training.ensure_models(spark, small_dir, str(tmp_path_factory.mktemp("models")), embedding_tasks=1)[0]
+
+
 @pytest.mark.parametrize(
     "model_id, fit",
-    list(enumerate([training.fit_tfidf_svm, training.fit_tfidf_logreg, training.fit_w2v_logreg, training.fit_w2v_svm], 1)),
+    [
+        (1, training.fit_tfidf_svm),
+        (2, training.fit_tfidf_logreg),
+        (3, partial(training.fit_w2v_logreg, embedding_tasks=1)),
+        (4, partial(training.fit_w2v_svm, embedding_tasks=1)),
+    ],
 )
-def test_one_model_fits_like_all_together(spark, small_dir, fitted, holdout, model_id, fit):
+def test_one_model_fits_like_all_together(spark, small_dir, repeatable, holdout, model_id, fit):
     score = models.probability() if model_id in (2, 3) else models.margin()
-    together = models.score_rows(fitted[model_id], holdout, ["id"], {"score": score}).collect()
+    together = models.score_rows(repeatable[model_id], holdout, ["id"], {"score": score}).collect()
     alone = {r.id: r.score for r in fit(spark, small_dir).collect()}
     assert alone == {r.id: pytest.approx(r.score, abs=1e-4) for r in together}
 
