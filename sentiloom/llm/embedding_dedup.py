@@ -1,7 +1,7 @@
 """Near-duplicate vectors by cosine, through one small-world graph per shard.
 
 Vectors are dealt into shards of bounded size.  Each shard's graph is queried with the vectors of every
-shard; the beam is widened until an audit finds enough planted neighbours again, and what no beam is
+shard: a task holds one graph and lets several shards pass, one after another, without their graphs.  The beam is widened until an audit finds enough planted neighbours again, and what no beam is
 sure to find is compared outright.  Links are confirmed in double precision, counted and joined to
 groups inside the task, so that a group of copies costs one row per member and shard, however many
 pairs it has.
@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from sentiloom.llm.arrow_batches import sorted_groups
 from sentiloom.llm.components import connected_components
-from sentiloom.llm.small_world import WIDEST, SmallWorld
+from sentiloom.llm.small_world import WIDEST, Nodes, SmallWorld
 from sentiloom.session import cut_lineage
 
 COSINE = 0.9
 #: Vectors in one shard.
 SHARD_ROWS = 16384
+#: Shards that ask one copy of a graph.  More of them save shuffled graphs, fewer make more tasks.
+ASKING_SHARDS = 8
 
 
 def _usable() -> F.Column:
@@ -33,29 +35,52 @@ def _usable() -> F.Column:
     return F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
 
 
+def _units(x: np.ndarray) -> np.ndarray:
+    """Rows scaled to length one, in double precision."""
+    x = x.astype(np.float64)
+    # Scaled first, so that squares neither vanish nor overflow.
+    x /= np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
 def _shards(vectors: DataFrame) -> DataFrame:
-    """One row per shard: its number, and packed, its row numbers, unit vectors and graph."""
+    """One row per shard: its number, how many there are, and packed, what it asks with and the graph it is asked by.
+
+    Vectors stay as they were stored, which takes less room than unit vectors.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["size", "shard"]):
             rows = group.column("row").to_numpy()
             x = group.column("embedding").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-            x = x.reshape(len(rows), -1).astype(np.float64)
-            # Scaled first, so that squares neither vanish nor overflow.
-            x /= np.abs(x).max(axis=1, keepdims=True)
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
-            names = [group.column(c)[0].as_py() for c in ("size", "shard")]
-            packed = pickle.dumps((rows, x, SmallWorld(x).without_vectors()), protocol=5)
-            columns = [pa.array([v]) for v in (*names, packed)]
-            yield pa.RecordBatch.from_arrays(columns, names=["size", "shard", "packed"])
+            x = x.reshape(len(rows), -1)
+            graph = SmallWorld(_units(x)).without_vectors()
+            graph.leader = graph.leader.astype(np.int32)
+            names = [group.column(c)[0].as_py() for c in ("size", "shard", "shards")]
+            packed = [pickle.dumps(v, protocol=5) for v in ((rows, x, graph.leader, graph.all_nodes), (rows, x, graph))]
+            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (*names, *packed)], names=["size", "shard", "shards", "asks", "graph"])
 
     sized = vectors.withColumn("size", F.size("embedding").cast("long"))
     shards = sized.groupBy("size").agg(F.ceil(F.count(F.lit(1)) / SHARD_ROWS).alias("shards"))
     # One row per vector length, as a rule one in all.
     dealt = sized.join(shards, "size").withColumn("shard", F.pmod(F.xxhash64("row"), F.col("shards")))
     ordered = dealt.repartition("size", "shard").sortWithinPartitions("size", "shard", F.xxhash64("row"))
-    packed = ordered.select("size", "shard", "row", "embedding")
-    return packed.mapInArrow(pack, "size long, shard long, packed binary")
+    packed = ordered.select("size", "shard", "shards", "row", "embedding")
+    return packed.mapInArrow(pack, "size long, shard long, shards long, asks binary, graph binary")
+
+
+def _meetings(shards: DataFrame) -> DataFrame:
+    """Every pair of shards once: each graph, followed by the shards up to its own that ask it.
+
+    ``asking`` is -1 for the graph.  Rows of one graph and group of asking shards are neighbours in one partition.
+    """
+    group = F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("shard") / ASKING_SHARDS))).alias("group")
+    graphs = shards.select("size", F.col("shard").alias("asked"), group, F.lit(-1).cast("long").alias("asking"), F.col("graph").alias("packed"))
+    asked = F.explode(F.sequence("shard", F.col("shards") - 1)).alias("asked")
+    group = F.floor(F.col("shard") / ASKING_SHARDS).alias("group")
+    asking = shards.select("size", asked, group, F.col("shard").alias("asking"), F.col("asks").alias("packed"))
+    both = graphs.unionByName(asking)
+    return both.repartition("size", "asked", "group").sortWithinPartitions("size", "asked", "group", "asking")
 
 
 class _Groups:
@@ -75,11 +100,11 @@ class _Groups:
 
 
 def linked_rows(
-    asked: SmallWorld, queries: np.ndarray, graph: SmallWorld, index: np.ndarray, same: bool
+    asked: SmallWorld | Nodes, queries: np.ndarray, graph: SmallWorld, index: np.ndarray, same: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     """Group root and number of links of each row of ``queries`` and, after them, of ``index``.
 
-    Each side comes with its graph.  With ``same`` the two are one shard, whose rows are counted once.
+    Each side comes with its graph, that of ``queries`` without its links.  With ``same`` the two are one shard, whose rows are counted once.
     """
     shift = 0 if same else len(queries)
     groups = _Groups(shift + len(index))
@@ -124,13 +149,13 @@ def linked_rows(
     return roots, groups.links
 
 
-def _members(graph: SmallWorld) -> dict[int, np.ndarray]:
+def _members(graph: SmallWorld | Nodes) -> dict[int, np.ndarray]:
     order = np.argsort(graph.leader, kind="stable")
     nodes, first = np.unique(graph.leader[order], return_index=True)
     return dict(zip(nodes.tolist(), np.split(order, first[1:])))
 
 
-def _spread(graph: SmallWorld, vectors: np.ndarray) -> np.ndarray:
+def _spread(graph: SmallWorld | Nodes, vectors: np.ndarray) -> np.ndarray:
     """Per node, the angle to the furthest row folded into it."""
     angle = np.arccos(np.clip(np.einsum("ij,ij->i", vectors, vectors[graph.leader]), -1, 1))
     angle[graph.leader == np.arange(len(vectors))] = 0
@@ -171,21 +196,24 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pair in batch.to_pylist():
-                same = pair["a"] == pair["b"]
-                rows_a, vectors_a, asked = pickle.loads(pair["packed_a"])
-                rows_b, vectors_b, graph = pickle.loads(pair["packed_b"])
-                sides = asked.with_vectors(vectors_a), vectors_a, graph.with_vectors(vectors_b), vectors_b
-                roots, links = linked_rows(*sides, same)
-                numbers = rows_a if same else np.concatenate([rows_a, rows_b])
+            for i in range(batch.num_rows):
+                asked, asking = (batch.column(c)[i].as_py() for c in ("asked", "asking"))
+                rows, x, *rest = pickle.loads(batch.column("packed")[i].as_buffer())
+                x = _units(x)
+                if asking < 0:
+                    index_rows, index, graph = rows, x, rest[0].with_vectors(x)
+                    continue
+                same = asking == asked
+                asks = graph if same else Nodes(x.astype(np.float32), *rest)
+                roots, links = linked_rows(asks, x, graph, index, same)
+                numbers = rows if same else np.concatenate([rows, index_rows])
                 found = np.flatnonzero(links)
                 columns = [numbers[found], numbers[roots[found]], links[found]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["row", "root", "links"])
 
-    a = shards.withColumnsRenamed({"shard": "a", "packed": "packed_a"})
-    b = shards.withColumnsRenamed({"shard": "b", "packed": "packed_b"})
-    pairs = a.select("size", "a").join(b.select("size", "b"), "size").where("a <= b")
-    work = pairs.join(a, ["size", "a"]).join(b, ["size", "b"]).repartition("size", "a", "b")
+    # A shard that no vector was dealt to has no graph and is not asked.
+    dealt = shards.select("size", F.col("shard").alias("asked"))
+    work = _meetings(shards).join(F.broadcast(dealt), ["size", "asked"], "left_semi")
     found = cut_lineage(work.mapInArrow(run, "row long, root long, links long"))
 
     groups = connected_components(found, "row", "root")

@@ -9,6 +9,8 @@ that may not be found that way are listed apart.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
 #: Links per node.
@@ -23,6 +25,15 @@ WIDEST = 256
 _QUERIES = 1024
 
 
+@dataclass
+class Nodes:
+    """The nodes of a graph without their links: what a shard brings along to ask another shard's graph."""
+
+    vectors: np.ndarray
+    leader: np.ndarray
+    all_nodes: np.ndarray
+
+
 class SmallWorld:
     """A graph over the rows of ``vectors``; ``leader`` names the node that stands for each row."""
 
@@ -78,8 +89,9 @@ class SmallWorld:
         return both
 
     def without_vectors(self) -> SmallWorld:
-        """The graph alone, to be stored beside the vectors."""
+        """The finished graph alone, to be stored beside the vectors."""
         self.vectors = np.zeros((0, 0), np.float32)
+        self.layers = [(links, None) for links, _ in self.layers]
         return self
 
     def with_vectors(self, vectors: np.ndarray) -> SmallWorld:
