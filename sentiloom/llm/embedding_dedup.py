@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sentiloom.llm.arrow_batches import sorted_groups
 from sentiloom.llm.components import connected_components
+from sentiloom.llm.joins import broadcast_if_small
 from sentiloom.llm.small_world import WIDEST, Nodes, SmallWorld
 from sentiloom.session import cut_lineage
 
@@ -224,10 +225,12 @@ def near_duplicates(vectors: DataFrame) -> DataFrame:
         .join(groups.withColumnRenamed("node", "row"), "row", "left")
         .withColumn("component", F.coalesce("component", "row"))
     )
-    first = joined.groupBy("component").agg(F.min(F.struct(F.col("vec_id").isNull(), "vec_id", "row")).alias("first"))
-    return joined.join(first, "component").select(
+    # Rows without links are groups of their own and stay out of the join.
+    several = joined.where("n_links > 0").groupBy("component")
+    first = several.agg(F.min(F.struct(F.col("vec_id").isNull(), "vec_id", "row")).alias("first"))
+    return joined.join(broadcast_if_small(cut_lineage(first)), "component", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.col("first.vec_id").alias("component_id"),
-        (F.col("row") == F.col("first.row")).alias("kept"),
+        F.when(F.col("first").isNull(), F.col("vec_id")).otherwise(F.col("first.vec_id")).alias("component_id"),
+        (F.col("first").isNull() | (F.col("row") == F.col("first.row"))).alias("kept"),
     )

@@ -116,7 +116,8 @@ def ssh_size(data: bytes) -> int:
 def run_of(text: str, start: int, line: re.Pattern, most: int) -> tuple[str, int]:
     """Up to ``most`` characters of an encoded run over as many lines as it takes, and where they end in ``text``."""
     parts, at = [], start
-    while most and (m := line.match(text, at)):
+    # A match ends soon after what is still needed, so long lines are not read again for every candidate in them.
+    while most and (m := line.match(text, at, at + most + 1024)):
         part = m[1][:most]
         parts.append(part)
         most -= len(part)
