@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import time
 import uuid
 
@@ -16,16 +15,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs keep their checkpoints, models and stream output under it, so they
-    survive the loss of any executor.  On a cluster it must be set; only a
-    local-mode session, where the driver's disk is the whole cluster, gets a
-    fresh scratch folder when none is named.
+    survive the loss of any executor.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="sentiloom-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
     return root.rstrip("/")
 
 

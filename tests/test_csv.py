@@ -120,3 +120,36 @@ def test_record_starts_equal_a_character_reader(spark):
         for r in part.collect():
             found[r.file_name].add(r.line_no)
     assert found == want
+
+
+def test_large_files_are_read_in_parts(spark, scratch):
+    """One file with quoted line breaks gives the same rows from one task and from many."""
+    import os
+
+    from sentiloom.plans.csv_jobs import load_csv_files
+    from sentiloom.sources.csv_delivery import delivered_lines
+
+    draw = random.Random(4)
+    os.makedirs(f"{scratch}/in")
+    wanted = {}
+    for name, end in (("a.csv", "\n"), ("b.csv", "\r\n")):
+        # Made-up records.
+        with open(f"{scratch}/in/{name}", "w", newline="") as f:
+            out = csv.writer(f, lineterminator=end)
+            out.writerow(["id", "label", "text"])
+            for i in range(3000):
+                text = "".join(draw.choices(["é", "word ", ",", '"', "\n", "x"], k=draw.randint(1, 12)))
+                out.writerow([len(wanted), i % 2, text])
+                wanted[len(wanted)] = (i % 2, text)
+    before, found = spark.conf.get("spark.sql.files.maxPartitionBytes"), []
+    try:
+        for size in ("128m", "4k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            lines = delivered_lines(spark, f"{scratch}/in")
+            assert lines.groupBy("file_name").agg({"line_no": "max"}).count() == 2
+            rows = load_csv_files(spark, f"{scratch}/in", f"{scratch}/{size}").collect()
+            found.append(sorted((r.file_name, r.line_no, r.id, r.label, r.features_raw) for r in rows))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found[0] == found[1]
+    assert {i: (label, text) for _, _, i, label, text in found[0]} == wanted
