@@ -48,9 +48,10 @@ EMBEDDING_STEP = 0.025
 EMBEDDING_SEED = 12345
 SENTENCE_CHUNK = 1000
 # Word2Vec training tasks.  The vectors depend on this number, so it never follows the
-# data or the cluster; raise it for a very large corpus.  Tasks of one executor train its copy of the
-# vectors together, so they differ a little from run to run; with one task they are repeatable.
-EMBEDDING_TASKS = 16
+# data or the cluster.  One task gives the same vectors in every run, so that word and document vectors of
+# separate jobs belong together.  Tasks of one executor train its copy of the vectors together, with results that
+# differ from run to run; a large corpus is worth it, a small one leaves each task too little to learn from.
+EMBEDDING_TASKS = 1
 
 
 @dataclass(frozen=True)
