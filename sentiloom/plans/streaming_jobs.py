@@ -319,18 +319,14 @@ def stream_window_sentiment(
     models, _ = training.ensure_models(spark, tables_dir, models_dir)
     out, ckpt = _dirs(spark, "window_sentiment", tables_dir, out_dir)
     feed = _feed(spark, tables_dir, max_files_per_trigger).where(F.col("posted_at").isNotNull())
-    scored = scoring.predictions_long(feed, models, ["posted_at"])
-    schema = T.StructType(
-        [
-            *WINDOW_COUNT_SCHEMA.fields[:2],
-            T.StructField("model_id", T.IntegerType()),
-            T.StructField("n_lines", T.LongType()),
-            T.StructField("n_positive", T.LongType()),
-        ]
-    )
-    _run_changes(windows.hourly_positive_counts(scored), out, ckpt, available_now, ["window_start", "model_id"], schema)
-    cur = running.current(spark, out, ["window_start", "model_id"], schema)
-    return cur.select(
+    # One row per hour holds the counts of all models, so each line is counted once.
+    counts = windows.hourly_positive_counts(scoring.predictions_wide(feed, models), sorted(models))
+    positives = {m: f"n_positive_{m}" for m in sorted(models)}
+    schema = T.StructType([*WINDOW_COUNT_SCHEMA.fields, *[T.StructField(c, T.LongType()) for c in positives.values()]])
+    _run_changes(counts, out, ckpt, available_now, ["window_start"], schema)
+    cur = running.current(spark, out, ["window_start"], schema)
+    per_model = F.explode(F.create_map(*[c for m, name in positives.items() for c in (F.lit(m), F.col(name))]))
+    return cur.select("window_start", "window_end", "n_lines", per_model.alias("model_id", "n_positive")).select(
         "window_start",
         "window_end",
         "model_id",
@@ -402,8 +398,8 @@ def stream_dedup_replays(
     """Pass each line offset once: lines re-sent after a reconnect are dropped.
 
     Seen line ids live in the query's checkpointed state, so a restart never
-    passes a line twice.  Copies are first collapsed inside each read task, so a
-    line re-sent many times reaches its state task once per read task.
+    passes a line twice.  Copies are first collapsed inside each batch of rows that a
+    read task handles, so a line re-sent many times reaches its state task once per such batch.
     """
     out, ckpt = _dirs(spark, "dedup", tables_dir, out_dir)
     deduped = dedup.drop_replays(_feed(spark, tables_dir, max_files_per_trigger), "line_id")

@@ -3,48 +3,34 @@
 Spark's streaming ``dropDuplicates`` sends every copy of a key to the one task
 that owns it in the state store.  A key re-sent many times in a micro-batch (a
 reconnect storm replaying the same offsets) would then pile into that one task.
-``drop_replays`` first keeps only the first row per key inside each map task,
-with Arrow batches and no shuffle, so at most one row per input task reaches the
-keyed exchange; the state store then passes each key once across all batches
-and restarts.
+``drop_replays`` first keeps only the first row per key inside each Arrow batch
+of the read tasks, without a shuffle, so a batch of thousands of copies sends
+one row to the keyed exchange; the state store then passes each key once across
+all micro-batches and restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
-def first_rows_per_key(key: str):
-    """Per-task filter for ``mapInArrow``: the first row of each key value in the task.
+def first_rows_per_key(key: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Filter for ``mapInArrow``: the first row of each key value in every batch.
 
-    Keys are compared exactly (Arrow-backed values, no float conversion); all
-    nulls count as one key, as in ``dropDuplicates``.  Memory is one entry per
-    distinct key of the task's input split.
+    All nulls count as one key, as in ``dropDuplicates``.  Nothing is remembered
+    from one batch to the next, so memory does not grow with the input.
     """
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set = set()
-        seen_null = False
         for batch in batches:
-            keys = pd.Series(batch.column(key).to_pandas(types_mapper=pd.ArrowDtype))
-            null = keys.isna().to_numpy(dtype=bool)
-            first = ~keys.duplicated().to_numpy(dtype=bool)
-            keep = first & ~null
-            idx = np.flatnonzero(keep)
-            if seen and idx.size:
-                fresh = np.fromiter((k not in seen for k in keys.iloc[idx]), dtype=bool, count=idx.size)
-                keep[idx[~fresh]] = False
-                idx = idx[fresh]
-            seen.update(keys.iloc[idx].tolist())
-            if not seen_null and null.any():
-                keep[np.argmax(null)] = True
-                seen_null = True
-            yield batch.filter(pa.array(keep))
+            codes = pc.dictionary_encode(batch.column(key), null_encoding="encode").indices
+            _, first = np.unique(codes.to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(pa.array(np.sort(first)))
 
     return collapse
 

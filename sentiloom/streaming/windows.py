@@ -6,6 +6,8 @@ window_end)``.  Lines without a posting time are left out.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +36,8 @@ def hourly_counts_with_watermark(feed: DataFrame, lateness: str = "1 hour") -> D
     return _flat(timed.groupBy(F.window("posted_at", HOUR).alias("w")).agg(F.count(F.lit(1)).alias("n_lines")))
 
 
-def hourly_positive_counts(scored: DataFrame) -> DataFrame:
-    """Per hour and model: lines and lines predicted 1, from one row per line and model."""
+def hourly_positive_counts(scored: DataFrame, model_ids: Sequence[int]) -> DataFrame:
+    """Lines per hour and, per model, those predicted 1 (``n_positive_<id>``), from lines with ``prediction_<id>``."""
     timed = scored.where(F.col("posted_at").isNotNull())
-    counts = timed.groupBy(F.window("posted_at", HOUR).alias("w"), "model_id").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("prediction") == 1.0).alias("n_positive")
-    )
-    return _flat(counts, "model_id")
+    positives = [F.count_if(F.col(f"prediction_{m}") == 1.0).alias(f"n_positive_{m}") for m in model_ids]
+    return _flat(timed.groupBy(F.window("posted_at", HOUR).alias("w")).agg(F.count(F.lit(1)).alias("n_lines"), *positives))

@@ -120,7 +120,7 @@ def test_scoring_job_second_start_trains_nothing_and_resumes(spark, scratch, sma
     assert sorted(r.model_id for r in report.collect()) == [1, 2, 3, 4]
 
 
-def test_replay_filter_keeps_first_row_per_key_across_batches():
+def test_replay_filter_keeps_first_row_per_key_of_each_batch():
     import pyarrow as pa
 
     from sentiloom.streaming.dedup import first_rows_per_key
@@ -133,9 +133,10 @@ def test_replay_filter_keeps_first_row_per_key_across_batches():
         pa.record_batch({"line_id": pa.array([3, 7, 3], pa.int64()), "text": list("klm")}),
     ]
     kept = pa.Table.from_batches(list(first_rows_per_key("line_id")(iter(batches))))
-    # Brute force: walk the rows in order and keep a key the first time it is seen.
-    seen, expected = set(), []
+    # Brute force: walk each batch in order and keep a key the first time it is seen there.
+    expected = []
     for b in batches:
+        seen = set()
         for k, t in zip(b.column("line_id").to_pylist(), b.column("text").to_pylist()):
             if k not in seen:
                 seen.add(k)
