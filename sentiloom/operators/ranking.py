@@ -71,103 +71,3 @@ def running_totals(
         *value_cols,
         *[(F.coalesce(f"_off_{v}", F.lit(0)) + F.coalesce(f"_in_{v}", F.lit(0))).alias(f"{v}{suffix}") for v in value_cols],
     )
-
-
-_RUNNING = {"sum": F.sum, "max": F.max}
-
-
-def _block_offsets(
-    per_block: DataFrame,
-    group_cols: Sequence[str],
-    kinds: dict[str, str],
-    totals: dict[str, str],
-    fan_out: int,
-) -> DataFrame:
-    """Per block, the aggregate of every earlier block of its group (``_off<col>``).
-
-    Blocks are cut again into super-blocks of ``fan_out`` blocks.  Offsets of
-    super-blocks come from a window over the super-block table, offsets inside a
-    super-block from a window over at most ``fan_out`` blocks; no task orders a
-    whole group's block table.  ``totals`` columns aggregate the whole group from
-    the super-block table.
-    """
-    cols = list(kinds)
-    with_super = per_block.withColumn("_super", F.floor(F.col("_block") / fan_out))
-    per_super = with_super.groupBy(*group_cols, "_super").agg(*[_RUNNING[kinds[c]](c).alias(c) for c in cols])
-    before_super = Window.partitionBy(*group_cols).orderBy("_super").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*group_cols)
-    super_offsets = per_super.select(
-        *group_cols,
-        "_super",
-        *[_RUNNING[kinds[c]](c).over(before_super).alias(f"_soff{c}") for c in cols],
-        *[_RUNNING[kinds[of]](of).over(whole).alias(total) for total, of in totals.items()],
-    )
-    before_inside = (
-        Window.partitionBy(*group_cols, "_super").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    inner = with_super.select(
-        *group_cols,
-        "_super",
-        "_block",
-        *[_RUNNING[kinds[c]](c).over(before_inside).alias(f"_ioff{c}") for c in cols],
-    )
-    combined = []
-    for c in cols:
-        outer, inside = F.col(f"_soff{c}"), F.col(f"_ioff{c}")
-        if kinds[c] == "sum":
-            combined.append((F.coalesce(outer, F.lit(0)) + F.coalesce(inside, F.lit(0))).alias(f"_off{c}"))
-        else:
-            combined.append(F.greatest(outer, inside).alias(f"_off{c}"))
-    return inner.join(super_offsets, [*group_cols, "_super"]).select(
-        *group_cols, "_block", *combined, *totals
-    )
-
-
-def blocked_running(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_col: str,
-    specs: dict[str, tuple[str, str]],
-    block_size: int = 8192,
-    inclusive: bool = False,
-    totals: dict[str, str] | None = None,
-    fan_out: int = 4096,
-) -> DataFrame:
-    """Running sums or maxima per group along an integer ``order_col``.
-
-    ``specs`` maps each output column to ``(kind, value_col)`` with kind
-    ``"sum"`` or ``"max"``.  Rows are cut into fixed blocks of ``block_size``
-    consecutive order values; block aggregates give each block's offset, and
-    the aggregate inside a block runs over at most ``block_size`` rows, so a
-    group of any size is spread over many tasks.  Block offsets are themselves
-    built in two levels (``fan_out`` blocks per super-block), so the per-block
-    table of one huge group is not ordered in one task either.  With
-    ``inclusive=False`` the row's own value is left out.  ``totals`` maps extra
-    output columns to an output of ``specs``; each gets that aggregate over the
-    whole group, taken from the super-block table, so it costs no pass over the
-    rows.
-    """
-    totals = totals or {}
-    blocked = df.withColumn("_block", F.floor(F.col(order_col) / block_size))
-    per_block = blocked.groupBy(*group_cols, "_block").agg(
-        *[_RUNNING[kind](value).alias(f"_blk{out}") for out, (kind, value) in specs.items()]
-    )
-    offsets = _block_offsets(
-        per_block,
-        group_cols,
-        {f"_blk{out}": kind for out, (kind, _) in specs.items()},
-        {total: f"_blk{of}" for total, of in totals.items()},
-        fan_out,
-    ).toDF(*group_cols, "_block", *[f"_off{out}" for out in specs], *totals)
-    frame_end = Window.currentRow if inclusive else -1
-    inside = (
-        Window.partitionBy(*group_cols, "_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
-    )
-    out = blocked.join(offsets, [*group_cols, "_block"])
-    for name, (kind, value) in specs.items():
-        run = _RUNNING[kind](value).over(inside)
-        if kind == "sum":
-            out = out.withColumn(name, F.coalesce(F.col(f"_off{name}"), F.lit(0)) + F.coalesce(run, F.lit(0)))
-        else:
-            out = out.withColumn(name, F.greatest(F.col(f"_off{name}"), run))
-    return out.drop("_block", *[f"_off{name}" for name in specs])

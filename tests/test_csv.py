@@ -2,7 +2,7 @@ import csv
 import io
 import random
 
-from sentiloom.sources.csv_delivery import delivery_summary, load_labelled_csv
+from sentiloom.sources.csv_delivery import BLOCK_LINES, delivery_summary, load_labelled_csv, records
 from sentiloom.sources.csv_io import csv_reader, csv_writer
 from sentiloom.sources.tables import TWEET_CORPUS
 
@@ -115,11 +115,12 @@ def test_record_starts_equal_a_character_reader(spark):
             at = reader.line_num
         want[f"{f}"] = starts - {1}
     df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
-    found = {name: set() for name in want}
-    for part in load_labelled_csv(df):
-        for r in part.collect():
+    # Blocks of two or three lines, so that records and open quotes run over several of them.
+    for block_lines in (2, 3, BLOCK_LINES):
+        found = {name: set() for name in want}
+        for r in records(df, block_lines).where("not is_header").collect():
             found[r.file_name].add(r.line_no)
-    assert found == want
+        assert found == want
 
 
 def test_large_files_are_read_in_parts(spark, scratch):

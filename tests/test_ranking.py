@@ -1,9 +1,8 @@
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
-from sentiloom.operators.ranking import blocked_running, global_rank, running_totals
+from sentiloom.operators.ranking import global_rank, running_totals
 
 
 def test_global_rank_matches_a_sort(spark):
@@ -26,36 +25,3 @@ def test_running_totals_match_brute_force(spark):
     for r in got:
         assert r.v_below == sum(v for g, s, v in rows if g == r.g and s < r.s)
         assert r.v == sum(v for g, s, v in rows if g == r.g and s == r.s)
-
-
-@pytest.mark.parametrize("fan_out", [4096, 2, 3])
-def test_blocked_running_sum(spark, fan_out):
-    rows = [("a", i, i % 3) for i in range(1, 50)] + [("b", i, 1) for i in range(1, 10)]
-    df = spark.createDataFrame(rows, "f string, line int, v int")
-    got = blocked_running(df, ["f"], "line", {"before": ("sum", "v")}, block_size=4, fan_out=fan_out).collect()
-    for r in got:
-        assert r.before == sum(v for f, line, v in rows if f == r.f and line < r.line)
-    inc = blocked_running(
-        df, ["f"], "line", {"upto": ("sum", "v")}, block_size=4, inclusive=True, fan_out=fan_out
-    ).collect()
-    for r in inc:
-        assert r.upto == sum(v for f, line, v in rows if f == r.f and line <= r.line)
-
-
-@pytest.mark.parametrize("fan_out", [4096, 2, 3])
-def test_blocked_running_max_and_totals(spark, fan_out):
-    # Nulls, blocks without any value and a group of one row.
-    rows = [("a", i, i * 7 % 11 if i % 5 else None) for i in range(1, 40)] + [("b", 3, None), ("c", 9, 4)]
-    df = spark.createDataFrame(rows, "f string, line int, v int")
-    got = blocked_running(
-        df, ["f"], "line", {"hi": ("max", "v"), "n": ("sum", "v")}, block_size=4, inclusive=True,
-        totals={"hi_all": "hi", "n_all": "n"}, fan_out=fan_out,
-    ).collect()
-    assert len(got) == len(rows)
-    for r in got:
-        upto = [v for f, line, v in rows if f == r.f and line <= r.line and v is not None]
-        every = [v for f, line, v in rows if f == r.f and v is not None]
-        assert r.hi == (max(upto) if upto else None)
-        assert r.n == sum(upto)
-        assert r.hi_all == (max(every) if every else None)
-        assert r.n_all == (sum(every) if every else None)
