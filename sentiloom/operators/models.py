@@ -47,11 +47,10 @@ EMBEDDING_MIN_COUNT = 5
 EMBEDDING_STEP = 0.025
 EMBEDDING_SEED = 12345
 SENTENCE_CHUNK = 1000
-# Word2Vec training tasks.  The vectors depend on this number, so it never follows the
-# data or the cluster.  One task gives the same vectors in every run, so that word and document vectors of
-# separate jobs belong together.  Tasks of one executor train its copy of the vectors together, with results that
-# differ from run to run; a large corpus is worth it, a small one leaves each task too little to learn from.
-EMBEDDING_TASKS = 1
+# Word2Vec trains one task per so many texts, and at most so many tasks, as each sends back the vectors it changed.
+# A task with only some hundred texts learns too little.
+TEXTS_PER_EMBEDDING_TASK = 100_000
+MAX_EMBEDDING_TASKS = 256
 
 
 @dataclass(frozen=True)
@@ -112,7 +111,16 @@ def tfidf_estimators(vocab_size: int = VOCAB_SIZE) -> list[Estimator]:
     ]
 
 
-def embedding_estimator(num_partitions: int = EMBEDDING_TASKS, min_count: int = EMBEDDING_MIN_COUNT) -> Word2Vec:
+def embedding_tasks_for(n_texts: int) -> int:
+    """Word2Vec training tasks for a corpus of ``n_texts``, whatever the cluster.
+
+    One task gives the same vectors in every run.  Several tasks of one executor train its copy of the vectors
+    together, so they learn as well but differ from run to run.
+    """
+    return min(max(1, -(-n_texts // TEXTS_PER_EMBEDDING_TASK)), MAX_EMBEDDING_TASKS)
+
+
+def embedding_estimator(num_partitions: int = 1, min_count: int = EMBEDDING_MIN_COUNT) -> Word2Vec:
     return Word2Vec(
         inputCol=TERMS_COL,
         outputCol=FEATURES_COL,
@@ -148,7 +156,7 @@ def training_frame(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("label").cast("double").alias("label"), TEXT_COL, *[c for c in rows.columns if c == "id"])
 
 
-def fit_featurizer(train: DataFrame, featurizer: str, embedding_tasks: int = EMBEDDING_TASKS) -> list[Transformer]:
+def fit_featurizer(train: DataFrame, featurizer: str, embedding_tasks: int | None = None) -> list[Transformer]:
     """Fit the term stage and one featurizer on training rows; returns fitted stages."""
     stage = terms_stage()
     return [stage, *fit_on_terms(stage.transform(train), featurizer, embedding_tasks)]
@@ -163,7 +171,7 @@ def vocabulary_size(model: PipelineModel) -> int:
 def fit_on_terms(
     with_terms: DataFrame,
     featurizer: str,
-    embedding_tasks: int,
+    embedding_tasks: int | None = None,
     vocab_size: int = VOCAB_SIZE,
     rule: TermRule = PROJECT_TERMS,
 ) -> list[Transformer]:
@@ -175,16 +183,17 @@ def fit_on_terms(
         return [counts, idf.fit(counts.transform(with_terms))]
     if featurizer == "word2vec":
         # Sorted, so that the vectors do not depend on how the rows were stored.
+        tasks = embedding_tasks or embedding_tasks_for(with_terms.count())
         order = F.xxhash64(*[c for c in ("id", TEXT_COL) if c in with_terms.columns])
-        rows = with_terms.repartition(embedding_tasks, order).sortWithinPartitions(order)
-        return [embedding_estimator(embedding_tasks).fit(rows)]
+        rows = with_terms.repartition(tasks, order).sortWithinPartitions(order)
+        return [embedding_estimator(tasks).fit(rows)]
     raise ValueError(f"unknown featurizer {featurizer!r}")
 
 
 def fit_models(
     train: DataFrame,
     specs: Iterable[ModelSpec],
-    embedding_tasks: int = EMBEDDING_TASKS,
+    embedding_tasks: int | None = None,
     concurrent: bool = True,
     rule: TermRule = PROJECT_TERMS,
 ) -> dict[int, PipelineModel]:

@@ -46,7 +46,7 @@ def compare_models(
     labelled: DataFrame,
     specs: list[models.ModelSpec],
     models_dir: str,
-    embedding_tasks: int = models.EMBEDDING_TASKS,
+    embedding_tasks: int | None = None,
     rule: TermRule = PROJECT_TERMS,
     split_on: str | Column = "id",
     vocabulary_size: bool = False,
@@ -100,7 +100,7 @@ def train_and_compare_models(
     spark: SparkSession,
     tables_dir: str,
     models_dir: str | None = None,
-    embedding_tasks: int = models.EMBEDDING_TASKS,
+    embedding_tasks: int | None = None,
 ) -> DataFrame:
     models_dir = models_dir or default_models_dir(spark, tables_dir)
     corpus_df = read_table(spark, tables_dir, "tweet_corpus")
@@ -112,7 +112,7 @@ def train_all(
     labelled: DataFrame,
     specs: list[models.ModelSpec],
     models_dir: str,
-    embedding_tasks: int = models.EMBEDDING_TASKS,
+    embedding_tasks: int | None = None,
 ) -> dict[int, PipelineModel]:
     """Fit every spec on all usable rows of ``labelled`` (id, label, features_raw) and save them.
 
@@ -129,7 +129,7 @@ def train_all_models(
     spark: SparkSession,
     tables_dir: str,
     models_dir: str | None = None,
-    embedding_tasks: int = models.EMBEDDING_TASKS,
+    embedding_tasks: int | None = None,
 ) -> DataFrame:
     """Fit every catalogue model on all usable corpus rows and save them."""
     models_dir = models_dir or default_models_dir(spark, tables_dir, "all_rows")
@@ -163,7 +163,7 @@ def ensure_models(
     spark: SparkSession,
     tables_dir: str,
     models_dir: str | None = None,
-    embedding_tasks: int = models.EMBEDDING_TASKS,
+    embedding_tasks: int | None = None,
 ) -> tuple[dict, bool]:
     """Load the catalogue's models, training and saving all of them if any fails."""
     models_dir = models_dir or default_models_dir(spark, tables_dir)
@@ -183,7 +183,7 @@ def ensure_models_trained(spark: SparkSession, tables_dir: str, models_dir: str
 
 
 def fit_one_model(
-    spark: SparkSession, tables_dir: str, model_id: int, embedding_tasks: int = models.EMBEDDING_TASKS
+    spark: SparkSession, tables_dir: str, model_id: int, embedding_tasks: int | None = None
 ) -> DataFrame:
     """Fit one catalogue model on the training rows and score the hold-out rows:
     (id, label, score, prediction); the score is the margin for an SVM and the
@@ -257,23 +257,30 @@ def tfidf_term_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(pdf, "model_id int, term string, idf double, weight double, intercept double")
 
 
+def fit_embeddings(spark: SparkSession, tables_dir: str, embedding_tasks: int | None = None) -> PipelineModel:
+    """Skip-gram vectors learned from the whole corpus, as a model that embeds texts."""
+    rows = read_table(spark, tables_dir, "tweet_corpus").select("id", models.TEXT_COL)
+    return PipelineModel(stages=models.fit_featurizer(rows, "word2vec", embedding_tasks))
+
+
 def word_embeddings(
-    spark: SparkSession, tables_dir: str, embedding_tasks: int = models.EMBEDDING_TASKS
+    spark: SparkSession, tables_dir: str, embedding_tasks: int | None = None, fitted: PipelineModel | None = None
 ) -> DataFrame:
-    """Skip-gram vectors for every term seen at least 5 times in the corpus."""
-    rows = read_table(spark, tables_dir, "tweet_corpus")
-    stages = models.fit_featurizer(rows.select("id", models.TEXT_COL), "word2vec", embedding_tasks)
-    w2v = stages[-1]
-    return w2v.getVectors().select("word", models.vector_to_array("vector").alias("vector"))
+    """Skip-gram vectors for every term seen at least 5 times in the corpus.
+
+    Pass one ``fitted`` model of :func:`fit_embeddings` here and to :func:`document_embeddings` where the corpus is
+    large enough for several training tasks, whose vectors differ from one fit to the next.
+    """
+    fitted = fitted or fit_embeddings(spark, tables_dir, embedding_tasks)
+    return fitted.stages[-1].getVectors().select("word", models.vector_to_array("vector").alias("vector"))
 
 
 def document_embeddings(
-    spark: SparkSession, tables_dir: str, embedding_tasks: int = models.EMBEDDING_TASKS
+    spark: SparkSession, tables_dir: str, embedding_tasks: int | None = None, fitted: PipelineModel | None = None
 ) -> DataFrame:
-    """Each corpus row's mean word vector (unknown terms count in the divisor)."""
-    rows = read_table(spark, tables_dir, "tweet_corpus")
-    stages = models.fit_featurizer(rows.select("id", models.TEXT_COL), "word2vec", embedding_tasks)
-    embedded = PipelineModel(stages=stages).transform(rows)
+    """Each corpus row's mean word vector (unknown terms count in the divisor), by ``fitted`` or a new fit."""
+    fitted = fitted or fit_embeddings(spark, tables_dir, embedding_tasks)
+    embedded = fitted.transform(read_table(spark, tables_dir, "tweet_corpus"))
     return embedded.select("id", models.vector_to_array(models.FEATURES_COL).alias("vector"))
 
 
@@ -288,14 +295,14 @@ def fit_tfidf_logreg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_w2v_logreg(
-    spark: SparkSession, tables_dir: str, embedding_tasks: int = models.EMBEDDING_TASKS
+    spark: SparkSession, tables_dir: str, embedding_tasks: int | None = None
 ) -> DataFrame:
     """Model 3 fitted on the training rows, scored on the hold-out rows."""
     return fit_one_model(spark, tables_dir, 3, embedding_tasks)
 
 
 def fit_w2v_svm(
-    spark: SparkSession, tables_dir: str, embedding_tasks: int = models.EMBEDDING_TASKS
+    spark: SparkSession, tables_dir: str, embedding_tasks: int | None = None
 ) -> DataFrame:
     """Model 4 fitted on the training rows, scored on the hold-out rows."""
     return fit_one_model(spark, tables_dir, 4, embedding_tasks)

@@ -3,9 +3,11 @@
 from collections import Counter, defaultdict
 from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sentiloom.functions import terms
 from sentiloom.operators import corpus, models
 from sentiloom.operators.features import row_term_counts
 from sentiloom.plans import csv_jobs, streaming_jobs, training
@@ -116,3 +118,15 @@ def test_scoring_job_takes_any_stream_of_lines(spark, small_dir, scratch, fitted
     found = streaming_jobs.run_scoring_job(spark, small_dir, out_dir=f"{scratch}/out", lines=lines).collect()
     assert Counter((r.model_id, r.features_raw) for r in found) == Counter((m, t) for m in fitted for t in ("love it", "awful day"))
     assert {r.line_id for r in found} == {None}
+
+
+def test_word_and_document_vectors_of_one_fit_belong_together(spark, small_dir):
+    assert [models.embedding_tasks_for(n) for n in (0, 1, 100_000, 100_001, 10**12)] == [1, 1, 1, 2, 256]
+    fitted = training.fit_embeddings(spark, small_dir, embedding_tasks=3)
+    words = {r.word: np.array(r.vector) for r in training.word_embeddings(spark, small_dir, fitted=fitted).collect()}
+    corpus = spark.read.parquet(f"{small_dir}/tweet_corpus.parquet")
+    texts = {r.id: r.terms for r in corpus.select("id", terms("features_raw").alias("terms")).collect()}
+    for r in training.document_embeddings(spark, small_dir, fitted=fitted).collect():
+        known = [words[t] for t in texts[r.id] or [] if t in words]
+        want = np.sum(known, axis=0) / len(texts[r.id]) if known else np.zeros(100)
+        assert np.allclose(r.vector, want, atol=1e-6)
