@@ -22,6 +22,9 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(start, end - start)
+        del batch
+        # Spark keeps a worker for later stages, and Arrow's pool would keep what the largest batch took.
+        pa.default_memory_pool().release_unused()
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:

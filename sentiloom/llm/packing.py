@@ -24,8 +24,8 @@ _ARROW = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
     + [("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
 )
-#: Pieces sent to Spark at a time.
-_ROWS = 4096
+#: Sequences sent to Spark at a time, some 2 MB of ids; finished ones wait in the worker's memory until then.
+_ROWS = 256
 
 # A piece: (doc_id, start, ids, doc_tokens).
 Piece = tuple

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -255,3 +256,35 @@ def test_rows_keep_their_names_when_splits_change(spark, scratch):
         names.append({r.doc_id: tuple(r.row) for r in table.select("doc_id", row_name(table).alias("row")).collect()})
     spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert names[0] == names[1] and len(set(names[0].values())) == 5000
+
+
+def test_packing_hands_over_sequences_while_it_reads(monkeypatch):
+    class Table:
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    class Task:
+        @staticmethod
+        def get():
+            return Task
+
+        @staticmethod
+        def partitionId():
+            return 0
+
+    monkeypatch.setattr(packing, "TaskContext", Task)
+    read = []
+
+    def batches():
+        for i in range(600):
+            read.append(i)
+            yield pa.record_batch({"doc_id": pa.array([i]), "text": pa.array(["word " * 70])})
+
+    found = packing.pack(Table(), tokenizer_file("byte_bpe_50k.json"), window=64)(batches())
+    first = next(found)
+    assert len(read) < 300
+    total = first.num_rows + sum(b.num_rows for b in found)
+    assert len(read) == 600 and total >= 600
