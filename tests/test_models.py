@@ -125,3 +125,20 @@ def test_training_quarantines_invalid_labels(spark, separable, scratch):
     training.train_all(spark, separable.union(odd), list(models.DEFAULT_SPECS[:1]), scratch)
     rows = spark.read.parquet(versioned.latest(spark, f"{scratch}/quarantine")).collect()
     assert [(r.id, r.label, r.reason) for r in rows] == [(900, 7, "invalid_label")]
+
+
+def test_features_leave_memory_to_the_classifiers(separable, monkeypatch):
+    levels = []
+
+    class Watched:
+        def __init__(self, classifier):
+            self.classifier = classifier
+
+        def fit(self, features):
+            levels.append(features.storageLevel)
+            return self.classifier.fit(features)
+
+    make = models.classifier_for
+    monkeypatch.setattr(models, "classifier_for", lambda spec: Watched(make(spec)))
+    models.fit_models(separable, models.DEFAULT_SPECS[:2])
+    assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)] * 2
