@@ -142,3 +142,11 @@ def test_features_leave_memory_to_the_classifiers(separable, monkeypatch):
     monkeypatch.setattr(models, "classifier_for", lambda spec: Watched(make(spec)))
     models.fit_models(separable, models.DEFAULT_SPECS[:2])
     assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)] * 2
+
+
+def test_many_texts_in_one_file_part_are_dealt_to_several_tasks(separable, monkeypatch):
+    assert models.dealt_for_training(separable).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(models, "TEXTS_PER_TRAINING_TASK", 10)
+    dealt = models.dealt_for_training(separable)
+    assert dealt.rdd.getNumPartitions() == 20
+    assert sorted(dealt.collect()) == sorted(separable.collect())
