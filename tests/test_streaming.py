@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from sentiloom.operators import words
 from sentiloom.sources.tables import TWEET_STREAM
 from sentiloom.plans import streaming_jobs
-from sentiloom.streaming import running
+from sentiloom.streaming import runner, running
 from sentiloom.streaming.runner import run_to_end, start
 
 
@@ -165,3 +165,13 @@ def test_dedup_hot_key_and_restart(spark, scratch):
     assert run() == [(0, "no id"), (1, "hot line"), (2, "two"), (3, "three")]
     _write_feed(spark, inbox, "3", [(1, t, "hot line"), (2, t, "two"), (4, t, "four"), (None, t, "no id")])
     assert run() == [(0, "no id"), (1, "hot line"), (2, "two"), (3, "three"), (4, "four")]
+
+
+def test_output_by_folder_is_written_without_a_sort(spark, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr(streaming_jobs, "start", lambda *_, **__: seen.append(spark.conf.get(runner.OPEN_FILES_CONF)))
+    before = spark.conf.get(runner.OPEN_FILES_CONF, None)
+    lines = spark.readStream.format("rate").load()
+    streaming_jobs._csv_stream(lines, f"{tmp_path}/out", f"{tmp_path}/checkpoint", True, "value")
+    assert int(seen[0]) >= 4
+    assert spark.conf.get(runner.OPEN_FILES_CONF, None) == before

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
-from sentiloom.functions import regex_tokens, space_words, terms
+from sentiloom.functions import regex_tokens, space_words, terms, terms_sql
+from sentiloom.functions.text import TermRule
 
 # (text, classifier tokens, classifier terms, word-count words)
 CASES = [
@@ -31,3 +32,15 @@ def test_tokenizers_match_the_rules(spark):
 def test_lower_twice_is_lower_once(spark):
     df = spark.createDataFrame([(c[0],) for c in CASES], "t string")
     assert df.where(F.lower(F.lower("t")) != F.lower("t")).count() == 0
+
+
+def test_stop_words_are_found_by_hash_in_both_forms_of_the_rule(spark):
+    rule = TermRule(stop_words=tuple(f"Word{i}" for i in range(12)))
+    rows = spark.createDataFrame([("WORD3 stays word11 Here",)], "features_raw string")
+    for found in (terms("features_raw", rule), F.expr(terms_sql("features_raw", rule))):
+        assert rows.select(found).first()[0] == ["stays", "here"]
+        plan = rows.select(found)._jdf.queryExecution().optimizedPlan().toString()
+        assert "INSET" in plan and "array_contains" not in plan
+    every = TermRule(stop_words=())
+    for found in (terms("features_raw", every), F.expr(terms_sql("features_raw", every))):
+        assert rows.select(found).first()[0] == ["word3", "stays", "word11", "here"]
