@@ -35,7 +35,12 @@ def term_statistics(df: DataFrame, text_col: str = "features_raw", rule: TermRul
 def vocabulary(
     df: DataFrame, size: int = VOCAB_SIZE, text_col: str = "features_raw", rule: TermRule = PROJECT_TERMS
 ) -> DataFrame:
-    """(term, n, df, idx) for the ``size`` most frequent terms.
+    """(term, n, df, idx) for the ``size`` most frequent terms."""
+    return most_frequent_terms(term_statistics(df, text_col, rule), size).select("term", "n", "df", "idx")
+
+
+def most_frequent_terms(stats: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
+    """The ``size`` rows of ``stats`` (one per ``term``) with the largest ``n``, ties by term, with their position ``idx``.
 
     Only candidates are ranked: terms whose count reaches the cut, the largest
     count c such that at least ``size`` terms occur c times or more.  The cut
@@ -43,7 +48,7 @@ def vocabulary(
     fewer than the terms), so the long tail of rare terms never enters the sort.
     """
     # Kept only until the candidates are ranked, which materialises them.
-    stats = term_statistics(df, text_col, rule).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         per_count = stats.groupBy("n").agg(F.count(F.lit(1)).alias("_terms"))
         # The histogram is small: it has one row per distinct count value.
@@ -53,7 +58,7 @@ def vocabulary(
         ranked = global_rank(candidates, [F.desc("n"), F.asc("term")], rank_col="_rank", limit=size)
     finally:
         stats.unpersist()
-    return ranked.select("term", "n", "df", (F.col("_rank") - 1).cast("int").alias("idx"))
+    return ranked.withColumn("idx", (F.col("_rank") - 1).cast("int")).drop("_rank")
 
 
 def row_term_counts(

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiloom.functions.text import PROJECT_TERMS, TermRule, terms_sql
-from sentiloom.operators.features import VOCAB_SIZE, vocabulary
+from sentiloom.operators.features import VOCAB_SIZE, most_frequent_terms
 
 TEXT_COL = "features_raw"
 TERMS_COL = "_terms"
@@ -186,12 +186,12 @@ def fit_on_terms(
     featurizer: str,
     embedding_tasks: int | None = None,
     vocab_size: int = VOCAB_SIZE,
-    rule: TermRule = PROJECT_TERMS,
 ) -> list[Transformer]:
     if featurizer == "tfidf":
         counter, idf = tfidf_estimators(vocab_size)
         # The vocabulary is ranked as a table, ties by term; the counter then reads one row per term in it.
-        vocab = vocabulary(with_terms, vocab_size, TEXT_COL, rule)
+        occurrences = with_terms.select(F.explode(TERMS_COL).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+        vocab = most_frequent_terms(occurrences, vocab_size)
         counts = counter.fit(vocab.select(F.array("term").alias(TERMS_COL)))
         return [counts, idf.fit(counts.transform(with_terms))]
     if featurizer == "word2vec":
@@ -225,7 +225,7 @@ def fit_models(
         featurizers = sorted({s.featurizer for s in specs})
 
         def featurize(featurizer: str) -> tuple[list[Transformer], DataFrame]:
-            stages = [stage, *fit_on_terms(with_terms, featurizer, embedding_tasks, rule=rule)]
+            stages = [stage, *fit_on_terms(with_terms, featurizer, embedding_tasks)]
             features = PipelineModel(stages=stages[1:]).transform(with_terms).select("label", FEATURES_COL)
             return stages, features.persist(FEATURES_LEVEL)
 

@@ -150,3 +150,9 @@ def test_many_texts_in_one_file_part_are_dealt_to_several_tasks(separable, monke
     dealt = models.dealt_for_training(separable)
     assert dealt.rdd.getNumPartitions() == 20
     assert sorted(dealt.collect()) == sorted(separable.collect())
+
+
+def test_vocabulary_is_counted_from_the_terms_alone(spark):
+    with_terms = spark.createDataFrame([(["b", "a", "b"],), (["c", "a"],), ([],)], f"{models.TERMS_COL} array<string>")
+    counts, _ = models.fit_on_terms(with_terms, "tfidf", vocab_size=2)
+    assert sorted(counts.vocabulary) == ["a", "b"]
