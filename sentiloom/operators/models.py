@@ -53,8 +53,10 @@ TEXTS_PER_EMBEDDING_TASK = 100_000
 MAX_EMBEDDING_TASKS = 256
 # Each classifier reads its features twice, then iterates over a copy of its own; memory is left to those copies.
 FEATURES_LEVEL = StorageLevel.DISK_ONLY
-# Texts whose features one task reads in each iteration, some 400 MB of word vectors.
-TEXTS_PER_TRAINING_TASK = 500_000
+# Texts whose features one task reads in each iteration, some 80 MB of word vectors.
+TEXTS_PER_TRAINING_TASK = 100_000
+# Term weights take less space, but each task sends back a gradient as long as the vocabulary, so fewer tasks share them.
+TFIDF_PARTS_PER_TASK = 5
 
 
 @dataclass(frozen=True)
@@ -166,7 +168,9 @@ def dealt_for_training(rows: DataFrame) -> DataFrame:
     A file's parts follow its bytes, and features take many times the space of a compressed text.
     """
     tasks = -(-rows.count() // TEXTS_PER_TRAINING_TASK)
-    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism)) if tasks > 1 else rows
+    at_once = rows.sparkSession.sparkContext.defaultParallelism
+    # Whole rounds of tasks, so that cores do not wait for a last few.
+    return rows.repartition(-(-tasks // at_once) * at_once) if tasks > 1 else rows
 
 
 def fit_featurizer(train: DataFrame, featurizer: str, embedding_tasks: int | None = None) -> list[Transformer]:
@@ -227,6 +231,9 @@ def fit_models(
         def featurize(featurizer: str) -> tuple[list[Transformer], DataFrame]:
             stages = [stage, *fit_on_terms(with_terms, featurizer, embedding_tasks)]
             features = PipelineModel(stages=stages[1:]).transform(with_terms).select("label", FEATURES_COL)
+            if featurizer == "tfidf":
+                at_once = with_terms.sparkSession.sparkContext.defaultParallelism
+                features = features.coalesce(max(at_once, with_terms.rdd.getNumPartitions() // TFIDF_PARTS_PER_TASK))
             return stages, features.persist(FEATURES_LEVEL)
 
         with ThreadPoolExecutor(max_workers=len(featurizers) if concurrent else 1) as pool:

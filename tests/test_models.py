@@ -156,3 +156,8 @@ def test_vocabulary_is_counted_from_the_terms_alone(spark):
     with_terms = spark.createDataFrame([(["b", "a", "b"],), (["c", "a"],), ([],)], f"{models.TERMS_COL} array<string>")
     counts, _ = models.fit_on_terms(with_terms, "tfidf", vocab_size=2)
     assert sorted(counts.vocabulary) == ["a", "b"]
+
+
+def test_one_training_task_does_not_read_a_quarter_of_a_million_texts(spark):
+    texts = spark.range(250_000).coalesce(1)
+    assert models.dealt_for_training(texts).rdd.getNumPartitions() >= 3
