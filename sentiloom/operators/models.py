@@ -47,7 +47,7 @@ EMBEDDING_MIN_COUNT = 5
 EMBEDDING_STEP = 0.025
 EMBEDDING_SEED = 12345
 SENTENCE_CHUNK = 1000
-# Word2Vec trains one task per so many texts, and at most so many tasks, as each sends back the vectors it changed.
+# Word2Vec trains about one task per so many texts, and at most so many tasks, as each sends back the vectors it changed.
 # A task with only some hundred texts learns too little.
 TEXTS_PER_EMBEDDING_TASK = 100_000
 MAX_EMBEDDING_TASKS = 256
@@ -117,13 +117,15 @@ def tfidf_estimators(vocab_size: int = VOCAB_SIZE) -> list[Estimator]:
     ]
 
 
-def embedding_tasks_for(n_texts: int) -> int:
-    """Word2Vec training tasks for a corpus of ``n_texts``, whatever the cluster.
+def embedding_tasks_for(n_texts: int, at_once: int = 1) -> int:
+    """Word2Vec training tasks for a corpus of ``n_texts`` on a cluster that runs ``at_once`` tasks together.
 
     One task gives the same vectors in every run.  Several tasks of one executor train its copy of the vectors
-    together, so they learn as well but differ from run to run.
+    together, so they learn as well but differ from run to run.  More tasks than run together come in whole rounds: a
+    few left over would take as long as a full round, with most cores idle.
     """
-    return min(max(1, -(-n_texts // TEXTS_PER_EMBEDDING_TASK)), MAX_EMBEDDING_TASKS)
+    tasks = min(max(1, -(-n_texts // TEXTS_PER_EMBEDDING_TASK)), MAX_EMBEDDING_TASKS)
+    return tasks if tasks < at_once else tasks - tasks % at_once
 
 
 def embedding_estimator(num_partitions: int = 1, min_count: int = EMBEDDING_MIN_COUNT) -> Word2Vec:
@@ -200,7 +202,8 @@ def fit_on_terms(
         return [counts, idf.fit(counts.transform(with_terms))]
     if featurizer == "word2vec":
         # Sorted, so that the vectors do not depend on how the rows were stored.
-        tasks = embedding_tasks or embedding_tasks_for(with_terms.count())
+        at_once = with_terms.sparkSession.sparkContext.defaultParallelism
+        tasks = embedding_tasks or embedding_tasks_for(with_terms.count(), at_once)
         order = F.xxhash64(*[c for c in ("id", TEXT_COL) if c in with_terms.columns])
         rows = with_terms.repartition(tasks, order).sortWithinPartitions(order)
         return [embedding_estimator(tasks).fit(rows)]

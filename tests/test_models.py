@@ -161,3 +161,10 @@ def test_vocabulary_is_counted_from_the_terms_alone(spark):
 def test_one_training_task_does_not_read_a_quarter_of_a_million_texts(spark):
     texts = spark.range(250_000).coalesce(1)
     assert models.dealt_for_training(texts).rdd.getNumPartitions() >= 3
+
+
+def test_embedding_tasks_leave_no_core_idle_for_a_last_few():
+    tasks = [models.embedding_tasks_for(n, at_once=8) for n in (50_000, 700_000, 870_000, 1_500_000, 1_700_000)]
+    assert tasks == [1, 7, 8, 8, 16]
+    assert models.embedding_tasks_for(10**12, at_once=12) == 252
+    assert models.embedding_tasks_for(10**12, at_once=1_000) == 256
