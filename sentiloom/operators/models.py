@@ -219,39 +219,39 @@ def fit_models(
 ) -> dict[int, PipelineModel]:
     """Fit every spec on ``train`` (usable training rows), sharing featurizers.
 
-    The training text is tokenized once and kept while the featurizers fit;
-    each featurizer is fitted once and its features are kept while the
-    classifiers that use it iterate.  Independent fits run as concurrent Spark
-    jobs, so the cluster works on all of them at once.
+    The training text is tokenized once and kept while the models fit; each
+    featurizer is fitted once and its features are kept while the classifiers
+    that use it iterate, one after the other.  The featurizers, each with its
+    classifiers, run as concurrent Spark jobs.
     """
     specs = list(specs)
     stage = terms_stage(rule=rule)
     with_terms = stage.transform(dealt_for_training(training_frame(train))).persist(StorageLevel.MEMORY_AND_DISK)
-    kept: list[DataFrame] = [with_terms]
-    try:
-        featurizers = sorted({s.featurizer for s in specs})
-
-        def featurize(featurizer: str) -> tuple[list[Transformer], DataFrame]:
-            stages = [stage, *fit_on_terms(with_terms, featurizer, embedding_tasks)]
-            features = PipelineModel(stages=stages[1:]).transform(with_terms).select("label", FEATURES_COL)
-            if featurizer == "tfidf":
-                at_once = with_terms.sparkSession.sparkContext.defaultParallelism
-                features = features.coalesce(max(at_once, with_terms.rdd.getNumPartitions() // TFIDF_PARTS_PER_TASK))
-            return stages, features.persist(FEATURES_LEVEL)
 
-        with ThreadPoolExecutor(max_workers=len(featurizers) if concurrent else 1) as pool:
-            by_featurizer = dict(zip(featurizers, pool.map(featurize, featurizers)))
-        kept += [features for _, features in by_featurizer.values()]
+    def fit_group(featurizer: str) -> dict[int, PipelineModel]:
+        stages = [stage, *fit_on_terms(with_terms, featurizer, embedding_tasks)]
+        features = PipelineModel(stages=stages[1:]).transform(with_terms).select("label", FEATURES_COL)
+        if featurizer == "tfidf":
+            at_once = with_terms.sparkSession.sparkContext.defaultParallelism
+            features = features.coalesce(max(at_once, with_terms.rdd.getNumPartitions() // TFIDF_PARTS_PER_TASK))
+        features = features.persist(FEATURES_LEVEL)
+        try:
+            # One after the other, as each keeps a copy of all features while it iterates.
+            return {
+                s.model_id: PipelineModel(stages=[*stages, classifier_for(s).fit(features)])
+                for s in specs
+                if s.featurizer == featurizer
+            }
+        finally:
+            features.unpersist()
 
-        def fit_one(spec: ModelSpec) -> tuple[int, PipelineModel]:
-            stages, features = by_featurizer[spec.featurizer]
-            return spec.model_id, PipelineModel(stages=[*stages, classifier_for(spec).fit(features)])
-
-        with ThreadPoolExecutor(max_workers=max(1, len(specs)) if concurrent else 1) as pool:
-            return dict(pool.map(fit_one, specs))
+    try:
+        featurizers = sorted({s.featurizer for s in specs})
+        with ThreadPoolExecutor(max_workers=max(1, len(featurizers)) if concurrent else 1) as pool:
+            fitted = {m: model for group in pool.map(fit_group, featurizers) for m, model in group.items()}
+        return {s.model_id: fitted[s.model_id] for s in specs}
     finally:
-        for df in kept:
-            df.unpersist()
+        with_terms.unpersist()
 
 
 def fit_with_estimator(train: DataFrame, featurizer: str, estimator: Estimator) -> PipelineModel:

@@ -163,6 +163,27 @@ def test_one_training_task_does_not_read_a_quarter_of_a_million_texts(spark):
     assert models.dealt_for_training(texts).rdd.getNumPartitions() >= 3
 
 
+def test_classifiers_of_one_featurizer_do_not_hold_their_copies_together(separable, monkeypatch):
+    running, seen = [], []
+
+    class Watched:
+        def __init__(self, classifier):
+            self.classifier = classifier
+
+        def fit(self, features):
+            running.append(self)
+            seen.append(len(running))
+            try:
+                return self.classifier.fit(features)
+            finally:
+                running.remove(self)
+
+    make = models.classifier_for
+    monkeypatch.setattr(models, "classifier_for", lambda spec: Watched(make(spec)))
+    assert list(models.fit_models(separable, models.DEFAULT_SPECS[:2])) == [1, 2]
+    assert seen == [1, 1]
+
+
 def test_embedding_tasks_leave_no_core_idle_for_a_last_few():
     tasks = [models.embedding_tasks_for(n, at_once=8) for n in (50_000, 700_000, 870_000, 1_500_000, 1_700_000)]
     assert tasks == [1, 7, 8, 8, 16]
