@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from sentiloom.functions.text import PROJECT_TERMS, TermRule
 from sentiloom.operators import corpus, metrics, models
-from sentiloom.operators.features import VOCAB_SIZE
 from sentiloom.session import work_dir
 from sentiloom.sources import model_store, versioned
 from sentiloom.sources.tables import read_table
@@ -135,28 +134,12 @@ def train_all_models(
     models_dir = models_dir or default_models_dir(spark, tables_dir, "all_rows")
     specs = model_specs(spark, tables_dir)
     corpus_df = read_table(spark, tables_dir, "tweet_corpus")
-    train_all(spark, corpus_df, specs, models_dir, embedding_tasks)
-    usable = corpus.usable_rows(corpus_df).select("id", "label", "features_raw")
-
-    occurrences = corpus.term_occurrences(usable, keep=()).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    sizes = occurrences.select(
-        F.struct(
-            F.least(F.count(F.lit(1)), F.lit(VOCAB_SIZE)).alias("tfidf"),
-            F.count_if(F.col("n") >= models.EMBEDDING_MIN_COUNT).alias("word2vec"),
-        )
-    ).scalar()
-    n_train = usable.select(F.count(F.lit(1))).scalar()
-    spec_df = spark.createDataFrame(
-        [(s.model_id, s.model_name, s.featurizer) for s in specs], "model_id int, model_name string, featurizer string"
-    )
-    return spec_df.select(
-        "model_id",
-        "model_name",
-        n_train.alias("n_train"),
-        F.when(F.col("featurizer") == "tfidf", sizes["tfidf"]).otherwise(sizes["word2vec"]).cast("long").alias(
-            "vocabulary_size"
-        ),
-    )
+    fitted = train_all(spark, corpus_df, specs, models_dir, embedding_tasks)
+    n_train = corpus.usable_rows(corpus_df).select(F.count(F.lit(1))).scalar()
+    # The models know their terms, so the texts are not cut and counted again.
+    sizes = [(s.model_id, s.model_name, models.vocabulary_size(fitted[s.model_id])) for s in specs]
+    report = spark.createDataFrame(sizes, "model_id int, model_name string, vocabulary_size long")
+    return report.select("model_id", "model_name", n_train.alias("n_train"), "vocabulary_size")
 
 
 def ensure_models(

@@ -189,3 +189,15 @@ def test_embedding_tasks_leave_no_core_idle_for_a_last_few():
     assert tasks == [1, 7, 8, 8, 16]
     assert models.embedding_tasks_for(10**12, at_once=12) == 252
     assert models.embedding_tasks_for(10**12, at_once=1_000) == 256
+
+
+def test_vocabulary_sizes_come_from_the_models_without_another_count(spark, small_dir, scratch, monkeypatch):
+    from sentiloom.operators import corpus
+    from sentiloom.plans import training
+
+    usable = corpus.usable_rows(training.read_table(spark, small_dir, "tweet_corpus"))
+    counts = corpus.term_occurrences(usable, keep=()).groupBy("term").count().collect()
+    monkeypatch.delattr(corpus, "term_occurrences")
+    found = {r.model_id: r.vocabulary_size for r in training.train_all_models(spark, small_dir, scratch).collect()}
+    often = sum(r["count"] >= models.EMBEDDING_MIN_COUNT for r in counts)
+    assert found == {1: len(counts), 2: len(counts), 3: often, 4: often}
