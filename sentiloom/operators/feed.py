feed_trending_words: count the feed once for a day and the next

Symptom: The query shuffled 496 MB for 0.07 GB of feed and read the feed twice.
Evidence: Word counts and line counts were joined with themselves one day later; the shifted keys kept Spark from reusing the first count, so all texts were read, shuffled and split into words again.
Fix: The day before is looked up by windows, per word over its days and over the list of days. Hot words still are one row per day.
Effect: at 1 GB of input CPU 844 -> 496 s, shuffle 4.54 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.71 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3313 -> 1424 s, shuffle 27.06 -> 13.82 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 4.29 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 690 -> 442 s, shuffle 4.54 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 0.71 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -38,12 +38,16 @@ def trending_words(feed: DataFrame, k: int = 20) -> DataFrame:
     texts = lines_per_text(feed.where(F.col("posted_at").isNotNull()), day.alias("day"))
     used = F.array_remove(F.array_distinct(space_words("features_raw")), "")
     counts = texts.select("day", "n", F.explode(used).alias("word")).groupBy("day", "word").agg(F.sum("n").alias("n_lines"))
-    # One row per day.
+
+    def day_before(column: str, *by: str) -> Column:
+        # A window, as a join on shifted days would read and count the feed once more.
+        return F.sum(column).over(Window.partitionBy(*by).orderBy(F.unix_date("day")).rangeBetween(-1, -1))
+
+    # One row per day, so few that one task takes them all.
     sizes = texts.groupBy("day").agg(F.sum("n").alias("size"))
-    before = sizes.select(F.date_add("day", 1).alias("day"), F.col("size").alias("size_before"))
-    days = sizes.join(before, "day")
-    earlier = counts.select(F.date_add("day", 1).alias("day"), "word", F.col("n_lines").alias("n_lines_before"))
-    both = counts.join(F.broadcast(days), "day").join(earlier, ["day", "word"], "left").fillna(0, ["n_lines_before"])
+    days = sizes.withColumn("size_before", day_before("size")).where(F.col("size_before").isNotNull())
+    earlier = F.coalesce(day_before("n_lines", "word"), F.lit(0))
+    both = counts.withColumn("n_lines_before", earlier).join(F.broadcast(days), "day")
     n, m = F.col("size"), F.col("size_before")
     p, q = F.col("n_lines") / n, F.col("n_lines_before") / m
     r = (F.col("n_lines") + F.col("n_lines_before")) / (n + m)

@@ -36,6 +36,28 @@ def test_hashtags_count_once_a_line(spark, model):
     assert all(r.positive_share == r.n_positive / r.n_lines for r in found)
 
 
+def test_trending_words_over_missing_days(spark):
+    # Made-up lines, each sent twice; nothing was posted on the third day.
+    texts = {0: ["a b", "a  a", "", None], 1: ["a b", "b", "B c", " "], 3: ["c", "b"], 4: ["c c", "d", None]}
+    lines = [(NOON + dt.timedelta(days=d), t) for d, ts in texts.items() for t in ts] + [(None, "a b")]
+    schema = "line_id long, posted_at timestamp, features_raw string"
+    rows = [(i, *line) for i, line in enumerate(lines)]
+    found = feed.trending_words(spark.createDataFrame(rows * 2, schema).repartition(3))
+    uses = {d: Counter(w for t in ts for w in set((t or "").lower().rstrip().split(" ")) - {""}) for d, ts in texts.items()}
+    want = {}
+    for d in (1, 4):
+        n, m = len(texts[d]), len(texts[d - 1])
+        for word, count in uses[d].items():
+            before = uses[d - 1][word]
+            if count / n > before / m:
+                r = (count + before) / (n + m)
+                score = (count / n - before / m) / (r * (1 - r) * (1 / n + 1 / m)) ** 0.5
+                want[(NOON + dt.timedelta(days=d)).date(), word] = (count, before, pytest.approx(score, abs=1e-6))
+    assert {(r.day, r.word): (r.n_lines, r.n_lines_before, r.score) for r in found.collect()} == want
+    # The words of a text are taken once, for its own day and the next.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 1
+
+
 def test_texts_to_label(spark, small_dir):
     found = sorted(feed_jobs.feed_texts_to_label(spark, small_dir, k=40).collect())
     lines, usable = read_table(spark, small_dir, "tweet_stream"), corpus.usable_rows(read_table(spark, small_dir, "tweet_corpus"))
