conflicting_label_texts: sort out texts with one label by their hashes

Symptom: The query shuffled 84 MB for 0.03 GB of corpus, though less than one text in a hundred has both labels.
Evidence: To count distinct ids, every text went through two shuffles, and texts with a single label were dropped only after the second.
Fix: A first pass groups 64-bit hashes of the texts by label; only rows whose hash has both labels go on to the exact count. Up to a million such hashes are broadcast, more are joined by a shuffle.
Effect: at 1 GB of input CPU 171 -> 150 s, shuffle 0.84 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.51 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 168 -> 68 MB; at 6 GB of input CPU 416 -> 286 s, shuffle 5.01 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 3.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 302 MB; with hot keys, at 1 GB of input CPU 170 -> 147 s, shuffle 0.84 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.51 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 168 -> 68 MB.

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from sentiloom.functions.split import SPLIT_SEED, holdout_bucket
 from sentiloom.functions.text import regex_tokens, terms
+from sentiloom.llm.joins import broadcast_if_small
+from sentiloom.session import cut_lineage
 
 USABLE_LABELS = (0, 1)
 
@@ -75,9 +77,15 @@ def term_occurrences(df: DataFrame, text_col: str = "features_raw", keep: tuple[
 
 
 def conflicting_label_texts(df: DataFrame) -> DataFrame:
-    """Exact texts found with both labels among usable rows."""
-    usable = usable_rows(df).where(F.col("features_raw").isNotNull())
-    by_text = usable.groupBy("features_raw").agg(
+    """Exact texts found with both labels among usable rows.
+
+    Most texts have one label.  They are sorted out by their hashes, which are shorter to shuffle; texts that
+    share a hash only pass on to the exact count together.
+    """
+    usable = usable_rows(df).where(F.col("features_raw").isNotNull()).withColumn("text_hash", F.xxhash64("features_raw"))
+    labels = usable.groupBy("text_hash").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    mixed = cut_lineage(labels.where("low < high").select("text_hash"))
+    by_text = usable.join(broadcast_if_small(mixed), "text_hash", "left_semi").groupBy("features_raw").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("label") == 1).alias("n_positive"),
         F.count_if(F.col("label") == 0).alias("n_negative"),

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from sentiloom.llm import joins
 from sentiloom.operators import corpus, feed, models
 from sentiloom.plans import feed_jobs, training
 from sentiloom.sources.tables import TWEET_STREAM, read_table
@@ -92,3 +93,16 @@ def test_merged_sources_agree_on_a_label(spark):
     found = {r.features_raw: (r.id, r.label, r.n_records, r.n_positive) for r in corpus.agreed_labels(frames).collect()}
     assert found == {"a": (1, 1, 3, 2), "b": (4, None, 2, 1), "": (7, 0, 1, 0), "A": (9, 0, 1, 0)}
     assert Counter(map(type, found)) == {str: 4}
+
+
+@pytest.mark.parametrize("most", [joins.BROADCAST_ROWS, 0])
+def test_conflicting_labels(spark, monkeypatch, most):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", most)
+    rows = [(1, 1, "a"), (1, 0, "a"), (2, 0, "a"), (2, 0, "a"), (3, 1, "A"), (4, 0, "a "), (5, 1, ""), (6, 0, "")]
+    rows += [(7, 1, None), (8, 0, None), (9, 1, "b"), (9, None, "b"), (9, 2, "b"), (10, 0, "c"), (11, 0, "c")]
+    labelled = spark.createDataFrame(rows, "id long, label int, features_raw string").repartition(3)
+    found = corpus.conflicting_label_texts(labelled)
+    assert sorted(found.collect()) == [("", 2, 1, 1, 2), ("a", 4, 1, 3, 2)]
+    # Texts with one label are left out before whole texts are gathered.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join LeftSemi")
