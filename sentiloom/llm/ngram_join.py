@@ -303,11 +303,10 @@ def _confirmed(pairs: DataFrame, arrays: DataFrame) -> DataFrame:
                 linked.append(100 * both >= PERCENT * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    pairs = cut_lineage(pairs)
-    keys = cut_lineage(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())
-    arrays = arrays.join(broadcast_if_small(keys), "key", "left_semi")
+    # Pairs are short and arrays long: where pairs are few, an array moves only to meet the other one of its pair.
+    pairs = broadcast_if_small(cut_lineage(pairs))
     x = arrays.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
-    y = arrays.select(F.col("key").alias("b"), F.col("shingles").alias("y"))
+    y = arrays.select(F.col("key").alias("b"), F.col("shingles").alias("y")).join(pairs.select("b"), "b", "left_semi")
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
@@ -332,10 +331,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     groups = connected_components(links)
 
     # Pairs inside one group need no look.  Tiles whose possible sets are all in one group drop out.
-    label = F.coalesce("component", "key")
-    labelled = tiles.join(keys, "key").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("label", label)
+    label = F.coalesce("component", "key").alias("label")
+    labels = cut_lineage(keys.join(groups.withColumnRenamed("node", "key"), "key", "left").select("key", label))
+    labelled = tiles.join(broadcast_if_small(labels), "key")
     several = labelled.groupBy("part").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    rest = _candidates(labelled.join(several.select("part"), "part"), forest=False).join(likely, ["a", "b"], "left_anti")
+    # Known before the tiles are dealt out, so that only bitmaps still to be compared are.
+    several = broadcast_if_small(cut_lineage(several.select("part")))
+    rest = _candidates(labelled.join(several, "part"), forest=False).join(likely, ["a", "b"], "left_anti")
     links = links.union(_confirmed(rest, arrays))
     groups = connected_components(links).withColumnRenamed("node", "key")
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sentiloom.llm import bpe, embedding_dedup, exact_dedup, html_text, language, ngram_join, packing, records, secret_scan
-from sentiloom.llm import sharding
+from sentiloom.llm import joins, sharding
 from sentiloom.llm.joins import row_name
 from sentiloom.llm.small_world import SmallWorld
 from sentiloom.llm.tokenization import tokenizer_file
@@ -86,7 +86,9 @@ def test_exact_groups(docs, texts):
     assert exact_dedup.keep_first(docs).count() == len(groups)
 
 
-def test_ngram_groups_equal_all_pairs(docs, texts, monkeypatch):
+@pytest.mark.parametrize("most", [joins.BROADCAST_ROWS, 0])
+def test_ngram_groups_equal_all_pairs(docs, texts, monkeypatch, most):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", most)
     monkeypatch.setattr(ngram_join, "TILE_ROWS", 4)
     sets = []
     for text in texts:
@@ -102,6 +104,16 @@ def test_ngram_groups_equal_all_pairs(docs, texts, monkeypatch):
     assert found == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_only_one_array_of_a_pair_moves(spark):
+    sets = {k: np.arange(k, k + 20, dtype=np.uint64) for k in (1, 2, 9)}
+    arrays = spark.createDataFrame([(k, bytearray(v.tobytes())) for k, v in sets.items()], "key long, shingles binary")
+    linked = ngram_join._confirmed(spark.createDataFrame([(1, 2), (2, 9), (1, 9)], "a long, b long"), arrays)
+    assert linked.collect() == [(1, 2)]
+    # The few pairs go to the arrays of their first sets, which then go on to those of the second.
+    plan = linked._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, \(a#\d+L = a#\d+L\), leftHint=\(strategy=broadcast\)", plan)
+
+
 def test_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "SHARD_ROWS", 60)
     draw = np.random.default_rng(2)
